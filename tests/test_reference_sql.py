@@ -1,0 +1,33 @@
+"""Each job with reference SQL returns exactly the rows that SQL states.
+
+The jobs run on the small feed and on its odd copy, which carries nulls,
+repeated rows and repeated keys.
+"""
+
+import os
+from functools import lru_cache
+from importlib import resources
+
+import pytest
+
+from tests.helpers import assert_same_rows, data_root, duck_for
+from transitloom.plans import jobs
+
+NAMES = sorted(
+    p.name[: -len(".sql")]
+    for p in resources.files("transitloom.plans").joinpath("sql").iterdir()
+    if p.name.endswith(".sql")
+)
+
+
+@lru_cache(maxsize=None)
+def _duck(folder):
+    return duck_for(folder)
+
+
+@pytest.mark.parametrize("feed", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_reference_sql(spark, name, feed):
+    folder = os.path.join(data_root(), feed)
+    job = getattr(jobs, f"{name}_job")
+    assert_same_rows(job(spark, folder), _duck(folder), jobs.reference_sql(name))
