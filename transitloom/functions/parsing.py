@@ -47,13 +47,14 @@ def sequence_number(c: str | Column) -> Column:
 def clock_label(seconds: str | Column, with_seconds: bool = False) -> Column:
     """Wall-clock label of service-day seconds: ``HH:MM`` or ``HH:MM:SS``.
 
-    Hours past 23 wrap to the next morning, so 92700 gives ``01:45``.
+    Hours past 23 wrap to the next morning, so 92700 gives ``01:45``; null
+    stays null.
     """
-    s = F.pmod(_col(seconds), F.lit(86400))
+    seconds = _col(seconds)
+    s = F.pmod(seconds, F.lit(86400))
     h, m, sec = F.floor(s / 3600), F.floor(F.pmod(s, F.lit(3600)) / 60), F.pmod(s, F.lit(60))
-    if with_seconds:
-        return F.format_string("%02d:%02d:%02d", h, m, sec)
-    return F.format_string("%02d:%02d", h, m)
+    text = F.format_string("%02d:%02d:%02d", h, m, sec) if with_seconds else F.format_string("%02d:%02d", h, m)
+    return F.when(seconds.isNotNull(), text)
 
 
 def is_valid_day(c: str | Column) -> Column:

@@ -14,9 +14,11 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitloom.operators import selection, timetable
+from transitloom.functions import clock_label
+from transitloom.operators import diagram, selection, timetable, trajectory
 from transitloom.plans import timetables as tt
-from transitloom.sources.feed import read_feed
+from transitloom.sources import documents
+from transitloom.sources.feed import read_feed, read_table
 
 # Default parameters: the service day, the three bus routes, the station's two
 # platform ids, and the networks whose alias tables name the stops.
@@ -126,3 +128,161 @@ def station_timetables_job(
 def all_trip_timetables_job(spark: SparkSession, feed_dir: str, day: str = DAY, network: str = BUS) -> DataFrame:
     """Named timetables of every trip running on the day, for one network."""
     return tt.all_trip_timetables(read_feed(spark, feed_dir), day, network)
+
+
+# --- timetable entries: calls, spans, segments, positions ---------------------
+
+# The time axis of the diagram and the moving map: 05:00:00 to 25:45:00 in
+# ten-minute steps (125 instants).
+GRID = (18000, 92700, 600)
+# Instants at which vehicle positions are reported by default.
+INSTANTS = (27000, 28800, 62100, 88200)
+# Two snapshots compared for vehicles that appear or disappear.
+SNAPSHOTS = (28800, 29400)
+# Direction labels: (stop the trip starts at, label if it does, label otherwise).
+DIRECTION_RULES = {BUS: ("Velmor", "E", "W"), TRAIN: ("Hadrenk Centraal", "S", "N")}
+# Bus lines that publish their own timetable documents.
+BUS_LINES = ("line40", "line60", "line80")
+
+
+def _entries(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return read_table(spark, feed_dir, "timetable_entries")
+
+
+def _calls(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return trajectory.entry_calls(_entries(spark, feed_dir))
+
+
+def entry_calls_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Timetable entries unnested into typed calls."""
+    return _calls(spark, feed_dir)
+
+
+def call_time_labels_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every timetable call with its seconds and wall-clock labels."""
+    calls = _calls(spark, feed_dir)
+    return calls.select(
+        "network",
+        "trip_id",
+        "call_idx",
+        "time_s",
+        clock_label("time_s").alias("label_hm"),
+        clock_label("time_s", with_seconds=True).alias("label_hms"),
+    )
+
+
+def trip_spans_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """First and last usable time, origin and usable calls of each entry trip."""
+    return trajectory.trip_spans(_calls(spark, feed_dir))
+
+
+def trip_segments_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Consecutive usable calls of each entry trip."""
+    return trajectory.trip_segments(_calls(spark, feed_dir))
+
+
+def _grid_matches(spark: SparkSession, feed_dir: str, grid=GRID) -> DataFrame:
+    return trajectory.on_grid(trajectory.segment_windows(_calls(spark, feed_dir)), *grid)
+
+
+def trips_under_way_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Trips strictly under way at each instant of the ten-minute grid."""
+    return trajectory.trips_under_way(_grid_matches(spark, feed_dir))
+
+
+def current_segment_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The segment each under-way trip is on at each grid instant."""
+    return trajectory.current_segment(_grid_matches(spark, feed_dir))
+
+
+def call_axis_coords_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each timetable call placed on its network's evenly spaced stop axis."""
+    coords = F.broadcast(trajectory.axis_coords(read_table(spark, feed_dir, "stop_axes")))
+    calls = _calls(spark, feed_dir)
+    return calls.join(coords, ["network", "stop"], "left").select("network", "trip_id", "call_idx", "stop", "coord")
+
+
+def vehicle_positions_job(spark: SparkSession, feed_dir: str, instants: Sequence[int] = INSTANTS) -> DataFrame:
+    """Position and direction of every vehicle under way at the instants."""
+    segments = trajectory.segment_windows(_calls(spark, feed_dir))
+    matched = trajectory.at_instants(segments, trajectory.instants_table(spark, instants))
+    return trajectory.interpolate_positions(matched, read_table(spark, feed_dir, "stop_axes"), DIRECTION_RULES)
+
+
+def position_grid_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Vehicle positions on the ten-minute grid of the whole day."""
+    matched = _grid_matches(spark, feed_dir)
+    return trajectory.interpolate_positions(matched, read_table(spark, feed_dir, "stop_axes"), DIRECTION_RULES)
+
+
+def position_changes_job(spark: SparkSession, feed_dir: str, snapshots: tuple[int, int] = SNAPSHOTS) -> DataFrame:
+    """Vehicles that appear or disappear between two position snapshots."""
+    positions = vehicle_positions_job(spark, feed_dir, snapshots)
+    before = positions.where(F.col("t_s") == snapshots[0])
+    after = positions.where(F.col("t_s") == snapshots[1])
+    return trajectory.position_changes(before, after)
+
+
+def fleet_in_service_profile_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Vehicles under way per network at each grid instant, zero-filled."""
+    networks = _entries(spark, feed_dir).select("network")
+    return trajectory.fleet_profile(_grid_matches(spark, feed_dir), networks, *GRID)
+
+
+def peak_vehicles_in_service_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per network, the largest number of vehicles under way and when it first occurs."""
+    return trajectory.peak_in_service(fleet_in_service_profile_job(spark, feed_dir))
+
+
+# --- time-distance diagram ------------------------------------------------------
+
+
+def train_side_points_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Train calls on the diagram side or sides listing their station."""
+    calls = _calls(spark, feed_dir).where(F.col("network") == TRAIN)
+    points = diagram.train_side_points(calls, read_table(spark, feed_dir, "diagram_slots"))
+    return points.select("trip_id", "call_idx", "stop", "side", F.col("slot").cast("int"))
+
+
+def bus_side_points_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Bus calls copied to both diagram sides."""
+    calls = _calls(spark, feed_dir).where(F.col("network") == BUS)
+    points = diagram.bus_side_points(calls, read_table(spark, feed_dir, "diagram_slots"))
+    return points.select("trip_id", "call_idx", "stop", "side", F.col("slot").cast("int"))
+
+
+def _diagram_points(spark: SparkSession, feed_dir: str) -> DataFrame:
+    calls = trajectory.usable_calls(_calls(spark, feed_dir))
+    return diagram.diagram_points(calls, read_table(spark, feed_dir, "diagram_slots"), GRID[0], GRID[1], TRAIN, BUS)
+
+
+def time_distance_points_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Points of the time-distance diagram inside the day's time axis."""
+    return diagram.in_time_window(_diagram_points(spark, feed_dir), GRID[0], GRID[1])
+
+
+def trip_paths_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Polyline of each trip on each diagram side, unclipped."""
+    return diagram.trip_paths(_diagram_points(spark, feed_dir))
+
+
+def calls_in_window_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Timetable calls inside the diagram's time axis, with their y coordinate."""
+    t0, t1, _ = GRID
+    calls = diagram.in_time_window(trajectory.usable_calls(_calls(spark, feed_dir)), t0, t1)
+    y = ((F.col("time_s") - F.lit(t0)) / F.lit(t1 - t0)).cast("double")
+    return calls.select("network", "trip_id", "call_idx", "stop", "time_s", y.alias("y"))
+
+
+def tagged_bus_timetables_job(spark: SparkSession, feed_dir: str, lines: Sequence[str] = BUS_LINES) -> DataFrame:
+    """Bus timetables of the given lines stacked into one table, repeats kept."""
+    entries = _entries(spark, feed_dir).where((F.col("network") == BUS) & F.col("type").isin(list(lines)))
+    per_line = {line: entries.where(F.col("type") == line).drop("type") for line in lines}
+    stacked = timetable.tag_and_union(per_line, "type")
+    n_calls = F.when(F.col("stops").isNull(), F.lit(0)).otherwise(F.size("stops")).cast("int")
+    return stacked.select("trip_id", "type", n_calls.alias("n_calls"))
+
+
+def timetable_documents_load_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Loaded timetable entries unnested into one row per call, repeats kept."""
+    return documents.explode_entries(_entries(spark, feed_dir))

@@ -74,3 +74,18 @@ def json_documents(df: DataFrame, group_column: str, entries_per_part: int = 100
         F.count("*").alias("n_entries"),
         F.to_json(F.sort_array(F.collect_list(entry))).alias("document"),
     )
+
+
+def explode_entries(entries: DataFrame) -> DataFrame:
+    """One row per call of each loaded entry: ``network, trip_id, type,
+    call_idx, stop, time``.
+
+    Entries with a null or empty list give no row; repeated entries give
+    repeated rows and a null trip id is kept. Nesting the rows again by
+    entry and ``call_idx`` gives back the lists.
+    """
+    calls = entries.select("network", "trip_id", "type", F.posexplode("stops").alias("call_idx", "call"))
+    return calls.select(
+        "network", "trip_id", "type", F.col("call_idx").cast("int"),
+        F.col("call.stop").alias("stop"), F.col("call.time").alias("time"),
+    )
