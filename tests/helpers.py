@@ -55,6 +55,26 @@ def duck_rows(con, sql: str, columns: list[str]) -> Counter:
     return Counter(canon(tuple(row[i] for i in idx)) for row in rel.fetchall())
 
 
+def _close(a, b) -> bool:
+    """Equal, or floats equal within a relative 1e-6, at any nesting."""
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= 1e-6 * max(1.0, abs(a), abs(b))
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _pair_close(extra: Counter, lost: Counter) -> tuple[Counter, Counter]:
+    """Cancel rows that differ only in the last digits of floats."""
+    extra, lost = Counter(extra), Counter(lost)
+    for row in list(extra):
+        for other in list(lost):
+            while extra[row] and lost[other] and _close(row, other):
+                extra[row] -= 1
+                lost[other] -= 1
+    return +extra, +lost
+
+
 def assert_same_rows(df, con, sql: str, expected_columns: list[str] | None = None) -> None:
     """The Spark result and the SQL result hold the same multiset of rows."""
     columns, got = spark_rows(df)
@@ -62,6 +82,8 @@ def assert_same_rows(df, con, sql: str, expected_columns: list[str] | None = Non
         assert columns == expected_columns, (columns, expected_columns)
     want = duck_rows(con, sql, columns)
     extra, lost = got - want, want - got
+    if extra and lost and sum(extra.values()) < 2000:
+        extra, lost = _pair_close(extra, lost)
     assert not extra and not lost, (
         f"{sum(extra.values())} unexpected rows, e.g. {list(extra)[:3]}; "
         f"{sum(lost.values())} missing rows, e.g. {list(lost)[:3]}"

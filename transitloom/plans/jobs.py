@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitloom.functions import clock_label
-from transitloom.operators import diagram, selection, timetable, trajectory
+from transitloom.operators import diagram, quality, selection, stats, timetable, trajectory
 from transitloom.plans import timetables as tt
 from transitloom.sources import documents
-from transitloom.sources.feed import read_feed, read_table
+from transitloom.session import run_dir
+from transitloom.sources.feed import FEED_COLUMNS, read_feed, read_table
 
 # Default parameters: the service day, the three bus routes, the station's two
 # platform ids, and the networks whose alias tables name the stops.
@@ -286,3 +287,156 @@ def tagged_bus_timetables_job(spark: SparkSession, feed_dir: str, lines: Sequenc
 def timetable_documents_load_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Loaded timetable entries unnested into one row per call, repeats kept."""
     return documents.explode_entries(_entries(spark, feed_dir))
+
+
+# --- feed quality ---------------------------------------------------------------
+
+
+def _stops(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return read_table(spark, feed_dir, "stops", FEED_COLUMNS["stops"])
+
+
+def stop_times_quarantine_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Stop time rows that break a rule, each with the first rule it breaks.
+
+    Runs the whole split: the clean rows and the quarantined rows are written
+    as two tables under a fresh folder of the session's work folder, and the
+    quarantine table is read back.
+    """
+    from transitloom.plans.quarantine import write_stop_times_split
+
+    feed = read_feed(spark, feed_dir)
+    target = run_dir(spark, "stop-times-split")
+    write_stop_times_split(feed.stop_times, feed.trips, feed.stops, target)
+    return spark.read.parquet(f"{target}/quarantine")
+
+
+def feed_validation_report_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Rows breaking each basic rule of the feed, per table and rule."""
+    feed = read_feed(spark, feed_dir)
+    return quality.feed_validation_report(
+        feed.stop_times, feed.trips, feed.stops, feed.calendar_dates, feed.stop_aliases
+    )
+
+
+def trips_without_calls_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Trips listed in the trips table with no stop time at all."""
+    feed = read_feed(spark, feed_dir)
+    return quality.trips_without_calls(feed.trips, feed.stop_times)
+
+
+def unknown_stop_references_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Stop ids used by stop times that no stop row defines."""
+    feed = read_feed(spark, feed_dir)
+    return quality.unknown_stop_references(feed.stop_times, feed.stops)
+
+
+def alias_conflicts_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Stop ids named more than one way within a network."""
+    return quality.alias_conflicts(read_feed(spark, feed_dir).stop_aliases)
+
+
+def stop_name_variants_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Alias names differing only in case or white space."""
+    return quality.stop_name_variants(read_feed(spark, feed_dir).stop_aliases)
+
+
+def time_regressions_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Calls departing earlier than the previous timed call of their trip."""
+    return quality.time_regressions(read_feed(spark, feed_dir).stop_times)
+
+
+def sequence_conflicts_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Trip and sequence pairs with differing stops or times."""
+    return quality.sequence_conflicts(read_feed(spark, feed_dir).stop_times)
+
+
+def calendar_anomalies_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Calendar rows with a bad date or type, outside the period, or repeated."""
+    return quality.calendar_anomalies(read_feed(spark, feed_dir).calendar_dates)
+
+
+def timetable_entry_issues_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Problems found in each published timetable entry."""
+    return quality.timetable_entry_issues(_entries(spark, feed_dir), read_table(spark, feed_dir, "stop_axes"))
+
+
+def _day(spark: SparkSession, feed_dir: str, day: str, distinct_rows: bool = True):
+    """The feed, the day's active trips and their calls."""
+    feed = read_feed(spark, feed_dir)
+    active = selection.active_trips(feed.trips, selection.active_services(feed.calendar_dates, day))
+    return feed, active, timetable.day_calls(feed.stop_times, active, distinct_rows=distinct_rows)
+
+
+def unaliased_stop_ids_job(spark: SparkSession, feed_dir: str, day: str = DAY, network: str = BUS) -> DataFrame:
+    """Stop ids called on the day that the network's aliases do not name."""
+    feed, _, calls = _day(spark, feed_dir, day, distinct_rows=False)
+    return quality.unaliased_stop_ids(calls, feed.stop_aliases, network)
+
+
+# --- service statistics ------------------------------------------------------------
+
+
+def stop_daily_activity_job(spark: SparkSession, feed_dir: str, day: str = DAY) -> DataFrame:
+    """Calls, trips, first and last departure per stop id on the day."""
+    return stats.stop_daily_activity(_day(spark, feed_dir, day)[2])
+
+
+def stop_hourly_departures_job(spark: SparkSession, feed_dir: str, day: str = DAY) -> DataFrame:
+    """Departures per stop id and service-day hour on the day."""
+    return stats.stop_hourly_departures(_day(spark, feed_dir, day)[2])
+
+
+def trip_durations_job(spark: SparkSession, feed_dir: str, day: str = DAY) -> DataFrame:
+    """Start, end and duration of each trip running on the day."""
+    _, active, calls = _day(spark, feed_dir, day)
+    return stats.trip_durations(calls, active)
+
+
+def route_service_span_job(spark: SparkSession, feed_dir: str, day: str = DAY) -> DataFrame:
+    """Per route, the day's first and last departure and its trips."""
+    _, active, calls = _day(spark, feed_dir, day)
+    return stats.route_service_span(stats.trip_durations(calls, active))
+
+
+def stop_headways_job(spark: SparkSession, feed_dir: str, day: str = DAY) -> DataFrame:
+    """Gaps between consecutive departures of a route at a stop on the day."""
+    _, active, calls = _day(spark, feed_dir, day)
+    return stats.stop_headways(calls, active)
+
+
+def segment_run_times_job(spark: SparkSession, feed_dir: str, day: str = DAY) -> DataFrame:
+    """Run time statistics between consecutive stops over the day's trips."""
+    return stats.segment_run_times(stats.consecutive_segments(_day(spark, feed_dir, day)[2]))
+
+
+def approx_run_time_quantiles_job(spark: SparkSession, feed_dir: str, day: str = DAY) -> DataFrame:
+    """Approximate median and 90th percentile of run times per stop pair."""
+    return stats.approx_run_time_quantiles(stats.consecutive_segments(_day(spark, feed_dir, day)[2]))
+
+
+def approx_distinct_trips_per_stop_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Estimated distinct trips per stop id over the whole feed."""
+    return stats.approx_distinct_trips_per_stop(read_feed(spark, feed_dir).stop_times)
+
+
+def frequent_stops_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Stop ids carrying at least one percent of all stop time rows."""
+    return stats.frequent_stops(read_feed(spark, feed_dir).stop_times)
+
+
+def named_stop_locations_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Mean location of the ids behind each named stop."""
+    feed = read_feed(spark, feed_dir)
+    return stats.named_stop_locations(feed.stop_aliases, feed.stops)
+
+
+def route_stop_patterns_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Distinct stop sequences per route with the trips using each."""
+    feed = read_feed(spark, feed_dir)
+    return stats.route_stop_patterns(feed.stop_times, feed.trips)
+
+
+def duplicate_trip_schedules_job(spark: SparkSession, feed_dir: str, day: str = DAY) -> DataFrame:
+    """Groups of the day's trips with identical call lists."""
+    return stats.duplicate_trip_schedules(_day(spark, feed_dir, day)[2])
