@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from transitloom.functions import clock_label
 from transitloom.operators import diagram, quality, selection, stats, timetable, trajectory
+from transitloom.operators import network as network_ops
 from transitloom.plans import timetables as tt
 from transitloom.sources import documents
 from transitloom.session import run_dir
@@ -440,3 +441,77 @@ def route_stop_patterns_job(spark: SparkSession, feed_dir: str) -> DataFrame:
 def duplicate_trip_schedules_job(spark: SparkSession, feed_dir: str, day: str = DAY) -> DataFrame:
     """Groups of the day's trips with identical call lists."""
     return stats.duplicate_trip_schedules(_day(spark, feed_dir, day)[2])
+
+
+# --- the network of the day -----------------------------------------------------
+
+# Origin stop and start time for reachability, and the hub for transfers.
+ORIGIN = "600101"
+START_S = 28800
+HUB_STOP = "Velmor"
+TRANSFER_WINDOW = (120, 600)
+
+
+def named_stop_links_job(spark: SparkSession, feed_dir: str, day: str = DAY, network: str = BUS) -> DataFrame:
+    """Links between consecutive named stops with the trips using each."""
+    return network_ops.named_stop_links(tt.all_trip_timetables(read_feed(spark, feed_dir), day, network))
+
+
+def direct_connections_job(spark: SparkSession, feed_dir: str, day: str = DAY, network: str = BUS) -> DataFrame:
+    """Trips serving each ordered pair of named stops, and the shortest ride."""
+    return network_ops.direct_connections(tt.all_trip_timetables(read_feed(spark, feed_dir), day, network))
+
+
+def earliest_arrival_job(
+    spark: SparkSession, feed_dir: str, day: str = DAY, origin: str = ORIGIN, start_s: int = START_S
+) -> DataFrame:
+    """Earliest arrival at every stop reachable from the origin on the day."""
+    _, _, calls = _day(spark, feed_dir, day)
+    return network_ops.earliest_arrival(spark, network_ops.day_connections(calls), origin, start_s)
+
+
+def trip_hops_from_stop_job(spark: SparkSession, feed_dir: str, day: str = DAY, origin: str = ORIGIN) -> DataFrame:
+    """Fewest vehicles needed from the origin to every reachable stop."""
+    _, _, calls = _day(spark, feed_dir, day)
+    return network_ops.trip_hops(spark, calls, origin)
+
+
+def _hub_calls(spark: SparkSession, feed_dir: str, day: str, network: str, stop: str):
+    feed, active, calls = _day(spark, feed_dir, day)
+    hub_ids = feed.stop_aliases.where((F.col("network") == network) & (F.col("stop") == stop)).select("stop_id").distinct()
+    positioned = network_ops.ordered_positions(calls)
+    return active, positioned.join(hub_ids, "stop_id", "left_semi")
+
+
+def hub_transfer_options_job(
+    spark: SparkSession,
+    feed_dir: str,
+    day: str = DAY,
+    network: str = BUS,
+    stop: str = HUB_STOP,
+    window: tuple[int, int] = TRANSFER_WINDOW,
+) -> DataFrame:
+    """For each arrival at the hub, departures of other trips within the window."""
+    _, hub = _hub_calls(spark, feed_dir, day, network, stop)
+    arrivals = hub.where(F.col("pos") > 1).select("trip_id", F.coalesce("arr_s", "dep_s").alias("a")).where(
+        F.col("a").isNotNull()
+    )
+    departures = hub.where((F.col("pos") < F.col("n")) & F.col("dep_s").isNotNull()).select("trip_id", "dep_s")
+    return network_ops.transfer_options(arrivals, departures, *window)
+
+
+def stop_departure_board_job(
+    spark: SparkSession, feed_dir: str, day: str = DAY, network: str = BUS, stop: str = HUB_STOP
+) -> DataFrame:
+    """The day's departures from one named stop, in board order."""
+    active, hub = _hub_calls(spark, feed_dir, day, network, stop)
+    feed = read_feed(spark, feed_dir)
+    headsigns = feed.trips.select("trip_id", "trip_headsign").distinct()
+    deps = hub.where((F.col("pos") < F.col("n")) & F.col("dep_s").isNotNull()).select(
+        "trip_id", "stop_id", "dep_s", "departure_time"
+    )
+    ranked = network_ops.positional_rank(deps, "dep_s", ["trip_id", "stop_id"])
+    board = ranked.join(active.select("trip_id", "route_id"), "trip_id").join(headsigns, "trip_id", "left")
+    return board.select(
+        F.col("rank_pos").alias("board_pos"), "trip_id", "route_id", "trip_headsign", "stop_id", "dep_s", "departure_time"
+    )

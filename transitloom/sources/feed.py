@@ -9,8 +9,6 @@ null instead of failing the read.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -58,36 +56,56 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: tuple[str,
     return df.select(*[F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in columns])
 
 
-@dataclass(frozen=True)
 class Feed:
-    """The tables of one feed, read lazily; unused tables cost nothing."""
+    """The tables of one feed folder, each read on first use.
 
-    stop_times: DataFrame
-    trips: DataFrame
-    calendar_dates: DataFrame
-    stop_aliases: DataFrame | None = None
-    stops: DataFrame | None = None
-    routes: DataFrame | None = None
+    Opening a table lists its files and reads its schema, so a job touches
+    only the tables it needs. ``stops``, ``routes`` and ``stop_aliases`` are
+    optional and give None when the folder lacks them.
+    """
 
+    OPTIONAL = ("stop_aliases", "stops", "routes")
 
-def read_feed(spark: SparkSession, folder: str) -> Feed:
-    """Read the feed tables of ``folder`` by header name, all columns as text.
+    def __init__(self, spark: SparkSession, folder: str, **tables: DataFrame):
+        self._spark = spark
+        self._folder = folder
+        self._tables: dict[str, DataFrame | None] = dict(tables)
 
-    ``stops``, ``routes`` and ``stop_aliases`` are optional: a feed without
-    them still yields its timetables (aliases can also be passed separately).
-    """
+    def table(self, name: str) -> DataFrame | None:
+        if name not in self._tables:
+            try:
+                self._tables[name] = read_table(self._spark, self._folder, name, FEED_COLUMNS[name])
+            except AnalysisException:
+                if name not in self.OPTIONAL:
+                    raise
+                self._tables[name] = None
+        return self._tables[name]
+
+    @property
+    def stop_times(self) -> DataFrame:
+        return self.table("stop_times")
+
+    @property
+    def trips(self) -> DataFrame:
+        return self.table("trips")
 
-    def optional(name: str) -> DataFrame | None:
-        try:
-            return read_table(spark, folder, name, FEED_COLUMNS[name])
-        except AnalysisException:
-            return None
-
-    return Feed(
-        stop_times=read_table(spark, folder, "stop_times", FEED_COLUMNS["stop_times"]),
-        trips=read_table(spark, folder, "trips", FEED_COLUMNS["trips"]),
-        calendar_dates=read_table(spark, folder, "calendar_dates", FEED_COLUMNS["calendar_dates"]),
-        stop_aliases=optional("stop_aliases"),
-        stops=optional("stops"),
-        routes=optional("routes"),
-    )
+    @property
+    def calendar_dates(self) -> DataFrame:
+        return self.table("calendar_dates")
+
+    @property
+    def stop_aliases(self) -> DataFrame | None:
+        return self.table("stop_aliases")
+
+    @property
+    def stops(self) -> DataFrame | None:
+        return self.table("stops")
+
+    @property
+    def routes(self) -> DataFrame | None:
+        return self.table("routes")
+
+
+def read_feed(spark: SparkSession, folder: str) -> Feed:
+    """The feed tables of ``folder``, bound by header name, all columns as text."""
+    return Feed(spark, folder)
