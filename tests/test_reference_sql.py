@@ -25,7 +25,7 @@ NAMES = sorted(
 TRIP_LEVEL = {
     "trip_spans", "trip_segments", "trips_under_way", "current_segment", "vehicle_positions",
     "position_grid", "position_changes", "fleet_in_service_profile", "peak_vehicles_in_service",
-    "trip_paths",
+    "trip_paths", "streamed_position_grid",
 }
 
 AMBIGUOUS = """

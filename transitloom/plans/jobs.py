@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from transitloom.functions import clock_label
 from transitloom.operators import diagram, quality, selection, stats, timetable, trajectory
 from transitloom.operators import network as network_ops
+from transitloom.plans import archive, extract
 from transitloom.plans import timetables as tt
 from transitloom.sources import documents
 from transitloom.session import run_dir
+from transitloom.streaming import jobs as stream_jobs
 from transitloom.sources.feed import FEED_COLUMNS, read_feed, read_table
 
 # Default parameters: the service day, the three bus routes, the station's two
@@ -515,3 +517,110 @@ def stop_departure_board_job(
     return board.select(
         F.col("rank_pos").alias("board_pos"), "trip_id", "route_id", "trip_headsign", "stop_id", "dep_s", "departure_time"
     )
+
+
+# --- jobs that write documents and tables ------------------------------------------
+
+
+def daily_timetable_extract_job(
+    spark: SparkSession,
+    feed_dir: str,
+    day: str = DAY,
+    routes: Sequence[str] = ROUTES,
+    station_ids: Sequence[str] = STATION_IDS,
+) -> DataFrame:
+    """The whole daily job: route and station timetables written as documents.
+
+    Writes under a fresh folder of the session's work folder and returns the
+    documents read back: ``group, network, trip_id, stops``.
+    """
+    target = run_dir(spark, "daily-extract")
+    folder = extract.run_daily_extract(spark, feed_dir, target, day, routes, station_ids, BUS, TRAIN)
+    return extract.load_daily_extract(spark, folder, BUS, TRAIN)
+
+
+def timetable_documents_write_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Write the timetable entries as one document per group and report what was written.
+
+    The group is the entry's line tag, else its network. The report is read
+    from the written documents: ``grp, n_entries, n_calls``.
+    """
+    entries = _entries(spark, feed_dir).withColumn("grp", F.coalesce("type", "network"))
+    target = run_dir(spark, "timetable-documents")
+    documents.write_timetable_documents(entries, target, "grp")
+    written = documents.read_timetable_documents(spark, target, group_column="grp")
+    return written.groupBy("grp").agg(
+        F.count("*").alias("n_entries"), F.sum(F.size("stops")).cast("bigint").alias("n_calls")
+    )
+
+
+def timetable_json_export_job(
+    spark: SparkSession,
+    feed_dir: str,
+    day: str = DAY,
+    routes: Sequence[str] = ROUTES,
+    station_ids: Sequence[str] = STATION_IDS,
+) -> DataFrame:
+    """The day's route and station timetables as compact JSON array documents.
+
+    One row per document part: ``group, part, n_parts, n_entries, document``.
+    """
+    day_tables = tt.daily_extract(read_feed(spark, feed_dir), day, routes, station_ids, BUS, TRAIN, extract.TRAINS_GROUP)
+    return documents.json_documents(day_tables, "group")
+
+
+def timetable_archive_job(spark: SparkSession, feed_dir: str, network: str = BUS) -> DataFrame:
+    """Every trip's named timetable for every service day, as a date-partitioned table.
+
+    Writes the archive under a fresh folder of the session's work folder and
+    returns it read back.
+    """
+    target = run_dir(spark, "timetable-archive")
+    archive.write_archive(spark, read_feed(spark, feed_dir), target, network)
+    return archive.read_archive(spark, target)
+
+
+# --- streaming jobs, run until the present files are processed ----------------------
+
+
+def _stream_folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    base = run_dir(spark, purpose)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def streamed_stop_times_ingest_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Stream the stop times into the typed calls table and read the table."""
+    out, cp = _stream_folders(spark, "stream-ingest")
+    stream_jobs.ingest_typed_stop_times(spark, feed_dir, out, cp)
+    return spark.read.parquet(out)
+
+
+def streamed_stop_times_dedup_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Stream the stop times, dropping repeated rows, and read the result."""
+    out, cp = _stream_folders(spark, "stream-dedup")
+    stream_jobs.dedup_stop_times(spark, feed_dir, out, cp)
+    return spark.read.parquet(out)
+
+
+def streamed_stop_call_counts_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Running row counts per stop id over a stream of the stop times."""
+    out, cp = _stream_folders(spark, "stream-counts")
+    stream_jobs.count_stop_calls(spark, feed_dir, out, cp)
+    return spark.read.parquet(out)
+
+
+def streamed_entry_quarantine_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Validate streamed timetable entries; clean and quarantined rows with their reason."""
+    out, cp = _stream_folders(spark, "stream-quarantine")
+    stream_jobs.quarantine_entries(spark, feed_dir, read_table(spark, feed_dir, "stop_axes"), out, cp)
+    clean = spark.read.parquet(f"{out}/clean").select("trip_id", "network", F.lit(None).cast("string").alias("reason"))
+    held = spark.read.parquet(f"{out}/quarantine").select("trip_id", "network", "reason")
+    return clean.unionByName(held)
+
+
+def streamed_position_grid_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Keep the ten-minute position grid up to date from streamed entries."""
+    out, cp = _stream_folders(spark, "stream-grid")
+    axes = read_table(spark, feed_dir, "stop_axes")
+    stream_jobs.position_grid_updates(spark, feed_dir, axes, out, cp, GRID, DIRECTION_RULES)
+    return spark.read.parquet(out).drop("batch")
