@@ -189,12 +189,14 @@ def _second_table(departures: DataFrame) -> tuple[DataFrame, DataFrame]:
     bounds = seconds.agg(F.min("s").alias("lo"), F.max("s").alias("hi"))
     span = bounds.select(F.explode(F.sequence("lo", "hi")).alias("x"))
     dense = span.join(seconds, span.x == seconds.s, "left")
+    # Both lookups are running frames (one ascending, one descending): an
+    # unbounded-following frame would be re-aggregated for every row.
     up = Window.orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    down = Window.orderBy("x").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    down = Window.orderBy(F.col("x").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     dense = dense.select(
         "x",
         F.coalesce(F.last("cum", ignorenulls=True).over(up), F.lit(0)).alias("upto"),
-        F.first("rk", ignorenulls=True).over(down).alias("next_rk"),
+        F.last("rk", ignorenulls=True).over(down).alias("next_rk"),
     )
     return seconds.select("s", "cnt", "rk"), dense
 
