@@ -20,7 +20,7 @@ from transitloom.operators import network as network_ops
 from transitloom.plans import archive, extract
 from transitloom.plans import timetables as tt
 from transitloom.sources import documents
-from transitloom.session import run_dir
+from transitloom.session import run_dir, work_dir
 from transitloom.streaming import jobs as stream_jobs
 from transitloom.sources.feed import FEED_COLUMNS, read_feed, read_table
 
@@ -482,7 +482,12 @@ def _hub_calls(spark: SparkSession, feed_dir: str, day: str, network: str, stop:
     feed, active, calls = _day(spark, feed_dir, day)
     hub_ids = feed.stop_aliases.where((F.col("network") == network) & (F.col("stop") == stop)).select("stop_id").distinct()
     positioned = network_ops.ordered_positions(calls)
-    return active, positioned.join(hub_ids, "stop_id", "left_semi")
+    hub = positioned.join(hub_ids, "stop_id", "left_semi").select(
+        "trip_id", "stop_id", "departure_time", "dep_s", "arr_s", "pos", "n"
+    )
+    # The hub's calls feed several lookups; materialize them once in the shared work folder.
+    work_dir(spark)
+    return active, hub.checkpoint(eager=True)
 
 
 def hub_transfer_options_job(
