@@ -216,3 +216,42 @@ def duplicate_trip_schedules(calls: DataFrame) -> DataFrame:
     return grouped.where(F.col("n_trips") >= 2).select(
         "first_trip", "trip_ids", "n_trips", F.size("schedule").cast("int").alias("n_calls")
     )
+
+
+def stop_dwell_times(calls: DataFrame) -> DataFrame:
+    """Dwell (departure minus arrival of the same call) per stop id.
+
+    Only calls with a stop id and both times readable count. Columns:
+    ``stop_id, n_calls, mean_dwell_s, median_dwell_s`` (lower middle),
+    ``max_dwell_s`` and ``n_negative`` (calls departing before they arrive).
+    """
+    timed = calls.where(F.col("stop_id").isNotNull() & F.col("dep_s").isNotNull() & F.col("arr_s").isNotNull())
+    dwell = timed.withColumn("dwell_s", F.col("dep_s") - F.col("arr_s"))
+    return dwell.groupBy("stop_id").agg(
+        F.count("*").alias("n_calls"),
+        F.avg("dwell_s").cast("double").alias("mean_dwell_s"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY dwell_s)").cast("bigint").alias("median_dwell_s"),
+        F.max("dwell_s").alias("max_dwell_s"),
+        F.sum(F.when(F.col("dwell_s") < 0, 1).otherwise(0)).cast("bigint").alias("n_negative"),
+    )
+
+
+def block_vehicle_duties(durations: DataFrame, trips: DataFrame) -> DataFrame:
+    """Trips sharing a ``block_id`` (one vehicle's day) in start order, with layovers.
+
+    ``durations`` are the day's trips with ``start_s, end_s``. Columns:
+    ``block_id, trip_id, duty_pos`` (1-based), ``start_s, end_s`` and
+    ``layover_s``, the start minus the previous trip's end (null for the
+    first trip; negative when trips of one block overlap).
+    """
+    blocks = trips.select("trip_id", "block_id").where(F.col("block_id").isNotNull()).distinct()
+    duties = durations.select("trip_id", "start_s", "end_s").join(blocks, "trip_id")
+    w = Window.partitionBy("block_id").orderBy("start_s", "trip_id")
+    return duties.select(
+        "block_id",
+        "trip_id",
+        F.row_number().over(w).cast("int").alias("duty_pos"),
+        "start_s",
+        "end_s",
+        (F.col("start_s") - F.lag("end_s").over(w)).alias("layover_s"),
+    )

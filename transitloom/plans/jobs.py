@@ -629,3 +629,14 @@ def streamed_position_grid_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     axes = read_table(spark, feed_dir, "stop_axes")
     stream_jobs.position_grid_updates(spark, feed_dir, axes, out, cp, GRID, DIRECTION_RULES)
     return spark.read.parquet(out).drop("batch")
+
+
+def stop_dwell_times_job(spark: SparkSession, feed_dir: str, day: str = DAY) -> DataFrame:
+    """Dwell time statistics per stop id over the day's calls."""
+    return stats.stop_dwell_times(_day(spark, feed_dir, day)[2])
+
+
+def block_vehicle_duties_job(spark: SparkSession, feed_dir: str, day: str = DAY) -> DataFrame:
+    """The day's trips of each vehicle block in order, with layovers between them."""
+    feed, active, calls = _day(spark, feed_dir, day)
+    return stats.block_vehicle_duties(stats.trip_durations(calls, active), feed.trips)
