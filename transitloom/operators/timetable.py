@@ -90,12 +90,15 @@ def day_calls(stop_times: DataFrame, trips: DataFrame, distinct_rows: bool = Tru
     """Stop time rows of the given trips, typed, with the text of the times.
 
     ``trips`` needs only ``trip_id``. With ``distinct_rows`` exact repeated
-    rows (all feed columns equal) count once. The semi join runs before the
-    de-duplication, so only the day's rows are shuffled.
+    rows (all feed columns equal) count once. The semi join runs first, so
+    only the day's rows move; they are then hash-partitioned on the trip, a
+    layout that already satisfies the de-duplication (the trip is one of
+    its keys) and every later per-trip window or aggregate, so the day's
+    calls cross the network once.
     """
     rows = stop_times.select(*STOP_TIME_COLUMNS).join(trips.select("trip_id"), "trip_id", "left_semi")
     if distinct_rows:
-        rows = rows.distinct()
+        rows = rows.repartition("trip_id").distinct()
     return rows.select(
         "trip_id",
         sequence_number("stop_sequence").alias("seq"),
