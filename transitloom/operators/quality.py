@@ -174,7 +174,7 @@ def stop_name_variants(stop_aliases: DataFrame) -> DataFrame:
 
 def time_regressions(stop_times: DataFrame) -> DataFrame:
     """Calls that depart earlier than the previous timed call of their trip."""
-    rows = stop_times.select(*STOP_TIME_COLUMNS).where(F.col("trip_id").isNotNull()).distinct()
+    rows = stop_times.select(*STOP_TIME_COLUMNS).where(F.col("trip_id").isNotNull()).repartition("trip_id").distinct()
     timed = rows.select(
         "trip_id",
         sequence_number("stop_sequence").alias("seq"),

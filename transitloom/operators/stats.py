@@ -190,8 +190,12 @@ def ordered_lists(calls: DataFrame, value: Column, name: str) -> DataFrame:
 
 
 def distinct_rows(stop_times: DataFrame) -> DataFrame:
-    """Stop time rows with a trip id, exact repeats once, typed for ordering."""
-    rows = stop_times.select(*STOP_TIME_COLUMNS).where(F.col("trip_id").isNotNull()).distinct()
+    """Stop time rows with a trip id, exact repeats once, typed for ordering.
+
+    Partitioned on the trip first, which serves the de-duplication and the
+    per-trip work after it with one exchange.
+    """
+    rows = stop_times.select(*STOP_TIME_COLUMNS).where(F.col("trip_id").isNotNull()).repartition("trip_id").distinct()
     return rows.withColumn("seq", sequence_number("stop_sequence"))
 
 
