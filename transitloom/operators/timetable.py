@@ -128,7 +128,10 @@ def nest_timetables(named_calls: DataFrame, keys: list[str]) -> DataFrame:
     then dropped. ``n_calls`` is the length of the list.
     """
     element = F.struct(call_order_key().alias("k"), F.col("stop"), F.col("departure_time").alias("time"))
-    nested = named_calls.groupBy(*keys).agg(F.sort_array(F.collect_list(element)).alias("calls"))
+    # A partial collect_list before the shuffle merges nothing; hashing the
+    # calls on the trip first lets the list be built once, after the exchange.
+    by_trip = named_calls.repartition("trip_id") if "trip_id" in keys else named_calls
+    nested = by_trip.groupBy(*keys).agg(F.sort_array(F.collect_list(element)).alias("calls"))
     return nested.select(
         *keys,
         F.size("calls").alias("n_calls"),
