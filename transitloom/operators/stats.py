@@ -71,7 +71,7 @@ def route_service_span(durations: DataFrame) -> DataFrame:
     )
 
 
-def gaps_to_previous(df: DataFrame, group: list[str], bucket_s: int = 600) -> DataFrame:
+def gaps_to_previous(df: DataFrame, group: list[str], bucket_s: int = 3600) -> DataFrame:
     """``gap_s``: each row's ``dep_s`` minus the previous row's in its group.
 
     Rows are ordered by ``dep_s`` then ``trip_id``; the first row of a group
@@ -82,10 +82,13 @@ def gaps_to_previous(df: DataFrame, group: list[str], bucket_s: int = 600) -> Da
     """
     bucketed = df.withColumn("bucket", F.floor(F.col("dep_s") / bucket_s))
     inner = Window.partitionBy(*group, "bucket").orderBy("dep_s", "trip_id")
-    with_prev = bucketed.withColumn("prev_in_bucket", F.lag("dep_s").over(inner))
-    summary = bucketed.groupBy(*group, "bucket").agg(F.max("dep_s").alias("last_dep"))
+    whole_bucket = Window.partitionBy(*group, "bucket")
+    with_prev = bucketed.withColumn("prev_in_bucket", F.lag("dep_s").over(inner)).withColumn(
+        "bucket_last", F.max("dep_s").over(whole_bucket)
+    )
+    summary = with_prev.select(*group, "bucket", "bucket_last").distinct()
     previous_bucket = summary.select(
-        *group, "bucket", F.lag("last_dep").over(Window.partitionBy(*group).orderBy("bucket")).alias("prev_bucket_last")
+        *group, "bucket", F.lag("bucket_last").over(Window.partitionBy(*group).orderBy("bucket")).alias("prev_bucket_last")
     )
     joined = with_prev.join(previous_bucket, [*group, "bucket"])
     prev = F.coalesce(F.col("prev_in_bucket"), F.col("prev_bucket_last"))
@@ -94,7 +97,7 @@ def gaps_to_previous(df: DataFrame, group: list[str], bucket_s: int = 600) -> Da
     )
 
 
-def stop_headways(calls: DataFrame, trips: DataFrame, bucket_s: int = 600) -> DataFrame:
+def stop_headways(calls: DataFrame, trips: DataFrame, bucket_s: int = 3600) -> DataFrame:
     """Gaps between consecutive departures of one route at one stop."""
     routed = calls.join(trips.select("trip_id", "route_id"), "trip_id").where(
         F.col("dep_s").isNotNull() & F.col("stop_id").isNotNull() & F.col("route_id").isNotNull()
