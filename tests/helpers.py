@@ -50,7 +50,7 @@ def duck_rows(con, sql: str, columns: list[str]) -> Counter:
     rel = con.sql(sql)
     names = rel.columns
     missing = [c for c in columns if c not in names]
-    assert not missing, f"reference lacks columns {missing}; has {names}"
+    assert not missing, f"the SQL result lacks columns {missing}; has {names}"
     idx = [names.index(c) for c in columns]
     return Counter(canon(tuple(row[i] for i in idx)) for row in rel.fetchall())
 

@@ -23,7 +23,7 @@ def test_distinct_trips_per_stop_within_five_percent(spark):
 def test_run_time_quantiles_within_one_percent_of_rank(spark):
     folder = os.path.join(data_root(), "sf0.01")
     con = duck_for(folder)
-    segs_sql = jobs.reference_sql("segment_run_times").split(", ranked AS")[0]
+    segs_sql = jobs.result_sql("segment_run_times").split(", ranked AS")[0]
     runs = {}
     for a, b, r in con.sql(segs_sql + " SELECT from_stop_id, to_stop_id, run_s FROM segs").fetchall():
         runs.setdefault((a, b), []).append(r)

@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns exactly the rows that SQL states.
+"""Each job with result SQL returns exactly the rows that SQL states.
 
 The jobs run on the small feed and on its odd copy, which carries nulls,
 repeated rows and repeated keys. Where one trip has two differing timetable
@@ -50,11 +50,11 @@ def _without_ambiguous(con, sql):
 
 @pytest.mark.parametrize("feed", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, name, feed):
+def test_job_matches_result_sql(spark, name, feed):
     folder = os.path.join(data_root(), feed)
     con = _duck(folder)
     df = getattr(jobs, f"{name}_job")(spark, folder)
-    sql = jobs.reference_sql(name)
+    sql = jobs.result_sql(name)
     if name in TRIP_LEVEL:
         ambiguous = [r[0] for r in con.sql(AMBIGUOUS).fetchall()]
         if ambiguous:

@@ -33,7 +33,7 @@ BUS = "bus"
 TRAIN = "train"
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """The DuckDB SQL that states the result of job ``name``, used in tests."""
     return resources.files("transitloom.plans").joinpath(f"sql/{name}.sql").read_text()
 
