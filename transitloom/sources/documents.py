@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 CALL_TYPE = T.StructType([T.StructField("stop", T.StringType()), T.StructField("time", T.StringType())])
 
@@ -57,20 +58,29 @@ def write_timetable_documents(df: DataFrame, path: str, group_column: str) -> No
 
 
 def json_documents(df: DataFrame, group_column: str, entries_per_part: int = 10000) -> DataFrame:
-    """Compact JSON array text of each group's entries, in bounded parts.
-
-    Returns ``group, part, n_parts, n_entries, document``. A group with more
-    than ``entries_per_part`` entries is spread over several parts by a hash
-    of the trip id, so no part grows with the feed; concatenating a group's
-    parts gives all of its entries.
+    """Compact JSON array text of each group's entries, in parts of at most
+    ``entries_per_part`` entries.
+
+    Returns ``group, part, n_parts, n_entries, document``; concatenating a
+    group's parts in ``part`` order gives all of its entries. Entries are
+    numbered within hashed sub-buckets of their group (each about one part
+    in size) and offset by the sizes of the earlier sub-buckets, so no task
+    ever holds a whole group, however large.
     """
     entries = df.select(F.col(group_column).alias("group"), "trip_id", "stops")
     sizes = entries.groupBy("group").agg(F.count("*").alias("n"))
-    with_parts = entries.join(sizes, "group").withColumn(
-        "n_parts", (F.floor((F.col("n") - 1) / entries_per_part) + 1).cast("int")
-    ).withColumn("part", F.pmod(F.xxhash64("trip_id"), F.col("n_parts")).cast("int"))
+    n_parts = (F.floor((F.col("n") - 1) / entries_per_part) + 1).cast("int")
+    with_sub = entries.join(sizes.withColumn("n_parts", n_parts), "group").withColumn(
+        "sub", F.pmod(F.xxhash64("trip_id", F.to_json("stops")), F.col("n_parts")).cast("int")
+    )
+    sub_sizes = with_sub.groupBy("group", "sub").agg(F.count("*").alias("size"))
+    running = Window.partitionBy("group").orderBy("sub").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = sub_sizes.select("group", "sub", (F.sum("size").over(running) - F.col("size")).alias("offset"))
+    order = Window.partitionBy("group", "sub").orderBy(F.col("trip_id").asc_nulls_first(), F.to_json("stops"))
+    numbered = with_sub.withColumn("rank", F.row_number().over(order)).join(offsets, ["group", "sub"])
+    parted = numbered.withColumn("part", F.floor((F.col("offset") + F.col("rank") - 1) / entries_per_part).cast("int"))
     entry = F.struct(F.col("trip_id"), F.col("stops"))
-    return with_parts.groupBy("group", "part", "n_parts").agg(
+    return parted.groupBy("group", "part", "n_parts").agg(
         F.count("*").alias("n_entries"),
         F.to_json(F.sort_array(F.collect_list(entry))).alias("document"),
     )
