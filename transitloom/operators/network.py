@@ -9,6 +9,7 @@ improves, so no round limit caps the answer.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -74,6 +75,27 @@ def direct_connections(timetables: DataFrame) -> DataFrame:
     )
 
 
+# Largest per-stop state (rows) joined to the connections as a broadcast;
+# beyond it the state is joined with a shuffle.
+STATE_BROADCAST_ROWS = 2_000_000
+
+
+def _by_trip(df: DataFrame) -> DataFrame:
+    """Hash-partition on the trip with a fixed count and keep it in storage.
+
+    The fixed count keeps adaptive execution from coalescing partitions, and
+    persisted data reports its layout, so every round's per-trip work runs
+    without an exchange. Lost blocks are recomputed from the lineage.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, "trip_id").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _state_side(state: DataFrame, rows: int) -> DataFrame:
+    """Broadcast the per-stop state when its measured size allows it."""
+    return F.broadcast(state) if rows <= STATE_BROADCAST_ROWS else state
+
+
 def _checkpointed(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the session's shared work folder, cutting lineage."""
     work_dir(df.sparkSession)
@@ -111,11 +133,12 @@ def earliest_arrival(spark: SparkSession, connections: DataFrame, origin: str, s
     by the current arrivals and rides on until a break; rounds repeat until
     no arrival improves. The origin keeps ``start_s``.
     """
-    conns = _checkpointed(connections.repartition("trip_id"))
+    conns = _by_trip(connections)
     best = _checkpointed(spark.createDataFrame([(origin, int(start_s))], "stop_id string, arrival_s bigint"))
+    n_best = 1
     ordered = Window.partitionBy("trip_id").orderBy("idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for _ in range(FIXPOINT_GUARD):
-        at_stop = best.select(F.col("stop_id").alias("from_stop"), F.col("arrival_s").alias("ready"))
+        at_stop = _state_side(best.select(F.col("stop_id").alias("from_stop"), F.col("arrival_s").alias("ready")), n_best)
         marked = conns.join(at_stop, "from_stop", "left").withColumn(
             "boardable", F.col("usable") & (F.col("ready") <= F.col("dep"))
         )
@@ -132,8 +155,9 @@ def earliest_arrival(spark: SparkSession, connections: DataFrame, origin: str, s
         )
         merged = _checkpointed(merged)
         improved = merged.join(best, ["stop_id", "arrival_s"], "left_anti").count()
-        best = merged
+        best, n_best = merged, merged.count()
         if improved == 0:
+            conns.unpersist()
             return best
     raise RuntimeError("earliest arrival search did not converge")
 
@@ -148,16 +172,18 @@ def trip_hops(spark: SparkSession, calls: DataFrame, origin: str) -> DataFrame:
     """
     w = Window.partitionBy("trip_id").orderBy(*call_order())
     positioned = calls.where(F.col("stop_id").isNotNull()).select("trip_id", "stop_id", F.row_number().over(w).alias("pos"))
-    positioned = _checkpointed(positioned.repartition("trip_id"))
+    positioned = _by_trip(positioned)
     reached = _checkpointed(spark.createDataFrame([(origin, 0)], "stop_id string, hops int"))
-    frontier, k = reached, 0
+    frontier, k, n_frontier = reached, 0, 1
     for _ in range(FIXPOINT_GUARD):
-        boards = positioned.join(frontier.select("stop_id"), "stop_id").groupBy("trip_id").agg(
+        boards = positioned.join(_state_side(frontier.select("stop_id"), n_frontier), "stop_id").groupBy("trip_id").agg(
             F.min("pos").alias("board_pos")
         )
         later = positioned.join(boards, "trip_id").where(F.col("pos") > F.col("board_pos")).select("stop_id").distinct()
         new = _checkpointed(later.join(reached, "stop_id", "left_anti").withColumn("hops", F.lit(k + 1)))
-        if new.count() == 0:
+        n_frontier = new.count()
+        if n_frontier == 0:
+            positioned.unpersist()
             return reached
         reached = _checkpointed(reached.unionByName(new))
         frontier, k = new, k + 1
