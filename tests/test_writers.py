@@ -84,3 +84,36 @@ def test_archive_adds_only_missing_dates(spark):
     written = archive.read_archive(spark, path)
     assert written.count() == rows.count()
     assert written.select("date", "trip_id").distinct().count() == written.count()
+
+
+def test_archive_rerun_of_a_date_replaces_only_that_date(spark):
+    feed = read_feed(spark, os.path.join(data_root(), "sf0.001"))
+    path = tempfile.mkdtemp(prefix="archive-") + "/archive"
+    archive.write_archive(spark, feed, path)
+    before = {d: sorted(glob.glob(f"{d}/*.parquet")) for d in glob.glob(f"{path}/date=*")}
+    count = archive.read_archive(spark, path).count()
+    archive.write_archive(spark, feed, path, dates=["20261216"])
+    after = {d: sorted(glob.glob(f"{d}/*.parquet")) for d in glob.glob(f"{path}/date=*")}
+    assert after.keys() == before.keys()
+    for folder, files in after.items():
+        if folder.endswith("date=20261216"):
+            assert files != before[folder]
+        else:
+            assert files == before[folder]
+    assert archive.read_archive(spark, path).count() == count
+
+
+def test_quarantine_split_keeps_every_row_once(spark):
+    from transitloom.plans.quarantine import write_stop_times_split
+    from transitloom.operators.timetable import STOP_TIME_COLUMNS
+
+    feed = read_feed(spark, os.path.join(data_root(), "odd"))
+    target = tempfile.mkdtemp(prefix="split-")
+    write_stop_times_split(feed.stop_times, feed.trips, feed.stops, target)
+    clean = spark.read.parquet(f"{target}/clean")
+    held = spark.read.parquet(f"{target}/quarantine")
+    assert held.where(F.col("reason").isNull()).count() == 0
+    together = clean.unionByName(held.drop("reason"))
+    source = feed.stop_times.select(*STOP_TIME_COLUMNS)
+    assert together.count() == source.count()
+    assert together.exceptAll(source).count() == 0 and source.exceptAll(together).count() == 0
