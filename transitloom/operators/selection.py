@@ -91,10 +91,13 @@ def service_days(calendar_dates: DataFrame, period: tuple[str, str] = DEFAULT_PE
 def service_day_trips(calendar_dates: DataFrame, trips: DataFrame, period: tuple[str, str] = DEFAULT_PERIOD) -> DataFrame:
     """Every ``(date, trip_id)`` that runs in the period, with the trip's route.
 
-    The calendar side (services times days) is small next to the trips, so
-    adaptive execution broadcasts it and the trips are never shuffled; hot
-    services then cost nothing extra.
+    Repeated trips rows are copies, so the trips are made distinct before
+    the join; with distinct ``(service_id, date)`` days the output is then
+    unique by construction and the much larger joined rows need no
+    de-duplication shuffle. The calendar side (services times days) is
+    small next to the trips, so adaptive execution broadcasts it after
+    measuring it; hot services then cost nothing extra.
     """
     days = service_days(calendar_dates, period)
-    trip_rows = trips.select("trip_id", "route_id", "service_id").where(F.col("trip_id").isNotNull())
-    return trip_rows.join(days, "service_id").select("date", "trip_id", "route_id").distinct()
+    trip_rows = trips.select("trip_id", "route_id", "service_id").where(F.col("trip_id").isNotNull()).distinct()
+    return trip_rows.join(days, "service_id").select("date", "trip_id", "route_id")

@@ -81,10 +81,14 @@ def service_day_trips_job(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def route_daily_trip_counts_job(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Number of distinct trips per route and service day of the period."""
+    """Number of distinct trips per route and service day of the period.
+
+    The ``(date, trip)`` pairs are unique, so a plain count is the number of
+    distinct trips and aggregates map side.
+    """
     feed = read_feed(spark, feed_dir)
     pairs = selection.service_day_trips(feed.calendar_dates, feed.trips)
-    return pairs.groupBy("date", "route_id").agg(F.countDistinct("trip_id").alias("n_trips"))
+    return pairs.groupBy("date", "route_id").agg(F.count("*").alias("n_trips"))
 
 
 # --- calls and timetables ---------------------------------------------------
