@@ -127,3 +127,15 @@ def test_diagram_points_and_paths(spark, feed):
 
 def test_missing_optional_tables_do_not_break_the_feed(feed):
     assert feed.stops is None and feed.routes is None
+
+
+def test_grid_generation_equals_interval_join_on_a_feed(spark):
+    from tests.helpers import data_root
+    from transitloom.plans import jobs
+
+    folder = os.path.join(data_root(), "sf0.01")
+    start, end, step = jobs.GRID
+    joined = jobs.vehicle_positions_job(spark, folder, instants=list(range(start, end + 1, step)))
+    generated = jobs.position_grid_job(spark, folder)
+    assert joined.count() == generated.count()
+    assert joined.exceptAll(generated).count() == 0
