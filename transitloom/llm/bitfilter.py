@@ -1,0 +1,45 @@
+"""A Bloom filter of values as a small table of bitmaps, built and probed with built-in functions.
+
+The filter has a fixed number of bits, so its size has a bound whatever the
+number of values: it can be broadcast. A probe that misses is certain; one that
+hits may be wrong, the more often the more values there are for each bit.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+#: Bits of a filter: bitmaps of 4 KB for each 32,768 bits, 16 MB at the most.
+BITS = 1 << 27
+
+_BIT = "getbit(cast(conv(hex(substring({bits}, cast({at} div 8 + 1 as int), 1)), 16, 10) as int), cast({at} % 8 as int)) = 1"
+
+
+def _positions(value: Column, bits: int) -> list[Column]:
+    return [F.pmod(F.xxhash64(value, F.lit(k)), F.lit(bits)) for k in (1, 2)]
+
+
+def build(values: DataFrame, repeated: bool = False, bits: int = BITS) -> DataFrame:
+    """The filter of a one-column DataFrame: (bucket, bits).
+
+    With ``repeated`` only positions that more than one row hits are set, so a
+    value that misses stands in one row at most.
+    """
+    hits = values.select(F.explode(F.array(*_positions(values[0], bits))).alias("position")).groupBy("position").count()
+    if repeated:
+        hits = hits.where("count > 1")
+    return hits.groupBy(F.expr("bitmap_bucket_number(position)").alias("bucket")).agg(
+        F.expr("bitmap_construct_agg(bitmap_bit_position(position))").alias("bits")
+    )
+
+
+def probe(df: DataFrame, value: str, found: DataFrame, name: str, bits: int = BITS) -> DataFrame:
+    """Add a boolean column ``name``: whether the column ``value`` hits the filter."""
+    kept, tests = df.columns, []
+    for k, position in enumerate(_positions(F.col(value), bits)):
+        part = F.broadcast(found.select(F.col("bucket").alias(f"_bucket{k}"), F.col("bits").alias(f"_bits{k}")))
+        df = df.withColumn(f"_at{k}", position)
+        df = df.join(part, F.expr(f"bitmap_bucket_number(_at{k})") == F.col(f"_bucket{k}"), "left")
+        tests.append(F.coalesce(F.expr(_BIT.format(bits=f"_bits{k}", at=f"bitmap_bit_position(_at{k})")), F.lit(False)))
+    return df.select(*[F.col(f"`{c}`") for c in kept], (tests[0] & tests[1]).alias(name))

@@ -20,12 +20,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-#: Bits of the filter. It is broadcast as bitmaps of 4 KB for each 32,768 bits, 16 MB at the
-#: most, whatever the size of the corpus. With many more rows than bits more rows are shuffled.
-FILTER_BITS = 1 << 27
-
-_BYTE = "getbit(cast(conv(hex(substring({bits}, cast({at} div 8 + 1 as int), 1)), 16, 10) as int), cast({at} % 8 as int)) = 1"
+from transitloom.llm import bitfilter
+from transitloom.llm.frames import written
 
 
 def normalised(text: Column) -> Column:
@@ -35,33 +31,12 @@ def normalised(text: Column) -> Column:
     return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
-def _positions(digest: str, bits: int) -> list[Column]:
-    return [F.pmod(F.xxhash64(digest, F.lit(k)), F.lit(bits)) for k in (1, 2)]
-
-
-def repeat_filter(digests: DataFrame, digest: str, bits: int = FILTER_BITS) -> DataFrame:
-    """The positions that more than one row of ``digests`` hits, as (bucket, bits) bitmaps."""
-    hits = digests.select(F.explode(F.array(*_positions(digest, bits))).alias("position"))
-    repeated = hits.groupBy("position").count().where("count > 1")
-    return repeated.groupBy(F.expr("bitmap_bucket_number(position)").alias("bucket")).agg(
-        F.expr("bitmap_construct_agg(bitmap_bit_position(position))").alias("bits")
-    )
+def may_repeat(docs: DataFrame, digest: str) -> DataFrame:
+    """Add ``may_repeat``: false means that no other row has this digest."""
+    return bitfilter.probe(docs, digest, bitfilter.build(docs.select(digest), repeated=True), "may_repeat")
 
 
-def may_repeat(docs: DataFrame, digest: str, bits: int = FILTER_BITS) -> DataFrame:
-    """Add ``may_repeat``: false means that no other row has this digest."""
-    found = F.broadcast(repeat_filter(docs.select(digest), digest, bits))
-    kept = docs.columns
-    tests = []
-    for k, position in enumerate(_positions(digest, bits)):
-        part = found.select(F.col("bucket").alias(f"_bucket{k}"), F.col("bits").alias(f"_bits{k}"))
-        docs = docs.withColumn(f"_at{k}", position)
-        docs = docs.join(part, F.expr(f"bitmap_bucket_number(_at{k})") == F.col(f"_bucket{k}"), "left")
-        tests.append(F.coalesce(F.expr(_BYTE.format(bits=f"_bits{k}", at=f"bitmap_bit_position(_at{k})")), F.lit(False)))
-    return docs.select(*[F.col(f"`{c}`") for c in kept], (tests[0] & tests[1]).alias("may_repeat"))
-
-
-def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bits: int = FILTER_BITS) -> DataFrame:
+def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Decide for every row whether it stays.
 
     Returns a row for each input row: the id column, ``keep_id`` (the id that
@@ -70,7 +45,8 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows give no rows; other columns of the input don't matter.
     """
     rows = docs.select(F.col(id_col).alias("_id"), F.sha2(normalised(F.col(text_col)), 256).alias("text_sha256"))
-    rows = may_repeat(rows, "text_sha256", bits)
+    rows = written(rows, "text-digests")  # so that the texts are read and hashed once
+    rows = may_repeat(rows, "text_sha256")
     alone = rows.where(~F.col("may_repeat")).select("_id", F.col("_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256")
     doubtful = rows.where("may_repeat").drop("may_repeat")
     groups = doubtful.groupBy("text_sha256").agg(F.max("_id").alias("keep_id"), F.count("*").alias("group_size"))
@@ -80,13 +56,13 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
 
 
-def remove_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bits: int = FILTER_BITS) -> DataFrame:
+def remove_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Keep one row of each group of equal texts, with all its columns as they are.
 
     The row with the largest id stays; of repeated rows with that id any one.
     """
     names = docs.columns
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), F.sha2(normalised(F.col(text_col)), 256).alias("digest"))
-    rows = may_repeat(rows, "digest", bits)
+    rows = may_repeat(rows, "digest")
     one = rows.where("may_repeat").groupBy("digest").agg(F.max_by("row", F.struct(f"row.{id_col}")).alias("row"))
     return rows.where(~F.col("may_repeat")).select("row").unionByName(one.select("row")).select("row.*")

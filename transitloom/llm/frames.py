@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,3 +27,20 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     path = f"{work_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+#: The archive sent for each application; executors that start later fetch it too, so it stays until Python ends.
+_SENT: dict[str, tempfile.TemporaryDirectory] = {}
+
+
+def send_package(spark: SparkSession) -> None:
+    """Send this library to the executors' Python workers, once for each Spark application.
+
+    Jobs call it, so that they also run where the library is installed on the driver alone.
+    """
+    context = spark.sparkContext
+    if context.applicationId not in _SENT:
+        package = Path(__file__).resolve().parents[1]
+        folder = tempfile.TemporaryDirectory(prefix="package-")
+        context.addPyFile(shutil.make_archive(f"{folder.name}/{package.name}", "zip", package.parent, package.name))
+        _SENT[context.applicationId] = folder

@@ -12,11 +12,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitloom.llm import bpe, exact_duplicates, packing, sharding
+from transitloom.llm import bpe, exact_duplicates, near_duplicates, packing, sharding
+from transitloom.llm.frames import send_package
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """A table of the folder."""
+    send_package(spark)
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -52,3 +54,8 @@ def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document the one that stays of those with its text."""
     return exact_duplicates.duplicate_groups(table(spark, sf_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document its group of near copies, by runs of two words and a similarity of 0.8."""
+    return near_duplicates.near_duplicate_groups(table(spark, sf_dir, "documents"), words=2, percent=80)
