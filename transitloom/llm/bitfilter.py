@@ -43,3 +43,11 @@ def probe(df: DataFrame, value: str, found: DataFrame, name: str, bits: int = BI
         df = df.join(part, F.expr(f"bitmap_bucket_number(_at{k})") == F.col(f"_bucket{k}"), "left")
         tests.append(F.coalesce(F.expr(_BIT.format(bits=f"_bits{k}", at=f"bitmap_bit_position(_at{k})")), F.lit(False)))
     return df.select(*[F.col(f"`{c}`") for c in kept], (tests[0] & tests[1]).alias(name))
+
+
+def rows_with(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """The rows whose column is among values (one column), and a few others.
+
+    Put before a join on that column, it lets only such rows be shuffled.
+    """
+    return probe(df, column, build(values), "_wanted").where("_wanted").drop("_wanted")

@@ -146,11 +146,6 @@ def _prune(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "minima_a", "minima_b").mapInArrow(run, f"a {kind}, b {kind}")
 
 
-def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of docs whose id is in ids, and a few others: only these are shuffled by the join that follows."""
-    return bitfilter.probe(docs, "id", bitfilter.build(ids), "wanted").where("wanted").drop("wanted")
-
-
 def _confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) that are linked, by their full sets."""
 
@@ -166,7 +161,7 @@ def _confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
                 ok = [linked(a, b, percent) for a, b in zip(*sides)]
                 yield part.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
 
-    texts = _texts_of(docs.where("text is not null"), pairs.select(F.explode(F.array("a", "b")).alias("id")))
+    texts = bitfilter.rows_with(docs.where("text is not null"), "id", pairs.select(F.explode(F.array("a", "b")).alias("id")))
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     kind = pairs.schema["a"].dataType.simpleString()
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, f"a {kind}, b {kind}").distinct()
@@ -196,7 +191,7 @@ def _across(pairs: DataFrame, found: DataFrame, classes: DataFrame, docs: DataFr
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
     build = members.select("id", "pivot", "component", F.lit(False).alias("probe"), spread(F.col("builds")).alias("x"), every(F.col("probes")).alias("y"))
     probe = members.where("apart").select("id", "pivot", "component", F.lit(True).alias("probe"), every(F.col("builds")).alias("x"), spread(F.col("probes")).alias("y"))
-    texts = _texts_of(docs.where("text is not null"), members.select("id")).join(classes.select("id", "minima"), "id")
+    texts = bitfilter.rows_with(docs.where("text is not null"), "id", members.select("id")).join(classes.select("id", "minima"), "id")
 
     def run(cell: pa.Table) -> pa.Table:
         ids, component = cell["id"].to_pylist(), cell["component"].to_pylist()

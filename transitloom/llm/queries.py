@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitloom.llm import bpe, exact_duplicates, near_duplicates, packing, sharding
+from transitloom.llm import bpe, exact_duplicates, near_duplicates, packing, passages, sharding
 from transitloom.llm.frames import send_package
 
 
@@ -59,3 +59,9 @@ def exact_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document its group of near copies, by runs of two words and a similarity of 0.8."""
     return near_duplicates.near_duplicate_groups(table(spark, sf_dir, "documents"), words=2, percent=80)
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document stays once passages of earlier documents are removed, and a digest of what stays."""
+    kept = passages.without_repeats(table(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
