@@ -199,43 +199,48 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     return once.select("id", "start", "found").unionByName(twice.select("id", "start", "found")).where("found <> 0")
 
 
+def kept_words(text: str | None, cuts: list[dict] | None) -> tuple[list[bytes], int]:
+    """The words of a text that no cut covers, and the number of all."""
+    words = (text or "").encode().split()
+    if not cuts:
+        return words, len(words)
+    gone = np.zeros(len(words) + 1, np.int64)
+    for cut in cuts:
+        for bit in range(cut["found"].bit_length()):
+            if cut["found"] >> bit & 1:
+                gone[cut["start"] + bit] += 1
+                gone[cut["start"] + bit + WINDOW] -= 1
+    return [w for w, g in zip(words, gone.cumsum().tolist()) if not g], len(words)
+
+
 def _apply(docs: DataFrame, with_cuts: bool) -> DataFrame:
-    """(id, text, n_words, n_removed): what is left of the texts of docs (id, text[, cuts])."""
+    """(id, kept_text, n_words, n_removed): what is left of the texts of docs (id, text[, cuts])."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                texts, counts, removed = [], [], []
-                for k, text in enumerate(part.column(1).to_pylist()):
-                    words = (text or "").encode().split()
-                    gone = np.zeros(len(words) + 1, np.int64)
-                    cuts = part.column(2)[k].as_py() if with_cuts else None
-                    for cut in cuts or ():
-                        for bit in range(cut["found"].bit_length()):
-                            if cut["found"] >> bit & 1:
-                                gone[cut["start"] + bit] += 1
-                                gone[cut["start"] + bit + WINDOW] -= 1
-                    kept = words if not cuts else [w for w, g in zip(words, gone.cumsum().tolist()) if not g]
-                    texts.append(b" ".join(kept))
-                    counts.append(len(words))
-                    removed.append(len(words) - len(kept))
+                cuts = part.column(2).to_pylist() if with_cuts else [None] * len(part)
+                kept = [kept_words(text, cut) for text, cut in zip(part.column(1).to_pylist(), cuts)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())],
+                    [
+                        part.column(0),
+                        pa.array([b" ".join(words) for words, _ in kept], pa.binary()).cast(pa.string()),
+                        pa.array([n for _, n in kept], pa.int64()),
+                        pa.array([n - len(words) for words, n in kept], pa.int64()),
+                    ],
                     names=["id", "kept_text", "n_words", "n_removed"],
                 )
 
     return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, kept_text string, n_words long, n_removed long")
 
 
-def _split(docs: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
-    """docs without repeated windows, and the others with their windows in the column ``cuts``."""
-    cuts = written(
-        repeated_windows(docs.select(F.col(column).alias("id"), "text")).groupBy("id").agg(F.collect_list(F.struct("start", "found")).alias("cuts")),
-        "cuts",
-    )
-    probed = bitfilter.probe(docs, column, bitfilter.build(cuts.select("id")), "_cut")
-    touched = probed.where("_cut").drop("_cut").join(cuts.withColumnRenamed("id", "_id"), F.col(column) == F.col("_id"), "left").drop("_id")
+def _split(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """docs without repeated windows, and the others with their windows in a last column ``_cuts``."""
+    windows = repeated_windows(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
+    cuts = written(windows.groupBy("id").agg(F.collect_list(F.struct("start", "found")).alias("_cuts")), "cuts").withColumnRenamed("id", "_id")
+    probed = bitfilter.probe(docs, id_col, bitfilter.build(cuts.select("_id")), "_cut")
+    touched = probed.where("_cut").drop("_cut").join(cuts, F.col(id_col) == F.col("_id"), "left").drop("_id")
     return probed.where("not _cut").drop("_cut"), touched
 
 
@@ -248,5 +253,29 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     elsewhere; rows that repeat an id don't remove each other's words, and
     should have one text.
     """
-    rest, touched = _split(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id")
+    rest, touched = _split(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id", "text")
     return _apply(rest, False).unionByName(_apply(touched, True)).withColumnRenamed("id", id_col)
+
+
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Remove repeated passages from the texts and leave all other columns as they are.
+
+    A text that loses words has its kept words joined by one space; others
+    don't change. A document that loses all its words goes.
+    """
+    rest, touched = _split(docs, id_col, text_col)
+    at = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for text, cuts in zip(batch.column(at).to_pylist(), batch.column(len(batch.columns) - 1).to_pylist()):
+                kept, n = kept_words(text, cuts)
+                texts.append(text if len(kept) == n else b" ".join(kept).decode() if kept else None)
+            old = batch.column(at).is_valid().to_numpy(zero_copy_only=False)
+            new = pa.array(texts, pa.string())
+            columns = [new if k == at else c for k, c in enumerate(batch.columns[:-1])]
+            keep = pa.array(~old | new.is_valid().to_numpy(zero_copy_only=False))
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1]).filter(keep)
+
+    return rest.unionByName(touched.mapInArrow(run, docs.schema))

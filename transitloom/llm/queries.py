@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitloom.llm import bpe, exact_duplicates, near_duplicates, packing, passages, sharding
+from transitloom.llm import bpe, exact_duplicates, extraction, near_duplicates, neighbours, packing, passages, quality, sharding, toxicity
 from transitloom.llm.frames import send_package
 
 
@@ -65,3 +65,36 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document stays once passages of earlier documents are removed, and a digest of what stays."""
     kept = passages.without_repeats(table(spark, sf_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def _held_out(folds: int, held: int) -> Column:
+    """Whether a document's label is kept from the models: the CRC-32 of its id as text leaves ``held``."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == held, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's chance of being good text; the labels of a quarter of the documents are held out."""
+    docs, held = table(spark, sf_dir, "documents"), _held_out(4, 2)
+    model = quality.fit(docs, table(spark, sf_dir, "labels").where(~held), "quality")
+    scores = quality.score(docs, model)
+    return scores.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's chance of being toxic; the labels of a fifth of the documents are held out."""
+    docs, held = table(spark, sf_dir, "documents"), _held_out(5, 0)
+    model = toxicity.fit(docs, table(spark, sf_dir, "labels").where(~held), "toxic")
+    scores = toxicity.score(docs, model)
+    return scores.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings for every twentieth."""
+    vectors = table(spark, sf_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def main_page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = extraction.extract(table(spark, sf_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
