@@ -81,8 +81,8 @@ def _cut(docs: DataFrame) -> DataFrame:
     """Segments around the recurring anchors of each document.
 
     docs has (id, text, anchors array<long>, splits array<int>). Returns (anchor,
-    part, splits, id, start, windows, words): windows has a bit for each of the
-    segment's windows, and part is one of the anchor's splits.
+    splits, id, starts, windows, words): starts are the segment's places in the
+    document, and windows has a bit for each of its windows.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,53 +100,70 @@ def _cut(docs: DataFrame) -> DataFrame:
                 keep = np.flatnonzero(wanted)
                 doc, start, n, anchor, wanted = (x[keep] for x in (doc, start, n, anchor, wanted))
                 data = text.data.tobytes()
-                words = [data[a:b] for a, b in zip(text.start[start].tolist(), text.end[start + n + WINDOW - 2].tolist())]
+                # a segment that a document repeats, as lines often do, goes once with all its places
+                places: dict[tuple[int, bytes], list[int]] = {}
+                one = []
+                for k, (d, at, a, b) in enumerate(
+                    zip(doc.tolist(), (start - text.first[doc]).tolist(), text.start[start].tolist(), text.end[start + n + WINDOW - 2].tolist())
+                ):
+                    known = places.setdefault((d, data[a:b]), [])
+                    if not known:
+                        one.append(k)
+                    known.append(at)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(anchor.view(np.int64)),
-                        pa.array(wanted.astype(np.int32)),
-                        batch.column(0).take(pa.array(doc + row)),
-                        pa.array((start - text.first[doc]).astype(np.int32)),
-                        pa.array(((1 << n) - 1).astype(np.int32)),
-                        pa.array(words, pa.binary()),
+                        pa.array(anchor[one].view(np.int64)),
+                        pa.array(wanted[one].astype(np.int32)),
+                        batch.column(0).take(pa.array(doc[one] + row)),
+                        pa.array(list(places.values()), pa.list_(pa.int32())),
+                        pa.array(((1 << n[one]) - 1).astype(np.int32)),
+                        pa.array([words for _, words in places], pa.binary()),
                     ],
-                    names=["anchor", "splits", "id", "start", "windows", "words"],
+                    names=["anchor", "splits", "id", "starts", "windows", "words"],
                 )
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"anchor long, splits int, id {kind}, start int, windows int, words binary")
+    return docs.mapInArrow(run, f"anchor long, splits int, id {kind}, starts array<int>, windows int, words binary")
 
 
 def locate(ids: list, windows: list[int], words: list[bytes]) -> list[int]:
     """For each segment the bits of its windows that also begin in a document with a smaller id."""
+    # equal segments are read once: the smallest id of each, and whether it has others
+    owners: dict[bytes, list] = {}
+    for owner, text in zip(ids, words):
+        known = owners.setdefault(text, [owner, False])
+        if owner != known[0]:
+            known[:] = min(owner, known[0]), True
     codes: dict[bytes, str] = {}
-    lines = []
-    for text in words:
-        # each distinct word is one character of the automaton's alphabet
-        lines.append("".join([codes.get(w) or codes.setdefault(w, chr(len(codes) + (0x100 if len(codes) < 0xD000 else 0x1000))) for w in text.split()]))
     first: dict[str, object] = {}
     recurring: set[str] = set()
-    for owner, bits, line in zip(ids, windows, lines):
+    lines = []
+    for text, (owner, shared) in owners.items():
+        # each distinct word is one character of the automaton's alphabet, beyond those that stand for surrogates
+        line = "".join([codes.get(w) or codes.setdefault(w, chr(len(codes) + 0x10000)) for w in text.split()])
+        lines.append(line)
         for k in range(len(line) - WINDOW + 1):
-            if bits >> k & 1:
-                phrase = line[k : k + WINDOW]
-                known = first.setdefault(phrase, owner)
-                if known != owner:
-                    recurring.add(phrase)
-                    if owner < known:
-                        first[phrase] = owner
-    found = [0] * len(lines)
-    if recurring:
-        automaton = ahocorasick.Automaton()
-        for phrase in recurring:
-            automaton.add_word(phrase, first[phrase])
-        automaton.make_automaton()
-        for at, (owner, bits, line) in enumerate(zip(ids, windows, lines)):
-            for end, earliest in automaton.iter(line):
-                k = end - WINDOW + 1
-                if earliest < owner and bits >> k & 1:
-                    found[at] |= 1 << k
-    return found
+            phrase = line[k : k + WINDOW]
+            known = first.setdefault(phrase, owner)
+            if known != owner:
+                recurring.add(phrase)
+                if owner < known:
+                    first[phrase] = owner
+            elif shared:
+                recurring.add(phrase)
+    if not recurring:
+        return [0] * len(ids)
+    automaton = ahocorasick.Automaton()
+    for phrase in recurring:
+        automaton.add_word(phrase, first[phrase])
+    automaton.make_automaton()
+    # by segment, the windows that each earliest id takes from later ones
+    taken: dict[bytes, dict] = {}
+    for text, line in zip(owners, lines):
+        own = taken[text] = {}
+        for end, earliest in automaton.iter(line):
+            own[earliest] = own.get(earliest, 0) | 1 << (end - WINDOW + 1)
+    return [sum([w for earliest, w in taken[text].items() if earliest < owner]) & bits for owner, bits, text in zip(ids, windows, words)]
 
 
 def _locate(rows: DataFrame, *key: str) -> DataFrame:
@@ -180,7 +197,7 @@ def _locate(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """For docs (id, text), the windows to remove: (id, start, found); bit k of found is the window at word start + k."""
+    """For docs (id, text), the windows to remove: (id, starts, found); bit k of found is the window k words after each start."""
     docs = docs.where("id is not null and text is not null")
     anchors = _anchors(docs)
     recurring = anchors.groupBy("anchor").count().where("count > 1")
@@ -194,9 +211,9 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     # of a split anchor, the windows not yet found go on; they are few, as each split keeps one of each
     left = F.col("windows").bitwiseAND(F.bitwise_not("found"))
     again = (F.col("splits") > 1) & (left != 0)
-    once = written(once.select("anchor", "id", "start", left.alias("windows"), F.when(again, F.col("words")).alias("words"), "found").where(again | (F.col("found") != 0)), "found-windows")
+    once = written(once.select("anchor", "id", "starts", left.alias("windows"), F.when(again, F.col("words")).alias("words"), "found").where(again | (F.col("found") != 0)), "found-windows")
     twice = _locate(once.where("words is not null").drop("found"), "anchor")
-    return once.select("id", "start", "found").unionByName(twice.select("id", "start", "found")).where("found <> 0")
+    return once.select("id", "starts", "found").unionByName(twice.select("id", "starts", "found")).where("found <> 0")
 
 
 def kept_words(text: str | None, cuts: list[dict] | None) -> tuple[list[bytes], int]:
@@ -208,8 +225,9 @@ def kept_words(text: str | None, cuts: list[dict] | None) -> tuple[list[bytes],
     for cut in cuts:
         for bit in range(cut["found"].bit_length()):
             if cut["found"] >> bit & 1:
-                gone[cut["start"] + bit] += 1
-                gone[cut["start"] + bit + WINDOW] -= 1
+                for start in cut["starts"]:
+                    gone[start + bit] += 1
+                    gone[start + bit + WINDOW] -= 1
     return [w for w, g in zip(words, gone.cumsum().tolist()) if not g], len(words)
 
 
@@ -238,7 +256,7 @@ def _apply(docs: DataFrame, with_cuts: bool) -> DataFrame:
 def _split(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
     """docs without repeated windows, and the others with their windows in a last column ``_cuts``."""
     windows = repeated_windows(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
-    cuts = written(windows.groupBy("id").agg(F.collect_list(F.struct("start", "found")).alias("_cuts")), "cuts").withColumnRenamed("id", "_id")
+    cuts = written(windows.groupBy("id").agg(F.collect_list(F.struct("starts", "found")).alias("_cuts")), "cuts").withColumnRenamed("id", "_id")
     probed = bitfilter.probe(docs, id_col, bitfilter.build(cuts.select("_id")), "_cut")
     touched = probed.where("_cut").drop("_cut").join(cuts, F.col(id_col) == F.col("_id"), "left").drop("_id")
     return probed.where("not _cut").drop("_cut"), touched
