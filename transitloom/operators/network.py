@@ -18,10 +18,6 @@ from transitloom.functions import service_seconds
 from transitloom.operators.timetable import call_order
 from transitloom.session import work_dir
 
-# Rounds after which a fixpoint search is treated as a bug rather than data.
-FIXPOINT_GUARD = 10000
-
-
 def named_stop_links(timetables: DataFrame) -> DataFrame:
     """Links between consecutive named calls with different names.
 
@@ -75,11 +71,6 @@ def direct_connections(timetables: DataFrame) -> DataFrame:
     )
 
 
-# Largest per-stop state (rows) joined to the connections as a broadcast;
-# beyond it the state is joined with a shuffle.
-STATE_BROADCAST_ROWS = 2_000_000
-
-
 def _by_trip(df: DataFrame) -> DataFrame:
     """Hash-partition on the trip with a fixed count and keep it in storage.
 
@@ -91,11 +82,6 @@ def _by_trip(df: DataFrame) -> DataFrame:
     return df.repartition(n, "trip_id").persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _state_side(state: DataFrame, rows: int) -> DataFrame:
-    """Broadcast the per-stop state when its measured size allows it."""
-    return F.broadcast(state) if rows <= STATE_BROADCAST_ROWS else state
-
-
 def _checkpointed(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the session's shared work folder, cutting lineage."""
     work_dir(df.sparkSession)
@@ -129,16 +115,17 @@ def earliest_arrival(spark: SparkSession, connections: DataFrame, origin: str, s
     A connection can be taken when the traveller is at its stop at or before
     its departure, or stays on board from the previous connection of the
     same trip; an unusable connection (arrival before departure) breaks the
-    ride. Changes take no time. Each round boards every connection allowed
-    by the current arrivals and rides on until a break; rounds repeat until
-    no arrival improves. The origin keeps ``start_s``.
+    ride. Changes take no time. Each round boards at the stops whose arrival
+    the round before improved, and rides on until a break; rounds repeat
+    until no arrival improves, which they must, as each one lowers an
+    arrival. The origin keeps ``start_s``.
     """
     conns = _by_trip(connections)
     best = _checkpointed(spark.createDataFrame([(origin, int(start_s))], "stop_id string, arrival_s bigint"))
-    n_best = 1
+    improved = best
     ordered = Window.partitionBy("trip_id").orderBy("idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    for _ in range(FIXPOINT_GUARD):
-        at_stop = _state_side(best.select(F.col("stop_id").alias("from_stop"), F.col("arrival_s").alias("ready")), n_best)
+    while not improved.isEmpty():
+        at_stop = improved.select(F.col("stop_id").alias("from_stop"), F.col("arrival_s").alias("ready"))
         marked = conns.join(at_stop, "from_stop", "left").withColumn(
             "boardable", F.col("usable") & (F.col("ready") <= F.col("dep"))
         )
@@ -154,12 +141,10 @@ def earliest_arrival(spark: SparkSession, connections: DataFrame, origin: str, s
             .agg(F.min("arrival_s").alias("arrival_s"))
         )
         merged = _checkpointed(merged)
-        improved = merged.join(best, ["stop_id", "arrival_s"], "left_anti").count()
-        best, n_best = merged, merged.count()
-        if improved == 0:
-            conns.unpersist()
-            return best
-    raise RuntimeError("earliest arrival search did not converge")
+        improved = _checkpointed(merged.join(best, ["stop_id", "arrival_s"], "left_anti"))
+        best = merged
+    conns.unpersist()
+    return best
 
 
 def trip_hops(spark: SparkSession, calls: DataFrame, origin: str) -> DataFrame:
@@ -174,20 +159,17 @@ def trip_hops(spark: SparkSession, calls: DataFrame, origin: str) -> DataFrame:
     positioned = calls.where(F.col("stop_id").isNotNull()).select("trip_id", "stop_id", F.row_number().over(w).alias("pos"))
     positioned = _by_trip(positioned)
     reached = _checkpointed(spark.createDataFrame([(origin, 0)], "stop_id string, hops int"))
-    frontier, k, n_frontier = reached, 0, 1
-    for _ in range(FIXPOINT_GUARD):
-        boards = positioned.join(_state_side(frontier.select("stop_id"), n_frontier), "stop_id").groupBy("trip_id").agg(
+    frontier, k = reached, 0
+    while not frontier.isEmpty():
+        boards = positioned.join(frontier.select("stop_id"), "stop_id").groupBy("trip_id").agg(
             F.min("pos").alias("board_pos")
         )
         later = positioned.join(boards, "trip_id").where(F.col("pos") > F.col("board_pos")).select("stop_id").distinct()
-        new = _checkpointed(later.join(reached, "stop_id", "left_anti").withColumn("hops", F.lit(k + 1)))
-        n_frontier = new.count()
-        if n_frontier == 0:
-            positioned.unpersist()
-            return reached
-        reached = _checkpointed(reached.unionByName(new))
-        frontier, k = new, k + 1
-    raise RuntimeError("hop search did not converge")
+        frontier = _checkpointed(later.join(reached, "stop_id", "left_anti").withColumn("hops", F.lit(k + 1)))
+        reached = _checkpointed(reached.unionByName(frontier))
+        k += 1
+    positioned.unpersist()
+    return reached
 
 
 def ordered_positions(calls: DataFrame) -> DataFrame:
@@ -259,7 +241,7 @@ def transfer_options(arrivals: DataFrame, departures: DataFrame, min_s: int, max
     upto_hi = F.when(hi < first_s, 0).when(hi > last_s, total).otherwise(F.col("upto_hi"))
     upto_lo = F.when(lo - 1 < first_s, 0).when(lo - 1 > last_s, total).otherwise(F.col("upto_lo"))
     rk_lo = F.when(lo < first_s, 1).when(lo > last_s, None).otherwise(F.col("rk_lo"))
-    base = base.select("trip_id", "a", "mult", (upto_hi - upto_lo).alias("n_all"), rk_lo.alias("rk_lo"))
+    base = base.select("trip_id", "a", "mult", F.coalesce(upto_hi - upto_lo, F.lit(0)).alias("n_all"), rk_lo.alias("rk_lo"))
 
     own = departures.groupBy("trip_id", "dep_s").agg(F.count("*").alias("own_cnt"))
     own_in_window = (

@@ -258,7 +258,7 @@ def timetable_entry_issues(entries: DataFrame, stop_axes: DataFrame) -> DataFram
 
     candidates = F.array(
         when_issue(F.col("trip_id").isNull(), "null_trip", F.lit(0)),
-        when_issue(n == 0, "no_calls", F.lit(0)),
+        when_issue(n <= 0, "no_calls", F.lit(0)),
         when_issue(n == 1, "one_call", F.lit(0)),
         when_issue(F.coalesce(bad_time, F.lit(0)) > 0, "bad_time", bad_time),
         when_issue(F.coalesce(unknown, F.lit(0)) > 0, "unknown_stop", unknown),

@@ -22,8 +22,7 @@ DEFAULT_PERIOD = ("20261201", "20270228")
 def active_services(calendar_dates: DataFrame, day: str) -> DataFrame:
     """Service ids with any calendar row for ``day`` (``yyyyMMdd`` text).
 
-    The exception type is not read: a removal row also activates its service,
-    which is how the original extraction treated the calendar. Malformed
+    The exception type is not read: a removal row also activates its service. Malformed
     dates never equal the day, and repeated rows count once.
     """
     return (

@@ -147,12 +147,15 @@ def approx_run_time_quantiles(segments: DataFrame, accuracy: int = 10000) -> Dat
     )
 
 
-def approx_distinct_trips_per_stop(stop_times: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct trips per stop id, from HyperLogLog++ sketches."""
+def approx_distinct_trips_per_stop(stop_times: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Estimated distinct trips per stop id, from sketches that count small sets almost exactly.
+
+    With 2**14 buckets the relative error of large sets is about 0.8%.
+    """
     return (
         stop_times.where(F.col("stop_id").isNotNull())
         .groupBy("stop_id")
-        .agg(F.approx_count_distinct("trip_id", rsd).cast("double").alias("trips_est"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("trip_id", log_buckets)).cast("double").alias("trips_est"))
     )
 
 
@@ -169,11 +172,18 @@ def frequent_stops(stop_times: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def named_stop_locations(stop_aliases: DataFrame, stops: DataFrame) -> DataFrame:
-    """Mean coordinates of the ids behind each named stop of each network."""
+    """Mean coordinates of the ids behind each named stop of each network.
+
+    Only plain decimal numbers count as coordinates.
+    """
+
+    def decimal(name: str) -> Column:
+        return F.when(F.col(name).rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"), F.col(name).try_cast("double"))
+
     located = stops.select(
         "stop_id",
-        F.col("stop_lat").try_cast("double").alias("lat"),
-        F.col("stop_lon").try_cast("double").alias("lon"),
+        decimal("stop_lat").alias("lat"),
+        decimal("stop_lon").alias("lon"),
     ).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     ids = stop_aliases.select("network", "stop", "stop_id").distinct()
     joined = ids.join(located, "stop_id", "left")

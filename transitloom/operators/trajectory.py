@@ -155,7 +155,9 @@ def at_instants(segments: DataFrame, instants: DataFrame, bucket_s: int = 3600)
 
 
 def instants_table(spark, instants) -> DataFrame:
-    """A one-column ``t_s`` table from a list of instants."""
+    """A one-column ``t_s`` table from a list of instants, which are whole seconds."""
+    if any(int(t) != t for t in instants):
+        raise ValueError("instants are whole seconds of the service day")
     return spark.createDataFrame([(int(t),) for t in instants], "t_s bigint")
 
 

@@ -94,9 +94,14 @@ def route_daily_trip_counts_job(spark: SparkSession, feed_dir: str) -> DataFrame
 # --- calls and timetables ---------------------------------------------------
 
 
-def typed_stop_times_job(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Every stop time row typed: integer sequence and service-day seconds."""
-    return timetable.typed_stop_times(read_feed(spark, feed_dir).stop_times)
+def typed_stop_times_job(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
+    """Write every stop time row typed, with integer sequence and service-day seconds, and read the table.
+
+    It replaces what lies under ``target``, by default a new folder of the session's work folder.
+    """
+    target = target or run_dir(spark, "typed-stop-times")
+    timetable.typed_stop_times(read_feed(spark, feed_dir).stop_times).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def resolved_calls_job(spark: SparkSession, feed_dir: str, network: str = BUS) -> DataFrame:
@@ -303,19 +308,19 @@ def _stops(spark: SparkSession, feed_dir: str) -> DataFrame:
     return read_table(spark, feed_dir, "stops", FEED_COLUMNS["stops"])
 
 
-def stop_times_quarantine_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stop_times_quarantine_job(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
     """Stop time rows that break a rule, each with the first rule it breaks.
 
     Runs the whole split: the clean rows and the quarantined rows are written
-    as two tables under a fresh folder of the session's work folder, and the
+    as two tables under ``target``, by default a new folder of the session's work folder, and the
     quarantine table is read back.
     """
-    from transitloom.plans.quarantine import write_stop_times_split
+    from transitloom.plans.quarantine import read_split, write_stop_times_split
 
     feed = read_feed(spark, feed_dir)
-    target = run_dir(spark, "stop-times-split")
+    target = target or run_dir(spark, "stop-times-split")
     write_stop_times_split(feed.stop_times, feed.trips, feed.stops, target)
-    return spark.read.parquet(f"{target}/quarantine")
+    return read_split(spark, target, "quarantine")
 
 
 def feed_validation_report_job(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -537,25 +542,26 @@ def daily_timetable_extract_job(
     day: str = DAY,
     routes: Sequence[str] = ROUTES,
     station_ids: Sequence[str] = STATION_IDS,
+    target: str | None = None,
 ) -> DataFrame:
     """The whole daily job: route and station timetables written as documents.
 
-    Writes under a fresh folder of the session's work folder and returns the
+    Writes under ``target``, by default a new folder of the session's work folder and returns the
     documents read back: ``group, network, trip_id, stops``.
     """
-    target = run_dir(spark, "daily-extract")
+    target = target or run_dir(spark, "daily-extract")
     folder = extract.run_daily_extract(spark, feed_dir, target, day, routes, station_ids, BUS, TRAIN)
     return extract.load_daily_extract(spark, folder, BUS, TRAIN)
 
 
-def timetable_documents_write_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+def timetable_documents_write_job(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
     """Write the timetable entries as one document per group and report what was written.
 
     The group is the entry's line tag, else its network. The report is read
     from the written documents: ``grp, n_entries, n_calls``.
     """
     entries = _entries(spark, feed_dir).withColumn("grp", F.coalesce("type", "network"))
-    target = run_dir(spark, "timetable-documents")
+    target = target or run_dir(spark, "timetable-documents")
     documents.write_timetable_documents(entries, target, "grp")
     written = documents.read_timetable_documents(spark, target, group_column="grp")
     return written.groupBy("grp").agg(
@@ -578,13 +584,13 @@ def timetable_json_export_job(
     return documents.json_documents(day_tables, "group")
 
 
-def timetable_archive_job(spark: SparkSession, feed_dir: str, network: str = BUS) -> DataFrame:
+def timetable_archive_job(spark: SparkSession, feed_dir: str, network: str = BUS, target: str | None = None) -> DataFrame:
     """Every trip's named timetable for every service day, as a date-partitioned table.
 
-    Writes the archive under a fresh folder of the session's work folder and
+    Writes the archive under ``target``, by default a new folder of the session's work folder and
     returns it read back.
     """
-    target = run_dir(spark, "timetable-archive")
+    target = target or run_dir(spark, "timetable-archive")
     archive.write_archive(spark, read_feed(spark, feed_dir), target, network)
     return archive.read_archive(spark, target)
 
@@ -592,44 +598,45 @@ def timetable_archive_job(spark: SparkSession, feed_dir: str, network: str = BUS
 # --- streaming jobs, run until the present files are processed ----------------------
 
 
-def _stream_folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
-    base = run_dir(spark, purpose)
+def _stream_folders(spark: SparkSession, purpose: str, target: str | None) -> tuple[str, str]:
+    """The output and checkpoint folders under target, where a stream goes on from its last batch, or under a new folder."""
+    base = target or run_dir(spark, purpose)
     return f"{base}/out", f"{base}/checkpoint"
 
 
-def streamed_stop_times_ingest_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+def streamed_stop_times_ingest_job(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
     """Stream the stop times into the typed calls table and read the table."""
-    out, cp = _stream_folders(spark, "stream-ingest")
+    out, cp = _stream_folders(spark, "stream-ingest", target)
     stream_jobs.ingest_typed_stop_times(spark, feed_dir, out, cp)
     return spark.read.parquet(out)
 
 
-def streamed_stop_times_dedup_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+def streamed_stop_times_dedup_job(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
     """Stream the stop times, dropping repeated rows, and read the result."""
-    out, cp = _stream_folders(spark, "stream-dedup")
+    out, cp = _stream_folders(spark, "stream-dedup", target)
     stream_jobs.dedup_stop_times(spark, feed_dir, out, cp)
     return spark.read.parquet(out)
 
 
-def streamed_stop_call_counts_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+def streamed_stop_call_counts_job(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
     """Running row counts per stop id over a stream of the stop times."""
-    out, cp = _stream_folders(spark, "stream-counts")
+    out, cp = _stream_folders(spark, "stream-counts", target)
     stream_jobs.count_stop_calls(spark, feed_dir, out, cp)
     return spark.read.parquet(out)
 
 
-def streamed_entry_quarantine_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+def streamed_entry_quarantine_job(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
     """Validate streamed timetable entries; clean and quarantined rows with their reason."""
-    out, cp = _stream_folders(spark, "stream-quarantine")
+    out, cp = _stream_folders(spark, "stream-quarantine", target)
     stream_jobs.quarantine_entries(spark, feed_dir, read_table(spark, feed_dir, "stop_axes"), out, cp)
     clean = spark.read.parquet(f"{out}/clean").select("trip_id", "network", F.lit(None).cast("string").alias("reason"))
     held = spark.read.parquet(f"{out}/quarantine").select("trip_id", "network", "reason")
     return clean.unionByName(held)
 
 
-def streamed_position_grid_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+def streamed_position_grid_job(spark: SparkSession, feed_dir: str, target: str | None = None) -> DataFrame:
     """Keep the ten-minute position grid up to date from streamed entries."""
-    out, cp = _stream_folders(spark, "stream-grid")
+    out, cp = _stream_folders(spark, "stream-grid", target)
     axes = read_table(spark, feed_dir, "stop_axes")
     stream_jobs.position_grid_updates(spark, feed_dir, axes, out, cp, GRID, DIRECTION_RULES)
     return spark.read.parquet(out).drop("batch")

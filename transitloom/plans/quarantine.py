@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitloom.operators.quality import quarantine_stop_times
 
 
 def write_stop_times_split(stop_times: DataFrame, trips: DataFrame, stops: DataFrame, target: str) -> None:
-    """Write ``target/clean`` (rows breaking no rule, the nine feed columns)
-    and ``target/quarantine`` (the other rows with their ``reason``).
+    """Write every stop time row to one of the two partitions of ``target``.
 
-    The checked rows are persisted so the two writes share one pass over the
-    feed; every input row lands in exactly one of the two tables.
+    ``table=clean`` holds the rows breaking no rule, ``table=quarantine`` the
+    others with their ``reason``. One write makes both, so the feed is checked
+    once and nothing is cached; writing again replaces them.
     """
-    checked = quarantine_stop_times(stop_times, trips, stops).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{target}/clean")
-        checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{target}/quarantine")
-    finally:
-        checked.unpersist()
+    checked = quarantine_stop_times(stop_times, trips, stops)
+    table = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    checked.withColumn("table", table).write.mode("overwrite").partitionBy("table").parquet(target)
+
+
+def read_split(spark: SparkSession, target: str, table: str) -> DataFrame:
+    """The ``clean`` or the ``quarantine`` table of a split."""
+    rows = spark.read.parquet(target).where(F.col("table") == table).drop("table")
+    return rows.drop("reason") if table == "clean" else rows

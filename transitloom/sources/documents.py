@@ -82,7 +82,7 @@ def json_documents(df: DataFrame, group_column: str, entries_per_part: int = 100
     entry = F.struct(F.col("trip_id"), F.col("stops"))
     return parted.groupBy("group", "part", "n_parts").agg(
         F.count("*").alias("n_entries"),
-        F.to_json(F.sort_array(F.collect_list(entry))).alias("document"),
+        F.to_json(F.sort_array(F.collect_list(entry)), {"ignoreNullFields": "false"}).alias("document"),
     )
 
 

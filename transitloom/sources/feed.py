@@ -33,26 +33,42 @@ FEED_COLUMNS: dict[str, tuple[str, ...]] = {
 }
 
 
+# Columns without which a table is of no use; the others may be missing from a file.
+REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
+    "stop_times": ("trip_id", "stop_sequence", "stop_id", "departure_time"),
+    "trips": ("trip_id", "route_id", "service_id"),
+    "stops": ("stop_id", "stop_name", "stop_lat", "stop_lon"),
+    "routes": ("route_id",),
+    "calendar_dates": ("service_id", "date"),
+    "stop_aliases": ("network", "stop", "stop_id"),
+}
+
+
 def read_table(spark: SparkSession, folder: str, name: str, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Read one table of a feed folder, Parquet first, else header CSV text.
 
-    When ``columns`` is given, those columns are selected by name; a column
-    missing from a CSV file is added as null text so that optional feed
-    columns do not break a job.
+    When ``columns`` is given, those columns are selected by name. A missing
+    optional column is added as null text; a missing required one is an error.
     """
     base = folder.rstrip("/")
     try:
         df = spark.read.parquet(f"{base}/{name}.parquet")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         df = (
             spark.read.option("header", True)
             .option("inferSchema", False)
             .option("mode", "PERMISSIVE")
+            .option("escape", '"')
             .csv(f"{base}/{name}.txt")
         )
     if columns is None:
         return df
     present = set(df.columns)
+    missing = [c for c in REQUIRED_COLUMNS.get(name, ()) if c in columns and c not in present]
+    if missing:
+        raise ValueError(f"{name} has no column {', '.join(missing)}")
     return df.select(*[F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in columns])
 
 
