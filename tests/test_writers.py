@@ -104,14 +104,14 @@ def test_archive_rerun_of_a_date_replaces_only_that_date(spark):
 
 
 def test_quarantine_split_keeps_every_row_once(spark):
-    from transitloom.plans.quarantine import write_stop_times_split
+    from transitloom.plans.quarantine import read_split, write_stop_times_split
     from transitloom.operators.timetable import STOP_TIME_COLUMNS
 
     feed = read_feed(spark, os.path.join(data_root(), "odd"))
     target = tempfile.mkdtemp(prefix="split-")
     write_stop_times_split(feed.stop_times, feed.trips, feed.stops, target)
-    clean = spark.read.parquet(f"{target}/clean")
-    held = spark.read.parquet(f"{target}/quarantine")
+    clean = read_split(spark, target, "clean")
+    held = read_split(spark, target, "quarantine")
     assert held.where(F.col("reason").isNull()).count() == 0
     together = clean.unionByName(held.drop("reason"))
     source = feed.stop_times.select(*STOP_TIME_COLUMNS)
