@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from transitloom.operators import diagram, trajectory
+from transitloom.plans import day_map
 from transitloom.plans import timetables as tt
 from transitloom.sources.feed import read_feed
 
@@ -82,6 +83,21 @@ def test_route_and_station_timetables(feed):
     }
 
 
+POSITIONS = {
+    (28800, "t7", 0, "South", "Hub", 0.625, 0.6875, "S"),
+    (29040, "t1", 1, "Mid", "End", 0.0, 0.5, "E"),
+    (29040, "t7", 1, "Hub", "Hub", 0.5, 0.5, "S"),
+    (29220, "t1", 1, "Mid", "End", 0.5, 0.75, "E"),
+    (29220, "t2", 0, "End", "Mid", 0.75, 0.625, "W"),
+    (29220, "t7", 2, "Hub", "North", 0.2, 0.4, "S"),
+    (29400, "t2", 1, "Mid", "Hub", 0.5, 0.25, "W"),
+    (29400, "t7", 2, "Hub", "North", 0.5, 0.25, "S"),
+    (36420, "t9", 0, "Hub", "Mid", 0.7, 0.35, "E"),
+    (36720, "t9", 2, "Mid", "End", 0.466667, 0.733333, "E"),
+    (86520, "t6", 2, "Mid", "End", 0.0, 0.5, "E"),
+}
+
+
 def test_positions_at_instants(spark, feed):
     instants = [28800, 29040, 29220, 29400, 36420, 36720, 86520]
     segments = trajectory.segment_windows(trajectory.entry_calls(_entries(feed)))
@@ -91,25 +107,35 @@ def test_positions_at_instants(spark, feed):
         (r.t_s, r.trip_id, r.call_idx, r.from_stop, r.to_stop, round(r.ratio, 6), round(r.pos, 6), r.direction)
         for r in trajectory.interpolate_positions(matched, axes, RULES).collect()
     }
-    assert got == {
-        (28800, "t7", 0, "South", "Hub", 0.625, 0.6875, "S"),
-        (29040, "t1", 1, "Mid", "End", 0.0, 0.5, "E"),
-        (29040, "t7", 1, "Hub", "Hub", 0.5, 0.5, "S"),
-        (29220, "t1", 1, "Mid", "End", 0.5, 0.75, "E"),
-        (29220, "t2", 0, "End", "Mid", 0.75, 0.625, "W"),
-        (29220, "t7", 2, "Hub", "North", 0.2, 0.4, "S"),
-        (29400, "t2", 1, "Mid", "Hub", 0.5, 0.25, "W"),
-        (29400, "t7", 2, "Hub", "North", 0.5, 0.25, "S"),
-        (36420, "t9", 0, "Hub", "Mid", 0.7, 0.35, "E"),
-        (36720, "t9", 2, "Mid", "End", 0.466667, 0.733333, "E"),
-        (86520, "t6", 2, "Mid", "End", 0.0, 0.5, "E"),
-    }
+    assert got == POSITIONS
     grid = trajectory.on_grid(segments, 28800, 29400, 60)
     at = trajectory.at_instants(segments, trajectory.instants_table(spark, range(28800, 29401, 60)))
     cols = ["network", "trip_id", "t_s", "call_idx"]
     assert sorted(grid.select(*cols).collect()) == sorted(at.select(*cols).collect())
 
 
+def test_day_map_from_the_feed(spark, feed, tmp_path):
+    axes = spark.createDataFrame(AXES, "network string, stop string, position int")
+    slots = spark.createDataFrame(SLOTS, "stop string, side string, slot int")
+    for _ in range(2):  # a second run replaces the first
+        day_map.write_day_map(spark, feed, axes, slots, str(tmp_path), DAY, ["R1", "R2"], ["12", "13"], (28800, 86520, 60), RULES)
+    rows = spark.read.parquet(f"{tmp_path}/positions").collect()
+    instants = {p[0] for p in POSITIONS}
+    assert {
+        (r.t_s, r.trip_id, r.call_idx, r.from_stop, r.to_stop, round(r.ratio, 6), round(r.pos, 6), r.direction)
+        for r in rows if r.t_s in instants
+    } == POSITIONS
+    assert len(rows) == len({(r.network, r.trip_id, r.t_s) for r in rows})
+    lines = {"t1": "R1", "t2": "R1", "t6": "R2", "t7": None, "t9": "R2"}
+    assert {(r.trip_id, r.type) for r in rows} == set(lines.items())
+    points = spark.read.parquet(f"{tmp_path}/diagram_points").collect()
+    assert {(r.trip_id, r.type) for r in points} == set((lines | {"t5": "R2"}).items())
+
+
+def test_trips_are_found_by_id_alone(feed):
+    assert _lists(tt.trip_timetables(feed, ["t3", "t3", "t4", "none"])) == {"t3": [("Hub", "08:00:00"), ("End", "08:10:00")]}
+
+
 def test_diagram_points_and_paths(spark, feed):
     slots = spark.createDataFrame(SLOTS, "stop string, side string, slot int")
     calls = trajectory.usable_calls(trajectory.entry_calls(_entries(feed)))

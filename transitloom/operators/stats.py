@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from transitloom.functions import sequence_number
+from transitloom.functions import sequence_number, service_seconds
 from transitloom.operators.timetable import STOP_TIME_COLUMNS, call_order, call_order_key
 
 
@@ -272,3 +272,90 @@ def block_vehicle_duties(durations: DataFrame, trips: DataFrame) -> DataFrame:
         "end_s",
         (F.col("start_s") - F.lag("end_s").over(w)).alias("layover_s"),
     )
+
+
+def route_hourly_frequency(calls: DataFrame, trips: DataFrame) -> DataFrame:
+    """Trips per route and service-day hour at the stop where most of the route's trips call.
+
+    Ties go to the smallest stop id. A trip that calls there in two hours
+    counts in both, but once for the choice of the stop. Each aggregate
+    combines map side, so a busy route or stop is no hot key.
+    """
+    routed = calls.where(F.col("dep_s").isNotNull() & F.col("stop_id").isNotNull()).join(
+        trips.where(F.col("route_id").isNotNull()).select("trip_id", "route_id"), "trip_id"
+    )
+    hour = F.floor(F.col("dep_s") / 3600).cast("int")
+    visits = routed.groupBy("route_id", "stop_id", "trip_id").agg(F.collect_set(hour).alias("hours"))
+    hourly = (
+        visits.select("route_id", "stop_id", F.array_min("hours").alias("first"), F.explode("hours").alias("hour"))
+        .groupBy("route_id", "stop_id", "hour")
+        .agg(F.count("*").alias("n_trips"), F.count_if(F.col("hour") == F.col("first")).alias("n_first"))
+    )
+    # A service day has at most 100 hours, so a stop's list is short.
+    stops = hourly.groupBy("route_id", "stop_id").agg(
+        F.sum("n_first").alias("n"), F.collect_list(F.struct("hour", "n_trips")).alias("hours")
+    )
+    busiest = stops.groupBy("route_id").agg(
+        F.min_by(F.struct("stop_id", "hours"), F.struct(-F.col("n"), F.col("stop_id"))).alias("top")
+    )
+    return busiest.select("route_id", F.col("top.stop_id").alias("stop_id"), F.explode("top.hours").alias("h")).select(
+        "route_id", "h.hour", "stop_id", "h.n_trips"
+    )
+
+
+# Metres travelled: digits, with an optional decimal part.
+DISTANCE_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
+# No scheduled vehicle is faster, in metres per second.
+TOP_SPEED = 50
+
+
+def trip_speed_profile(stop_times: DataFrame, top_speed: float = TOP_SPEED) -> DataFrame:
+    """Scheduled speed between neighbouring calls of every trip that have a distance and a departure.
+
+    ``impossible`` marks segments that go back in distance or time, move in
+    no time, or are faster than ``top_speed``. Rows are hashed on the trip
+    once, for both the de-duplication and the window.
+    """
+    rows = stop_times.select(*STOP_TIME_COLUMNS).where(F.col("trip_id").isNotNull()).repartition("trip_id").distinct()
+    calls = rows.select(
+        "trip_id", sequence_number("stop_sequence").alias("seq"), "stop_id", "departure_time", "arrival_time", "shape_dist_traveled",
+        service_seconds("departure_time").alias("dep_s"),
+        F.coalesce(service_seconds("arrival_time"), service_seconds("departure_time")).alias("reached_s"),
+        F.when(F.col("shape_dist_traveled").rlike(DISTANCE_PATTERN), F.col("shape_dist_traveled")).cast("double").alias("dist"),
+    ).where(F.col("dep_s").isNotNull() & F.col("dist").isNotNull())
+    w = Window.partitionBy("trip_id").orderBy(
+        *call_order(), F.col("arrival_time").asc_nulls_first(), F.col("shape_dist_traveled").asc_nulls_first()
+    )
+    segments = calls.select(
+        "trip_id",
+        F.row_number().over(w).cast("int").alias("leg"),
+        F.col("stop_id").alias("from_stop_id"),
+        F.lead("stop_id").over(w).alias("to_stop_id"),
+        (F.lead("dist").over(w) - F.col("dist")).alias("dist_m"),
+        (F.lead("reached_s").over(w) - F.col("dep_s")).alias("run_s"),
+    ).where(F.col("run_s").isNotNull())
+    dist, run = F.col("dist_m"), F.col("run_s")
+    timed = segments.withColumn("speed_ms", F.when(run > 0, dist / run))
+    wrong = (dist < 0) | (run < 0) | ((run == 0) & (dist > 0)) | F.coalesce(F.col("speed_ms") > top_speed, F.lit(False))
+    return timed.withColumn("impossible", wrong)
+
+
+def service_day_changes(stop_times: DataFrame, trips: DataFrame, calendar_dates: DataFrame, before: str, after: str) -> DataFrame:
+    """Departures of a route at a stop and second that one of two service days has more often.
+
+    Each trip carries a flag for either day, so the stop times are read once
+    for both. Trip ids don't matter, only routes, stops and times.
+    """
+    on_before, on_after = (F.max((F.col("date") == F.lit(day)).cast("int")) for day in (before, after))
+    services = calendar_dates.where(F.col("date").isin(before, after)).groupBy("service_id").agg(
+        on_before.alias("on_before"), on_after.alias("on_after")
+    )
+    running = trips.where(F.col("trip_id").isNotNull()).join(services, "service_id").groupBy("trip_id", "route_id").agg(
+        F.max("on_before").alias("on_before"), F.max("on_after").alias("on_after")
+    )
+    calls = stop_times.where(F.col("stop_id").isNotNull()).select("trip_id", "stop_id", service_seconds("departure_time").alias("dep_s"))
+    made = calls.where(F.col("dep_s").isNotNull()).join(running, "trip_id").distinct()
+    counts = made.groupBy("route_id", "stop_id", "dep_s").agg(
+        F.sum("on_before").alias("n_before"), F.sum("on_after").alias("n_after")
+    )
+    return counts.where(F.col("n_before") != F.col("n_after"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from transitloom.functions import clock_label
 from transitloom.operators import diagram, quality, selection, stats, timetable, trajectory
 from transitloom.operators import network as network_ops
-from transitloom.plans import archive, extract
+from transitloom.plans import archive, day_map, extract
 from transitloom.plans import timetables as tt
 from transitloom.sources import documents
 from transitloom.session import run_dir, work_dir
@@ -651,3 +651,50 @@ def block_vehicle_duties_job(spark: SparkSession, feed_dir: str, day: str = DAY)
     """The day's trips of each vehicle block in order, with layovers between them."""
     feed, active, calls = _day(spark, feed_dir, day)
     return stats.block_vehicle_duties(stats.trip_durations(calls, active), feed.trips)
+
+
+def route_hourly_frequency_job(spark: SparkSession, feed_dir: str, day: str = DAY) -> DataFrame:
+    """The day's trips per route and hour at the route's busiest stop, for frequency bands."""
+    _, active, calls = _day(spark, feed_dir, day, distinct_rows=False)
+    return stats.route_hourly_frequency(calls, active)
+
+
+def trip_speed_profile_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Scheduled speed of every trip from stop to stop, with impossible speeds marked."""
+    return stats.trip_speed_profile(read_feed(spark, feed_dir).stop_times)
+
+
+def service_day_changes_job(spark: SparkSession, feed_dir: str, before: str = DAY, after: str = "20261219") -> DataFrame:
+    """Departures that one of two service days has more often than the other."""
+    feed = read_feed(spark, feed_dir)
+    return stats.service_day_changes(feed.stop_times, feed.trips, feed.calendar_dates, before, after)
+
+
+# Trips looked up by default.
+TRIP_IDS = ("200000001", "200000010", "200000200", "200000400", "200000800", "200001000")
+
+
+def trip_timetables_job(
+    spark: SparkSession, feed_dir: str, trip_ids: Sequence[str] = TRIP_IDS, network: str = BUS
+) -> DataFrame:
+    """Named timetables of chosen trips, by trip id."""
+    return tt.trip_timetables(read_feed(spark, feed_dir), trip_ids, network)
+
+
+def service_day_map_job(
+    spark: SparkSession,
+    feed_dir: str,
+    day: str = DAY,
+    routes: Sequence[str] = ROUTES,
+    station_ids: Sequence[str] = STATION_IDS,
+    target: str | None = None,
+) -> DataFrame:
+    """From the feed to the map: every vehicle's position and line through a service day.
+
+    Writes timetables, positions and diagram points under ``target``, by default a new folder of the
+    session's work folder, and returns the positions read back.
+    """
+    target = target or run_dir(spark, "day-map")
+    axes, slots = read_table(spark, feed_dir, "stop_axes"), read_table(spark, feed_dir, "diagram_slots")
+    day_map.write_day_map(spark, read_feed(spark, feed_dir), axes, slots, target, day, routes, station_ids, GRID, DIRECTION_RULES, BUS, TRAIN)
+    return spark.read.parquet(f"{target}/positions")

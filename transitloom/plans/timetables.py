@@ -28,11 +28,24 @@ CALL_COLUMNS = ("trip_id", "stop_sequence", "stop_id", "departure_time")
 
 def _named_calls(feed: Feed, chosen: DataFrame, network: str) -> DataFrame:
     """Calls of the chosen trips, named through ``network``'s aliases."""
-    calls = feed.stop_times.select(*CALL_COLUMNS).join(chosen, "trip_id")
+    return _named(feed, feed.stop_times.select(*CALL_COLUMNS).join(chosen, "trip_id"), network)
+
+
+def _named(feed: Feed, calls: DataFrame, network: str) -> DataFrame:
     named = resolve_stops(calls, stop_names(feed.stop_aliases, network))
     return named.withColumn("seq", sequence_number("stop_sequence"))
 
 
+def trip_timetables(feed: Feed, trip_ids: Iterable[str], network: str = "bus") -> DataFrame:
+    """Timetables of the given trips, on whatever day or route they run: ``trip_id, stops``.
+
+    Only the stop times are asked, so a trip that the trips table lacks is
+    found too. The ids reach the scan as a pushed filter.
+    """
+    calls = feed.stop_times.select(*CALL_COLUMNS).where(F.col("trip_id").isin(list(trip_ids)))
+    return nest_timetables(_named(feed, calls, network), ["trip_id"]).select("trip_id", "stops")
+
+
 def route_timetables(feed: Feed, day: str, route_ids: Iterable[str], network: str = "bus") -> DataFrame:
     """Timetables of the day for every trip of the given routes.
 
