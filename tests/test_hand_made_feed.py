@@ -151,6 +151,14 @@ def test_diagram_points_and_paths(spark, feed):
     assert diagram.trip_paths(points).count() == 12
 
 
+def test_entries_are_loaded_with_their_declared_schema(spark, tmp_path):
+    from transitloom.plans import jobs
+
+    entries = spark.sql("SELECT 't1' AS trip_id, 'bus' AS network, 7 AS extra, array(struct('Hub' AS stop, '08:00:00' AS time)) AS stops")
+    entries.write.parquet(f"{tmp_path}/timetable_entries.parquet")  # without the lines
+    assert [tuple(r) for r in jobs.timetable_documents_load_job(spark, str(tmp_path)).collect()] == [("bus", "t1", None, 0, "Hub", "08:00:00")]
+
+
 def test_missing_optional_tables_do_not_break_the_feed(feed):
     assert feed.stops is None and feed.routes is None
 

@@ -298,7 +298,7 @@ def tagged_bus_timetables_job(spark: SparkSession, feed_dir: str, lines: Sequenc
 
 def timetable_documents_load_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Loaded timetable entries unnested into one row per call, repeats kept."""
-    return documents.explode_entries(_entries(spark, feed_dir))
+    return documents.explode_entries(documents.read_timetable_entries(spark, feed_dir))
 
 
 # --- feed quality ---------------------------------------------------------------

@@ -23,6 +23,21 @@ TIMETABLE_ENTRY_SCHEMA = T.StructType(
     [T.StructField("trip_id", T.StringType()), T.StructField("stops", T.ArrayType(CALL_TYPE))]
 )
 
+# The table of loaded entries: each with its network and, for a bus, its line.
+TIMETABLE_ENTRIES_SCHEMA = T.StructType(
+    [
+        T.StructField("trip_id", T.StringType()),
+        T.StructField("network", T.StringType()),
+        T.StructField("type", T.StringType()),
+        T.StructField("stops", T.ArrayType(CALL_TYPE)),
+    ]
+)
+
+
+def read_timetable_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of timetable entries with its declared schema: other columns are left out, an absent one is null."""
+    return spark.read.schema(TIMETABLE_ENTRIES_SCHEMA).parquet(f"{folder.rstrip('/')}/timetable_entries.parquet")
+
 
 def read_timetable_documents(
     spark: SparkSession,
