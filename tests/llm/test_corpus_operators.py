@@ -123,10 +123,10 @@ def test_smallest_capacity_matches_trying_all():
 
 def test_encoding_equals_the_tokenizers_library():
     library = pytest.importorskip("tokenizers").Tokenizer.from_file(TOKENIZER)
-    own, pieces = bpe.Encoder(TOKENIZER), packing.WordIds(TOKENIZER)
-    for text in ["", "It's 2024, isn't IT?", "<|endoftext|>x y<|endoftext|>", "ΟΣ café é 漢字 \U0001f600", "ab" * 300, "a\x1cb \x85c"]:
+    own = bpe.Encoder(TOKENIZER)
+    for text in ["", "It's 2024, isn't IT?", "<|endoftext|>x y<|endoftext|>", "ΟΣ café é 漢字 \U0001f600", "ab" * 300, "a\x1cb \x85c", "\U0001fae9 q'S x\U0001fae9", "a " * 3 + "b" * 101]:
         ids = library.encode(text, add_special_tokens=False).ids
-        assert own.encode(text) == ids == np.frombuffer(pieces.encode([text])[0], "<u4").tolist()
+        assert own.encode(text) == ids
         assert own.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 

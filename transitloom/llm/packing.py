@@ -9,7 +9,6 @@ bucket are rectangular.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitloom.llm.bpe import CACHE_WORDS, split_words
+from transitloom.llm.bpe import Encoder, KnownWords
 
 #: The id that closes every document.
 END_ID = 1
@@ -30,34 +29,10 @@ def piece_lengths(n: int, max_length: int = MAX_LENGTH) -> list[int]:
     return [max_length] * whole + [1 << k for k in reversed(range(rest.bit_length())) if rest >> k & 1]
 
 
-class WordIds:
-    """Token ids of texts by the tokenizers library, which sees each distinct word once while it is cached.
-
-    The tokenizer never merges across white space, so a text's ids are those of
-    its words, one after the other.
-    """
-
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the cores belong to other tasks
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """For each text its ids as little-endian unsigned 32-bit numbers."""
-        split = [split_words(t) for t in texts]
-        if len(self.known) > 2 * CACHE_WORDS:
-            self.known = {}
-        missing = list({w for words in split for w in words}.difference(self.known))
-        for word, coded in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-            self.known[word] = np.array(coded.ids, "<u4").tobytes()
-        return [b"".join([self.known[w] for w in words]) for words in split]
-
-
-_LOADED: dict[str, WordIds] = {}
+def _as_bytes(_: Encoder, ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """Of each word the ids as little-endian unsigned 32-bit numbers."""
+    data, ends = ids.astype("<u4").tobytes(), (4 * bounds).tolist()
+    return [data[a:b] for a, b in zip(ends, ends[1:])]
 
 
 def pack_documents(
@@ -75,15 +50,13 @@ def pack_documents(
         raise ValueError("max_length must be a power of two")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer not in _LOADED:
-            _LOADED[tokenizer] = WordIds(tokenizer)
-        coder, end = _LOADED[tokenizer], np.array([END_ID], "<u4").tobytes()
+        known, end = KnownWords(tokenizer, _as_bytes), np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
                 row, start, length, ids, total = [], [], [], [], []
-                for k, coded in enumerate(coder.encode([t or "" for t in part.column(1).to_pylist()])):
-                    coded += end
+                for k, words in enumerate(known.split(part.column(1).to_pylist())):
+                    coded = b"".join(map(known.__getitem__, words)) + end
                     done = 0
                     for n in piece_lengths(len(coded) // 4, max_length):
                         row.append(k)

@@ -15,7 +15,7 @@ a bounded sample of labelled rows, ``TRAIN_ROWS``; every text is scored whole.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -23,13 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitloom.llm.bpe import WordCache
 from transitloom.llm.quality import labelled_sample
 
 #: Labelled rows that lexicon and model are fitted on, at most.
 TRAIN_ROWS = 16_000
 #: Stems of the lexicon, at most, and their lengths in letters.
 STEMS, SHORTEST, LONGEST = 2000, 3, 12
+#: Words that a worker's cache holds in each of its two halves.
+CACHE_WORDS = 150_000
 #: Stems of fewer letters must match exactly.
 EDITED = 5
 #: Words on each side of a hit that make its context.
@@ -156,6 +157,24 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(found @ self.weights[:-1] + self.weights[-1], -30, 30)))
 
 
+class WordCache(dict):
+    """A dict that computes missing words and forgets those not used for long."""
+
+    def __init__(self, compute: Callable[[str], object], size: int = CACHE_WORDS):
+        super().__init__()
+        self.compute, self.size, self.older = compute, size, {}
+
+    def __missing__(self, word: str):
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        value = self.older.get(word)
+        if value is None:
+            value = self.compute(word)
+        self[word] = value
+        return value
+
+
 def _evidence_of(texts: list[str | None], cache: WordCache) -> np.ndarray:
     split = [(text or "").split() for text in texts]
     return np.array([evidence(words, [cache[w] for w in words]) for words in split]).reshape(-1, 6)
