@@ -36,8 +36,9 @@ from transitloom.llm.words import Words, chunks, ngrams
 WINDOW, ANCHOR = 13, 5
 #: Documents of an anchor that one shard takes.
 SPLIT = 5000
-#: Segments for which one automaton is compiled.
-SHARD = 20_000
+#: Segments for which one automaton is compiled, or those of one anchor if they are more. Compiling slows down
+#: with the number of different words, so small automata cost less in all.
+SHARD = 1000
 
 
 def segments(part: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -175,7 +176,11 @@ def _locate(rows: DataFrame, *key: str) -> DataFrame:
         held: list[pa.RecordBatch] = []
 
         def done(table: pa.Table) -> Iterator[pa.RecordBatch]:
-            found = locate(*(table.column(k).to_pylist() for k in (owner, bits, text)))
+            anchor = table.column(own).to_numpy()
+            first = np.append(np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])), len(anchor))
+            cuts = np.unique(first[np.searchsorted(first, np.append(np.arange(0, len(anchor), SHARD), len(anchor)))])
+            columns = [table.column(k).to_pylist() for k in (owner, bits, text)]
+            found = [f for a, b in zip(cuts, cuts[1:]) for f in locate(*(c[a:b] for c in columns))]
             yield from table.append_column("found", pa.array(found, pa.int32())).combine_chunks().to_batches()
 
         for batch in batches:
