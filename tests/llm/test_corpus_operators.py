@@ -11,6 +11,7 @@ import pytest
 
 from transitloom.llm import bpe, exact_duplicates, extraction, near_duplicates, neighbours, packing, passages, quality, sharding, toxicity
 from transitloom.llm.frames import send_package
+from transitloom.llm.words import ngrams, words_of
 
 SCHEMA = "doc_id long, text string, Kept string, group_size string"
 WORDS = [a + b for a in "ba ce di fo gu ha je ki lo mu".split() for b in "na re si to vu xa ye zi".split()]
@@ -105,6 +106,24 @@ def test_repeated_passages_match_plain_search(docs, nothing, monkeypatch, split)
     assert passages.without_repeats(nothing).count() == 0
 
 
+def test_common_run_in_very_many_contexts(spark):
+    """More different words stand around one run than there are characters; only the one copied text loses words."""
+    send_package(spark)
+    pick = random.Random(6)
+    runs = [" ".join(pick.choices(WORDS, k=5)) for _ in range(20_000)]
+    run = min(runs, key=lambda r: int(ngrams(words_of(np.frombuffer(r.encode(), np.uint8), np.array([0, len(r)])).hashes(), 5)[0]))
+    side = lambda name: f"array_join(transform(sequence(1, 8), k -> concat('{name}', id % 69999, '_', k)), ' ')"
+    texts = spark.range(70_000).selectExpr("id as doc_id", f"concat_ws(' ', {side('a')}, '{run}', {side('b')}) as text")
+    found = passages.without_repeats(texts).where("n_removed > 0").collect()
+    assert [(r.doc_id, r.n_words, r.n_removed) for r in found] == [(69_999, 21, 21)]
+
+
+def test_segments_with_more_words_than_characters():
+    many = b" ".join(b"%d" % k for k in range(1_050_000))
+    shared = b" ".join(b"%d" % k for k in range(1_049_000, 1_049_013))
+    assert passages.locate([1, 2], [1, 1], [many, shared]) == [0, 1]
+
+
 def test_shards_are_as_small_as_can_be(docs, nothing):
     rows = sharding.shard_documents(docs, 4).collect()
     assert len(rows) == docs.count()

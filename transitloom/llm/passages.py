@@ -15,13 +15,14 @@ judged on the documents as they come, not on what is left of them.
    it. What it finds in a document with a larger id is removed.
 
 An anchor that very many documents share is split by document over several
-shards. Those find all but the first occurrence in each split, and a second
-pass over these first ones settles which is the earliest of all.
+shards. Those find all but the first occurrence in each split. The windows left
+are then compared one by one, each on its own and no longer by anchor, which
+settles which occurrence is the earliest of all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -127,6 +128,16 @@ def _cut(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, f"anchor long, splits int, id {kind}, starts array<int>, windows int, words binary")
 
 
+def _lines(texts: Iterable[bytes]) -> tuple[list[str] | list[tuple[int, ...]], int]:
+    """Texts as sequences with one letter for each distinct word, and the automaton's kind of key for them."""
+    codes: dict[bytes, str] = {}
+    try:  # letters are characters beyond those that stand for surrogates
+        return ["".join([codes.get(w) or codes.setdefault(w, chr(len(codes) + 0x10000)) for w in text.split()]) for text in texts], ahocorasick.KEY_STRING
+    except ValueError:  # more words than characters: numbers take more memory, but don't run out
+        numbers: dict[bytes, int] = {}
+        return [tuple([numbers.setdefault(w, len(numbers)) for w in text.split()]) for text in texts], ahocorasick.KEY_SEQUENCE
+
+
 def locate(ids: list, windows: list[int], words: list[bytes]) -> list[int]:
     """For each segment the bits of its windows that also begin in a document with a smaller id."""
     # equal segments are read once: the smallest id of each, and whether it has others
@@ -135,14 +146,10 @@ def locate(ids: list, windows: list[int], words: list[bytes]) -> list[int]:
         known = owners.setdefault(text, [owner, False])
         if owner != known[0]:
             known[:] = min(owner, known[0]), True
-    codes: dict[bytes, str] = {}
-    first: dict[str, object] = {}
-    recurring: set[str] = set()
-    lines = []
-    for text, (owner, shared) in owners.items():
-        # each distinct word is one character of the automaton's alphabet, beyond those that stand for surrogates
-        line = "".join([codes.get(w) or codes.setdefault(w, chr(len(codes) + 0x10000)) for w in text.split()])
-        lines.append(line)
+    first: dict[str | tuple[int, ...], object] = {}
+    recurring: set[str | tuple[int, ...]] = set()
+    lines, kind = _lines(owners)
+    for line, (owner, shared) in zip(lines, owners.values()):
         for k in range(len(line) - WINDOW + 1):
             phrase = line[k : k + WINDOW]
             known = first.setdefault(phrase, owner)
@@ -154,7 +161,7 @@ def locate(ids: list, windows: list[int], words: list[bytes]) -> list[int]:
                 recurring.add(phrase)
     if not recurring:
         return [0] * len(ids)
-    automaton = ahocorasick.Automaton()
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, kind)
     for phrase in recurring:
         automaton.add_word(phrase, first[phrase])
     automaton.make_automaton()
@@ -167,18 +174,24 @@ def locate(ids: list, windows: list[int], words: list[bytes]) -> list[int]:
     return [sum([w for earliest, w in taken[text].items() if earliest < owner]) & bits for owner, bits, text in zip(ids, windows, words)]
 
 
-def _locate(rows: DataFrame, *key: str) -> DataFrame:
-    """Add ``found`` to segments: their windows that an earlier document of the same key has too."""
+def _locate(rows: DataFrame) -> DataFrame:
+    """Add ``found`` to segments: their windows that an earlier document of the same anchor and part has too."""
     columns = rows.columns
-    own, owner, bits, text = (columns.index(c) for c in ("anchor", "id", "windows", "words"))
+    own, split, owner, bits, text = (columns.index(c) for c in ("anchor", "part", "id", "windows", "words"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
 
+        def begins(table: pa.Table) -> np.ndarray:
+            """The rows at which another anchor or part begins."""
+            new = np.ones(len(table), bool)
+            anchor, part = table.column(own).to_numpy(), table.column(split).to_numpy()
+            new[1:] = (anchor[1:] != anchor[:-1]) | (part[1:] != part[:-1])
+            return np.flatnonzero(new)
+
         def done(table: pa.Table) -> Iterator[pa.RecordBatch]:
-            anchor = table.column(own).to_numpy()
-            first = np.append(np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])), len(anchor))
-            cuts = np.unique(first[np.searchsorted(first, np.append(np.arange(0, len(anchor), SHARD), len(anchor)))])
+            first = np.append(begins(table), len(table))
+            cuts = np.unique(first[np.searchsorted(first, np.append(np.arange(0, len(table), SHARD), len(table)))])
             columns = [table.column(k).to_pylist() for k in (owner, bits, text)]
             found = [f for a, b in zip(cuts, cuts[1:]) for f in locate(*(c[a:b] for c in columns))]
             yield from table.append_column("found", pa.array(found, pa.int32())).combine_chunks().to_batches()
@@ -189,16 +202,33 @@ def _locate(rows: DataFrame, *key: str) -> DataFrame:
             held.append(batch)
             if sum(map(len, held)) >= SHARD:
                 table = pa.Table.from_batches(held).combine_chunks()
-                anchor = table.column(own).to_numpy()
-                cut = int(np.flatnonzero(anchor != anchor[-1])[-1]) + 1 if (anchor != anchor[-1]).any() else 0
-                if cut:  # the last anchor may go on in the next batch
+                cut = int(begins(table)[-1])
+                if cut:  # the last part may go on in the next batch
                     yield from done(table.slice(0, cut))
                 held = table.slice(cut).to_batches()
         if held:
             yield from done(pa.Table.from_batches(held))
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
-    return rows.repartition(*key).sortWithinPartitions(*key).mapInArrow(run, f"{fields}, found int")
+    return rows.repartition("anchor", "part").sortWithinPartitions("anchor", "part").mapInArrow(run, f"{fields}, found int")
+
+
+def _first_in_splits(rows: DataFrame) -> DataFrame:
+    """Of segments (id, starts, windows, words), the windows that an earlier document has too: (id, starts, found).
+
+    Every window is a row with a key of its own, so an anchor that stands in very many contexts stays spread out.
+    """
+    words = F.split(F.col("words").cast("string"), r"[\t-\r ]+")
+    rows = rows.select("id", "starts", "windows", words.alias("words"))
+    phrase = lambda k: F.array_join(F.slice("words", k + 1, WINDOW), " ")
+    phrases = F.transform(F.sequence(F.lit(0), F.size("words") - WINDOW), phrase)
+    rows = rows.select("id", "starts", "windows", F.posexplode(phrases).alias("k", "phrase")).where(F.getbit("windows", F.col("k")) == 1)
+    rows = rows.select("id", "starts", F.expr("shiftleft(1, k)").alias("found"), "phrase", F.xxhash64("phrase").alias("hash"))
+    # most windows stand in one document; short hashes tell them before any words are sent
+    recurring = rows.groupBy("hash").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a <> b").select("hash")
+    rows = bitfilter.rows_with(rows, "hash", recurring)
+    earliest = rows.groupBy("phrase").agg(F.min("id").alias("earliest"))
+    return rows.join(earliest, "phrase").where("earliest < id").select("id", "starts", "found")
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
@@ -212,13 +242,13 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     ).select("id", F.col("a.anchor").alias("anchors"), F.col("a.splits").alias("splits"))
     texts = bitfilter.rows_with(docs, "id", lists.select("id")).join(lists, "id").select("id", "text", "anchors", "splits")
     cut = _cut(texts).withColumn("part", F.pmod(F.xxhash64("id"), F.col("splits")))
-    once = _locate(cut, "anchor", "part")
-    # of a split anchor, the windows not yet found go on; they are few, as each split keeps one of each
+    once = _locate(cut)
+    # of a split anchor, the windows not yet found go on
     left = F.col("windows").bitwiseAND(F.bitwise_not("found"))
     again = (F.col("splits") > 1) & (left != 0)
-    once = written(once.select("anchor", "id", "starts", left.alias("windows"), F.when(again, F.col("words")).alias("words"), "found").where(again | (F.col("found") != 0)), "found-windows")
-    twice = _locate(once.where("words is not null").drop("found"), "anchor")
-    return once.select("id", "starts", "found").unionByName(twice.select("id", "starts", "found")).where("found <> 0")
+    once = written(once.select("id", "starts", left.alias("windows"), F.when(again, F.col("words")).alias("words"), "found").where(again | (F.col("found") != 0)), "found-windows")
+    twice = _first_in_splits(once.where("words is not null"))
+    return once.select("id", "starts", "found").where("found <> 0").unionByName(twice)
 
 
 def kept_words(text: str | None, cuts: list[dict] | None) -> tuple[list[bytes], int]:
