@@ -198,6 +198,21 @@ def test_neighbours_are_found(spark, nothing):
     assert neighbours.nearest(vectors.where("false"), vectors, 10).count() == 0
 
 
+def test_neighbours_are_found_beside_many_copies(spark, monkeypatch):
+    """Most vectors are copies, whose neighbours are at no distance; the others' neighbours are found too."""
+    monkeypatch.setattr(neighbours, "BLOCK", 8)
+    pick = np.random.default_rng(8)
+    x = np.concatenate((np.repeat(pick.normal(size=(30, 8)), 40, axis=0), pick.normal(size=(600, 8))))
+    x /= np.sqrt((x**2).sum(1))[:, None]
+    vectors = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found, hits = neighbours.nearest(vectors, vectors.where("vec_id >= 1200 and vec_id % 10 = 0"), 10).collect(), 0
+    for query in range(1200, 1800, 10):
+        products = (x * x[query]).sum(1)
+        products[query] = -np.inf
+        hits += sum(r.score >= np.sort(products)[-10] - 1e-9 for r in found if r.query_id == query)
+    assert hits >= 0.9 * 10 * 60
+
+
 def test_main_text_leaves_the_rest_of_a_page_out():
     """The page is made up for the test."""
     network = extraction.train(WORDS)

@@ -4,11 +4,13 @@ Each hash table cuts space by a few random projections into cells of one width.
 Vectors are first given one more component, which makes them equally long, so
 the nearest one is the one with the largest inner product. A query visits the
 cells of a table in the order of the chance that a neighbour lies there, judged
-by where the query lies in its own cell and how far neighbours usually are,
+by where the query lies in its own cell and how far its neighbours are,
 until these chances add up to ``SUCCESS``. Every vector of a visited cell gets
 its exact inner product, and the best of all tables are merged.
 
-The usual distance comes from a bounded sample; every vector is indexed. Cells
+How far a query's neighbours are is told by its own distances to a bounded
+sample, so that copies, which are near each other, don't narrow the search of
+others. Every vector is indexed. Cells
 that hold very many vectors, such as copies of one, are split into blocks that
 a query visits one by one, in other tasks.
 """
@@ -18,7 +20,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil, erf, log, sqrt
+from math import ceil, comb, erf, log, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +33,10 @@ from transitloom.llm.words import mix
 TABLES, SUCCESS = 2, 0.78
 #: Vectors that a block holds, about; more vectors get more projections.
 BLOCK = 8192
-#: Vectors of the sample that distances are taken from, at most.
+#: Vectors of the sample that distances are taken from, about.
 SAMPLE = 10_000
+#: The chance that a query's neighbours are no farther than the sample tells.
+COVERED = 0.95
 
 
 def usable(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -47,13 +51,18 @@ def usable(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedd
 
 @dataclass
 class Grid:
-    """The projections of all tables: a row of factors for each, offsets, the cells' width and the usual distance."""
+    """The projections of all tables: a row of factors for each, offsets and the cells' width.
+
+    Of the sample it has the ids and vectors, and the rank of the one that is as far as a query's last neighbour.
+    """
 
     factors: np.ndarray
     offsets: np.ndarray
     width: float
-    reach: float
     longest: float
+    names: np.ndarray
+    some: np.ndarray
+    rank: int
 
     def places(self, vectors: np.ndarray, queries: bool) -> np.ndarray:
         """Where vectors lie on each table's projections, in widths: (vectors, tables, projections)."""
@@ -62,9 +71,20 @@ class Grid:
             vectors = vectors * (self.longest / np.sqrt((vectors**2).sum(1)))[:, None]
         return np.einsum("nd,tkd->ntk", np.column_stack((vectors, rest)), self.factors) / self.width + self.offsets
 
-    def probes(self, place: np.ndarray) -> list[list[int]]:
-        """The cells of one table to visit, likeliest first, for a query at this place."""
-        spread = self.reach / self.width
+    def reaches(self, names: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        """How far the last wanted neighbour of each query is, at most."""
+        out = np.full(len(vectors), 2 * self.longest)
+        queries = vectors * (self.longest / np.sqrt((vectors**2).sum(1)))[:, None]
+        for at in range(0, len(vectors) if self.rank <= len(self.some) else 0, 256):
+            products = queries[at : at + 256] @ self.some.T
+            products[names[at : at + 256, None] == self.names] = -np.inf
+            last = np.partition(products, -self.rank, axis=1)[:, -self.rank]
+            out[at : at + 256] = np.sqrt(np.clip(2 * self.longest**2 - 2 * last, 1e-6 * self.longest**2, 4 * self.longest**2))
+        return out
+
+    def probes(self, place: np.ndarray, reach: float) -> list[list[int]]:
+        """The cells of one table to visit, likeliest first, for a query at this place with neighbours up to this far."""
+        spread = reach / self.width
         axes = []
         for at in place.tolist():
             cells = range(int(at - 4 * spread) - 1, int(at + 4 * spread) + 2)
@@ -99,17 +119,17 @@ def fit_grid(rows: DataFrame, neighbours: int, seed: int = 5) -> Grid | None:
     if not total:
         return None
     sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(min(1.0, SAMPLE / total) * (1 << 30))).limit(2 * SAMPLE)
-    some = np.array([r["v"] for r in sample.select("v").toLocalIterator()] or [rows.first()["v"]])
+    found = sample.select("id", "v").collect() or [rows.select("id", "v").first()]
+    names, some = np.array([r["id"] for r in found]), np.array([r["v"] for r in found])
     spread = np.column_stack((some, np.sqrt(np.maximum(longest**2 - (some**2).sum(1), 0))))
-    queries = some[:200] * (longest / np.sqrt((some[:200] ** 2).sum(1)))[:, None]
-    # as many of the sample are as near as the wanted neighbours are among all
-    rank = min(len(some) - 1, max(1, ceil(neighbours * len(some) / total)))
-    products = np.partition(queries @ some.T, -rank - 1, axis=1)[:, -rank - 1]
-    reach = float(np.sqrt(np.maximum(2 * longest**2 - 2 * np.median(products), 1e-6 * longest**2)))
+    # so many of the sample that the nearer neighbours are hardly ever as many
+    share = min(1.0, len(some) / total)
+    nearer = np.cumsum([comb(neighbours - 1, n) * share**n * (1 - share) ** (neighbours - 1 - n) for n in range(neighbours)])
+    rank = min(neighbours, int(np.searchsorted(nearer, COVERED)) + 1)
     random, size = np.random.default_rng(seed), max(1, ceil(log(max(total / BLOCK, 1.01)) / log(2.5)))
     factors = random.normal(size=(TABLES, size, some.shape[1] + 1))
     width = 1.5 * float(np.sqrt((spread**2).sum(1).mean()))
-    return Grid(factors, random.uniform(size=(TABLES, size)), width, reach, float(longest))
+    return Grid(factors, random.uniform(size=(TABLES, size)), width, float(longest), names, some, rank)
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -144,18 +164,23 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
     if grid is None:
         return rows.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias(id_col), F.lit(0.0).alias("score")).where("false")
     asked = usable(queries, id_col, vector_col)
+    shared = rows.sparkSession.sparkContext.broadcast(grid)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                cells = np.floor(grid.places(_matrix(batch.column(1)), False)).astype(np.int64)
+                cells = np.floor(shared.value.places(_matrix(batch.column(1)), False)).astype(np.int64)
                 for t in range(TABLES):
                     yield pa.RecordBatch.from_arrays([pa.array(cell_ids(t, cells[:, t])), *batch.columns], names=["cell", "id", "v"])
 
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grid = shared.value
         for batch in batches:
-            for row, places in enumerate(grid.places(_matrix(batch.column(1)), True) if len(batch) else ()):
-                cells = np.concatenate([cell_ids(t, np.array(grid.probes(places[t]))) for t in range(TABLES)])
+            if not len(batch):
+                continue
+            x = _matrix(batch.column(1))
+            for row, (places, reach) in enumerate(zip(grid.places(x, True), grid.reaches(batch.column(0).to_numpy(), x).tolist())):
+                cells = np.concatenate([cell_ids(t, np.array(grid.probes(places[t], reach))) for t in range(TABLES)])
                 at = pa.array(np.full(len(cells), row))
                 yield pa.RecordBatch.from_arrays([pa.array(cells), *(c.take(at) for c in batch.columns)], names=["cell", "id", "v"])
 
