@@ -213,6 +213,16 @@ def test_neighbours_are_found_beside_many_copies(spark, monkeypatch):
     assert hits >= 0.9 * 10 * 60
 
 
+def test_every_query_gets_all_its_neighbours(spark):
+    """Also in tables of few vectors, and where one long vector moves all others into one cell."""
+    x = np.random.default_rng(9).normal(size=(300, 8))
+    x[0] *= 1000
+    vectors = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    for rows, expected in ((vectors, 20), (vectors.where("vec_id between 1 and 12"), 11)):
+        counts = {r.query_id: r["count"] for r in neighbours.nearest(rows, rows, 20).groupBy("query_id").count().collect()}
+        assert counts == {r.vec_id: expected for r in rows.collect()}
+
+
 def test_main_text_leaves_the_rest_of_a_page_out():
     """The page is made up for the test."""
     network = extraction.train(WORDS)

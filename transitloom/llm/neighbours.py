@@ -12,7 +12,8 @@ How far a query's neighbours are is told by its own distances to a bounded
 sample, so that copies, which are near each other, don't narrow the search of
 others. Every vector is indexed. Cells
 that hold very many vectors, such as copies of one, are split into blocks that
-a query visits one by one, in other tasks.
+a query visits one by one, in other tasks. A query whose cells hold too few
+vectors is compared with all.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitloom.llm.frames import written
 from transitloom.llm.words import mix
 
 #: Hash tables, and the chance at which a query has visited enough of one.
@@ -60,6 +62,7 @@ class Grid:
     offsets: np.ndarray
     width: float
     longest: float
+    total: int
     names: np.ndarray
     some: np.ndarray
     rank: int
@@ -129,7 +132,7 @@ def fit_grid(rows: DataFrame, neighbours: int, seed: int = 5) -> Grid | None:
     random, size = np.random.default_rng(seed), max(1, ceil(log(max(total / BLOCK, 1.01)) / log(2.5)))
     factors = random.normal(size=(TABLES, size, some.shape[1] + 1))
     width = 1.5 * float(np.sqrt((spread**2).sum(1).mean()))
-    return Grid(factors, random.uniform(size=(TABLES, size)), width, float(longest), names, some, rank)
+    return Grid(factors, random.uniform(size=(TABLES, size)), width, float(longest), total, names, some, rank)
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -196,14 +199,24 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
         kind = pa.list_(pa.struct([("least", pa.float64()), ("id", pa.int64())]))
         return pa.table({"query_id": asking["id"] if found else pa.array([], pa.int64()), "found": pa.array(found, kind)})
 
+    def search(held: DataFrame, asking: DataFrame) -> DataFrame:
+        found = held.groupBy("cell", "block").cogroup(asking.groupBy("cell", "block")).applyInArrow(compare, "query_id long, found array<struct<least: double, id: long>>")
+        return found.groupBy("query_id").agg(F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))), 1, k).alias("found"))
+
     schema = "cell long, id long, v array<double>"
     held = rows.mapInArrow(index, schema)
     blocks = held.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     held = held.join(blocks, "cell").select("cell", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"), "id", "v")
     asking = asked.mapInArrow(visits, schema).join(blocks, "cell")
     asking = asking.select("cell", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "id", "v")
-    found = held.groupBy("cell", "block").cogroup(asking.groupBy("cell", "block")).applyInArrow(compare, "query_id long, found array<struct<least: double, id: long>>")
-    merged = found.groupBy("query_id").agg(F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))), 1, k).alias("found"))
+    merged = written(search(held, asking), "neighbours")
+    full = merged.where(F.size("found") == k)
+    short = asked.join(full, F.col("id") == F.col("query_id"), "left_anti")
+    if not short.isEmpty():
+        blocks = ceil(grid.total / BLOCK)
+        held = rows.select(F.lit(0).alias("cell"), F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), "id", "v")
+        asking = short.select(F.lit(0).alias("cell"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"), "id", "v")
+        merged = full.unionByName(search(held, asking))
     return merged.select("query_id", F.posexplode("found").alias("at", "one")).select(
         "query_id", (F.col("at") + 1).alias("rank"), F.col("one.id").alias(id_col), (-F.col("one.least")).alias("score")
     )
