@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from transitloom.llm import bpe, exact_duplicates, extraction, near_duplicates, neighbours, packing, passages, quality, sharding, toxicity
+from transitloom.llm.blocks import blocks_of
 from transitloom.llm.frames import send_package
 from transitloom.llm.words import ngrams, words_of
 
@@ -232,3 +233,17 @@ def test_main_text_leaves_the_rest_of_a_page_out():
         "<script>var a='</p>';</script><footer>Copyright</footer></body></html>"
     )
     assert extraction.main_texts([page, None, ""], network) == ["A title First & foremost. Second part.", "", ""]
+
+
+def test_head_ends_without_its_closing_tag():
+    """The pages are made up for the test."""
+    texts = lambda page: [b.text for b in blocks_of(page)]
+    assert texts("<html><head><title>x</title><p>Text") == ["Text"]
+    assert texts("<head><meta charset=utf-8><style>p {}</style>\n Plain <b>text</b>") == ["Plain text"]
+    assert texts("<head><noscript><p>Hidden</p></noscript><title>x</title></head><body><p>Text") == ["Text"]
+
+
+def test_formulas_are_shown_without_their_source():
+    """The page is made up for the test."""
+    page = "<p>So <math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation encoding='application/x-tex'>x = 2</annotation></semantics></math> holds."
+    assert [b.text for b in blocks_of(page)] == ["So x=2 holds."]

@@ -15,7 +15,9 @@ BLOCKS = frozenset(
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as text.
-HIDDEN = frozenset("head iframe math noembed noframes noscript object script style svg template title".split())
+HIDDEN = frozenset("annotation annotation-xml head iframe noembed noframes noscript object script style svg template title".split())
+#: Elements that don't end a head whose closing tag is left out.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noembed noframes noscript script style template title".split())
 #: Hidden elements in which only the closing tag counts.
 RAW = frozenset("iframe noembed noframes script style title".split())
 #: Elements that a later one of the kind closes.
@@ -71,6 +73,8 @@ def blocks_of(page: str) -> list[Block]:
     while at < len(page):
         match = _TAG.search(page, at)
         stop = match.start() if match else len(page)
+        if opened and opened[-1][0] == "head" and page[at:stop].strip():
+            leave(len(opened) - 1)  # text can't stand in a head
         if stop > at and not hidden:
             text = html.unescape(page[at:stop])
             texts.append(text)
@@ -81,6 +85,8 @@ def blocks_of(page: str) -> list[Block]:
         tag = (match[2] or match[5] or "").lower()
         if not tag:
             continue  # a comment or declaration
+        if opened and opened[-1][0] == "head" and tag not in IN_HEAD and not (match[1] or match[4]):
+            leave(len(opened) - 1)
         if tag in BLOCKS:
             close()
         elif tag == "br":
