@@ -174,6 +174,8 @@ def test_classifiers_learn_made_up_labels(spark, docs, nothing):
     model = toxicity.fit(labelled.selectExpr("doc_id", "insult as text"), labelled, "bad", 300)
     scores = {r.doc_id: r.score for r in toxicity.score(labelled, model, text_col="insult").collect()}
     assert np.mean([(scores[k] >= 0.5) == bad for k, _, _, bad in rows]) > 0.97
+    disguised = labelled.where("bad = 1").selectExpr("doc_id", "replace(insult, 'idiot', '1diot') as text")
+    assert toxicity.score(disguised, model).where("score >= 0.5").count() > 0.97 * 200
     assert toxicity.score(docs, model).count() == docs.count() and quality.score(nothing, quality.fit(nothing, labelled, "bad")).count() == 0
 
 
@@ -184,6 +186,14 @@ def test_matcher_finds_misspelled_stems():
     assert match("scum") == (3.0, 0.0) and match("scam") == match("worth") == (0.0, 0.0)
 
 
+def test_matcher_finds_changed_first_letters_and_parts_after_signs():
+    """The spellings are made up for the test."""
+    match = toxicity.Matcher({"idiot": 4.0, "abruti": 4.0, "imbécile": 4.0, "loser": 4.0}, frozenset({"closer"})).match
+    assert match("1diot") == match("ldiot") == match("xidiot") == match("you-1diot") == (0.0, 4.0)
+    assert match("d'abruti") == match("l’imbécile") == match("you-idiot") == (4.0, 0.0)
+    assert match("closer") == (0.0, 0.0) and match("l0ser") == (0.0, 4.0)
+
+
 def test_neighbours_are_found(spark, nothing):
     random_rows = np.random.default_rng(3).normal(size=(600, 16))
     rows = [(k, v.tolist()) for k, v in enumerate(random_rows)] + [(k, random_rows[0].tolist()) for k in range(600, 640)]

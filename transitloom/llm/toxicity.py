@@ -4,7 +4,8 @@ The lexicon holds some known abusive words and stems mined from labelled texts:
 beginnings of words that toxic texts have far more often than others. Its trie and the automata that
 accept up to one edit of each stem are intersected into one automaton, which is
 made deterministic state by state as words need it. So inflected, masked and
-misspelled terms are found in one pass over a word's letters.
+misspelled terms are found in one pass over a word's letters. Words are also read from after each sign inside them.
+Ordinary words that are one edit from a stem, as "closer" is from "loser", are told by clean texts that have them.
 
 A hit counts by its context window. In quotation marks, or after a word of
 saying, it counts as quoted; near other hits it counts as abuse. A logistic
@@ -14,6 +15,7 @@ a bounded sample of labelled rows, ``TRAIN_ROWS``; every text is scored whole.
 
 from __future__ import annotations
 
+import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -62,9 +64,13 @@ def bare(word: str) -> str:
 
 
 class Matcher:
-    """The automaton that reads words and tells the best stem within one edit of their beginning."""
+    """The automaton that reads words and tells the best stem within one edit of their beginning.
 
-    def __init__(self, stems: dict[str, float]):
+    Ordinary words are no misspellings.
+    """
+
+    def __init__(self, stems: dict[str, float], ordinary: frozenset[str] = frozenset()):
+        self.ordinary = ordinary
         self.children: list[dict[str, int]] = [{}]
         self.weight: list[float] = [0.0]
         self.length: list[int] = [0]
@@ -81,6 +87,7 @@ class Matcher:
                     self.edits.append(False)
                 node = self.children[node][letter]
             self.weight[node] = weight
+        self.reach = max(self.length) + 1  # letters that a stem with one more can take
         self.states: dict[frozenset, int] = {}
         self.sets: list[frozenset] = []
         self.steps: list[dict[str, int]] = []
@@ -107,27 +114,35 @@ class Matcher:
         for node, edits in self.sets[state]:
             if letter in self.children[node]:
                 nodes.add((self.children[node][letter], edits))
-            if not edits and self.edits[node] and node:  # the first letter is taken as written
+            if not edits and self.edits[node]:
                 nodes.add((node, 1))
                 nodes |= {(child, 1) for child in self.children[node].values()}
         found = self.steps[state][letter] = self._state(nodes)
         return found
 
     def match(self, word: str) -> tuple[float, float]:
-        """The weights of the heaviest stem that begins the word as written, and of the heaviest within one edit."""
-        state, exact, near = self.start, 0.0, 0.0
-        for letter in bare(word):
-            following = self.steps[state].get(letter)
-            state = self._step(state, letter) if following is None else following
-            if not self.sets[state]:
-                break
-            hit = self.hits[state]
-            exact, near = max(exact, hit[0]), max(near, hit[1])
-        return exact, 0.0 if exact else near
+        """The weights of the heaviest stem that begins the word, or a part of it after a sign, as written, and of the heaviest within one edit."""
+        word, exact, near = bare(word), 0.0, 0.0
+        begins = [0]
+        if not word.isalnum():
+            begins += [k for k, sign in enumerate(word, 1) if not sign.isalnum() and unicodedata.category(sign)[0] != "M"]
+        for begin in begins:
+            state = self.start
+            for letter in word[begin : begin + self.reach]:
+                following = self.steps[state].get(letter)
+                state = self._step(state, letter) if following is None else following
+                if not self.sets[state]:
+                    break
+                hit = self.hits[state]
+                exact, near = max(exact, hit[0]), max(near, hit[1])
+        return exact, 0.0 if exact or word in self.ordinary else near
 
 
 def evidence(words: list[str], hits: list[tuple[float, float]]) -> list[float]:
-    """What a text's hits say: exact and edited ones, those quoted, the densest context, and the share of all words."""
+    """What a text's hits say: all and edited ones, those quoted, the densest context, and the share of all words.
+
+    Edited hits are among all, so they weigh as much as exact ones unless labels tell otherwise.
+    """
     at = [k for k, (exact, near) in enumerate(hits) if exact or near]
     exact = near = quoted = dense = 0.0
     for k in at:
@@ -142,15 +157,16 @@ def evidence(words: list[str], hits: list[tuple[float, float]]) -> list[float]:
         else:
             near += weight
         dense = max(dense, sum(e or n for e, n in hits[max(0, k - CONTEXT) : k + CONTEXT + 1]) / len(around))
-    return [np.log1p(exact), np.log1p(near), np.log1p(quoted), dense, 100 * exact / (len(words) + 20), np.log1p(len(words)) / 5]
+    return [np.log1p(exact + near), np.log1p(near), np.log1p(quoted), dense, 100 * (exact + near) / (len(words) + 20), np.log1p(len(words)) / 5]
 
 
 @dataclass
 class Model:
-    """Stems with their weights, and the logistic weights of the evidence, the last for the constant."""
+    """Stems with their weights, the logistic weights of the evidence, the last for the constant, and ordinary words near stems."""
 
     stems: dict[str, float] = field(default_factory=dict)
     weights: np.ndarray = field(default_factory=lambda: np.zeros(7))
+    ordinary: frozenset[str] = frozenset()
 
     def probability(self, found: np.ndarray) -> np.ndarray:
         """The chance of label 1 for rows of evidence."""
@@ -216,6 +232,22 @@ def mine_stems(sample: DataFrame) -> dict[str, float]:
     return dict(sorted(kept.items(), key=lambda x: (-x[1], x[0]))[:STEMS])
 
 
+def ordinary_words(sample: DataFrame, stems: dict[str, float]) -> frozenset[str]:
+    """Words within one edit of a stem that more clean texts than toxic ones have, from (text, label)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cache = WordCache(Matcher(stems).match)
+        for batch in batches:
+            counts: Counter = Counter()
+            for text, label in zip(*(c.to_pylist() for c in batch.columns)):
+                near = {bare(w) for w in set((text or "").split()) if cache[w][1]}
+                counts.update(dict.fromkeys(near, -1 if label == 1 else 1))
+            yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], names=["word", "clean"])
+
+    sums = sample.select("text", "label").mapInArrow(run, "word string, clean long").groupBy("word").agg(F.sum("clean").alias("clean"))
+    return frozenset(r["word"] for r in sums.where("clean > 0").collect())
+
+
 def logistic_weights(found: np.ndarray, labels: np.ndarray, penalty: float = 0.1) -> np.ndarray:
     """Weights of a logistic model with a small quadratic penalty, by Newton's method; the constant is the last."""
     x, at = np.column_stack((found, np.ones(len(found)))), np.zeros(found.shape[1] + 1)
@@ -233,15 +265,16 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = TR
     """Fit lexicon and model to at most ``rows`` labelled documents. Without labels all texts get the score 0.5."""
     sample = labelled_sample(docs, labels, label, rows, id_col, text_col).withColumn("part", F.pmod(F.xxhash64("_id", F.lit(1)), F.lit(3)))
     stems = dict.fromkeys(KNOWN, KNOWN_WEIGHT) | mine_stems(sample.where("part > 0"))
+    ordinary = ordinary_words(sample.where("part > 0"), stems)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = WordCache(Matcher(stems).match)
+        cache = WordCache(Matcher(stems, ordinary).match)
         for batch in batches:
             found = _evidence_of(batch.column(0).to_pylist(), cache)
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.list_(pa.float64())), batch.column(1)], names=["found", "label"])
 
     rest = sample.where("part = 0").select("text", "label").mapInArrow(run, "found array<double>, label int").toArrow()
-    model = Model(stems)
+    model = Model(stems, ordinary=ordinary)
     if len(rest):
         model.weights = logistic_weights(np.array(rest["found"].to_pylist()), rest["label"].to_numpy().astype(float))
     return model
@@ -253,7 +286,7 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = WordCache(Matcher(shared.value.stems).match)
+        cache = WordCache(Matcher(shared.value.stems, shared.value.ordinary).match)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
