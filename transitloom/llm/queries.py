@@ -12,7 +12,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitloom.llm import bpe, exact_duplicates, extraction, near_duplicates, neighbours, packing, passages, quality, sharding, toxicity
+from transitloom.llm import (
+    bpe,
+    exact_duplicates,
+    extraction,
+    licenses,
+    near_duplicates,
+    neighbours,
+    packing,
+    passages,
+    periodic_runs,
+    quality,
+    sharding,
+    toxicity,
+)
 from transitloom.llm.frames import send_package
 
 
@@ -98,3 +111,37 @@ def main_page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page."""
     texts = extraction.extract(table(spark, sf_dir, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def licensed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licenses that every document names or whose notices it holds."""
+    found = licenses.find_licenses(table(spark, sf_dir, "documents"))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("names").cast("long").alias("n_base"),
+        F.array_min("names.start").alias("first_word"),
+        F.array_max("names.start").alias("last_word"),
+        joined(F.col("names.label")).alias("base_labels"),
+        joined(F.concat("names.label", "notices.label")).alias("labels"),
+        F.when(F.size("names") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.share"), F.lit(0.0))).alias("score"),
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of every document, and digests of all its runs and of the text without their repeats."""
+    found = periodic_runs.collapse_runs(docs)
+    best = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    rows = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"), lines.alias("lines"), "collapsed")
+    return rows.select(
+        "doc_id",
+        "n_runs",
+        (-F.col("best.start")).alias("start"),
+        F.col("best.length").alias("length"),
+        (-F.col("best.period")).alias("period"),
+        F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+        F.sha2(F.array_join("lines", ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

@@ -91,9 +91,9 @@ def buffers(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def words_of(data: np.ndarray, bounds: np.ndarray) -> Words:
-    """Find the words of documents that lie one after the other in data."""
-    space = _SPACE[data]
+def words_of(data: np.ndarray, bounds: np.ndarray, between: np.ndarray = _SPACE) -> Words:
+    """Find the words of documents that lie one after the other in data; ``between`` says of each byte whether it parts words."""
+    space = between[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True  # documents end words too
     inside = ~space
@@ -102,14 +102,16 @@ def words_of(data: np.ndarray, bounds: np.ndarray) -> Words:
     return Words(data, start, end, np.searchsorted(start, bounds))
 
 
-def chunks(texts: pa.Array | pa.ChunkedArray, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int, Words]]:
+def chunks(
+    texts: pa.Array | pa.ChunkedArray, size: int = CHUNK_BYTES, between: np.ndarray = _SPACE
+) -> Iterator[tuple[int, int, Words]]:
     """Split a text column into runs of whole documents of about size bytes: first row, last row + 1, words."""
     data, bounds = buffers(texts)
     row = 0
     while row < len(bounds) - 1:
         stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + size, "right")) - 1)
         part = bounds[row : stop + 1]
-        yield row, stop, words_of(data[part[0] : part[-1]], part - part[0])
+        yield row, stop, words_of(data[part[0] : part[-1]], part - part[0], between)
         row = stop
 
 
