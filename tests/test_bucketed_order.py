@@ -1,7 +1,7 @@
-"""Ordered work split into time buckets equals the unsplit order.
+"""Ordered work split into seconds equals the unsplit order.
 
-Rows are made up: one hot group and a few small ones, with tied times,
-times on bucket edges and empty buckets between departures.
+Rows are made up: one hot group and a few small ones, with tied times and
+long breaks between departures.
 """
 
 import random
@@ -25,7 +25,7 @@ def test_gaps_match_plain_ordering(spark):
     df = spark.createDataFrame(rows, "route_id string, stop_id string, trip_id string, dep_s bigint")
     got = sorted(
         (r.stop_id, r.trip_id, r.dep_s, r.gap_s)
-        for r in gaps_to_previous(df, ["route_id", "stop_id"], bucket_s=3600).collect()
+        for r in gaps_to_previous(df, ["route_id", "stop_id"]).collect()
     )
     want = []
     for stop in {r[1] for r in rows}:
@@ -37,7 +37,7 @@ def test_gaps_match_plain_ordering(spark):
 def test_positional_rank_matches_plain_ordering(spark):
     rows = [r for r in _rows() if r[1] == "hot"]
     df = spark.createDataFrame(rows, "route_id string, stop_id string, trip_id string, dep_s bigint")
-    got = sorted((r.rank_pos, r.dep_s, r.trip_id) for r in positional_rank(df, "dep_s", ["trip_id", "stop_id"], 600).collect())
+    got = sorted((r.rank_pos, r.dep_s, r.trip_id) for r in positional_rank(df, "dep_s", ["trip_id", "stop_id"]).collect())
     ordered = sorted(rows, key=lambda r: (r[3], r[2], r[1]))
     assert [(d, t) for _, d, t in got] == [(r[3], r[2]) for r in ordered]
     assert [p for p, _, _ in got] == list(range(1, len(rows) + 1))

@@ -2,9 +2,10 @@
 
 from transitloom.functions.parsing import (
     clock_label,
+    decimal_number,
     is_valid_day,
     sequence_number,
     service_seconds,
 )
 
-__all__ = ["clock_label", "is_valid_day", "sequence_number", "service_seconds"]
+__all__ = ["clock_label", "decimal_number", "is_valid_day", "sequence_number", "service_seconds"]

@@ -16,6 +16,9 @@ SERVICE_TIME_PATTERN = r"^([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])\z"
 # A stop sequence: an optionally signed ASCII integer, white space around it allowed.
 SEQUENCE_PATTERN = r"^\s*([+-]?[0-9]+)\s*\z"
 
+# A plain decimal number, without exponent; white space around it allowed.
+DECIMAL_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
+
 # A calendar day written as yyyyMMdd.
 DAY_PATTERN = r"^[0-9]{8}\z"
 
@@ -44,6 +47,12 @@ def sequence_number(c: str | Column) -> Column:
     return F.regexp_extract(_col(c), SEQUENCE_PATTERN, 1).try_cast("int")
 
 
+def decimal_number(c: str | Column) -> Column:
+    """A plain decimal number read as a double, or null for any other text."""
+    c = _col(c)
+    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
+
+
 def clock_label(seconds: str | Column, with_seconds: bool = False) -> Column:
     """Wall-clock label of service-day seconds: ``HH:MM`` or ``HH:MM:SS``.
 

@@ -273,20 +273,16 @@ def transfer_options(arrivals: DataFrame, departures: DataFrame, min_s: int, max
     ).drop("copy")
 
 
-def positional_rank(df: DataFrame, time_col: str, tie_cols: list[str], bucket_s: int = 600) -> DataFrame:
+def positional_rank(df: DataFrame, time_col: str, tie_cols: list[str]) -> DataFrame:
     """1-based rank of every row by ``time_col`` then ``tie_cols``, as ``rank_pos``.
 
-    Rows are numbered within time buckets and offset by the sizes of all
-    earlier buckets, so no task holds more than one bucket's rows.
+    Rows are numbered within their second and offset by the running total of
+    all earlier seconds, so no task orders more than one second. The totals
+    have one row for each second of a service day.
     """
-    bucketed = df.withColumn("bucket", F.floor(F.col(time_col) / bucket_s))
-    sizes = bucketed.groupBy("bucket").agg(F.count("*").alias("size"))
-    offsets = sizes.select(
-        "bucket",
-        (F.sum("size").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")).alias("offset"),
-    )
-    inner = Window.partitionBy("bucket").orderBy(F.col(time_col), *[F.col(c).asc_nulls_first() for c in tie_cols])
-    numbered = bucketed.withColumn("in_bucket", F.row_number().over(inner))
-    return numbered.join(offsets, "bucket").withColumn("rank_pos", (F.col("offset") + F.col("in_bucket")).cast("bigint")).drop(
-        "bucket", "in_bucket", "offset"
-    )
+    sizes = df.groupBy(time_col).agg(F.count("*").alias("size"))
+    running = F.sum("size").over(Window.orderBy(time_col).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    offsets = sizes.select(time_col, (running - F.col("size")).alias("offset"))
+    inner = Window.partitionBy(time_col).orderBy(*[F.col(c).asc_nulls_first() for c in tie_cols])
+    numbered = df.withColumn("in_second", F.row_number().over(inner)).join(offsets, time_col)
+    return numbered.withColumn("rank_pos", (F.col("offset") + F.col("in_second")).cast("bigint")).drop("in_second", "offset")

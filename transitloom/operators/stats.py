@@ -2,8 +2,9 @@
 
 Aggregations are algebraic or sketch-based so that Spark combines them map
 side: a hot stop or a busy route adds rows to a partial aggregate, not to
-one task. Where an order within a group is needed (headways), the group is
-cut into time buckets and only a bucket-level summary crosses buckets.
+one task. Where an order within a group is needed (headways), only the rows of
+one second are ordered together; the order of the seconds comes from a table
+with one row for each.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from transitloom.functions import sequence_number, service_seconds
+from transitloom.functions import decimal_number, sequence_number, service_seconds
 from transitloom.operators.timetable import STOP_TIME_COLUMNS, call_order, call_order_key
 
 
@@ -71,39 +72,34 @@ def route_service_span(durations: DataFrame) -> DataFrame:
     )
 
 
-def gaps_to_previous(df: DataFrame, group: list[str], bucket_s: int = 3600) -> DataFrame:
+def gaps_to_previous(df: DataFrame, group: list[str]) -> DataFrame:
     """``gap_s``: each row's ``dep_s`` minus the previous row's in its group.
 
     Rows are ordered by ``dep_s`` then ``trip_id``; the first row of a group
-    has no gap and is dropped. The ordered window runs per (group, time
-    bucket), so a hot group is spread over many tasks; the first row of a
-    bucket takes the last departure of the nearest earlier bucket from a
-    summary that holds one row per bucket.
+    has no gap and is dropped. Of the rows of one second only the first can
+    have a gap, so no task orders more than one second of a group, however
+    hot it is. The second before comes from a table with one row for each
+    second that the group uses. Both sides read the same exchange, so the
+    rows are made once.
     """
-    bucketed = df.withColumn("bucket", F.floor(F.col("dep_s") / bucket_s))
-    inner = Window.partitionBy(*group, "bucket").orderBy("dep_s", "trip_id")
-    whole_bucket = Window.partitionBy(*group, "bucket")
-    with_prev = bucketed.withColumn("prev_in_bucket", F.lag("dep_s").over(inner)).withColumn(
-        "bucket_last", F.max("dep_s").over(whole_bucket)
-    )
-    summary = with_prev.select(*group, "bucket", "bucket_last").distinct()
-    previous_bucket = summary.select(
-        *group, "bucket", F.lag("bucket_last").over(Window.partitionBy(*group).orderBy("bucket")).alias("prev_bucket_last")
-    )
-    joined = with_prev.join(previous_bucket, [*group, "bucket"])
-    prev = F.coalesce(F.col("prev_in_bucket"), F.col("prev_bucket_last"))
-    return joined.withColumn("prev_dep_s", prev).where(F.col("prev_dep_s").isNotNull()).withColumn(
-        "gap_s", F.col("dep_s") - F.col("prev_dep_s")
-    )
-
-
-def stop_headways(calls: DataFrame, trips: DataFrame, bucket_s: int = 3600) -> DataFrame:
+    rows = df.select(*group, "trip_id", "dep_s").repartition(*group, "dep_s")
+    seconds = rows.groupBy(*group, "dep_s").agg(F.min("trip_id").alias("first_trip"))
+    before = F.lag("dep_s").over(Window.partitionBy(*group).orderBy("dep_s"))
+    seconds = seconds.select(*group, "dep_s", "first_trip", before.alias("prev_dep_s"))
+    rank = F.row_number().over(Window.partitionBy(*group, "dep_s").orderBy(F.col("trip_id").asc_nulls_last()))
+    # first_trip takes part, so that both sides need the same columns of the exchange
+    first = (F.col("rank") == 1) & F.col("first_trip").eqNullSafe(F.col("trip_id"))
+    gap = F.when(first, F.col("dep_s") - F.col("prev_dep_s")).otherwise(F.lit(0)).cast("bigint")
+    gaps = rows.withColumn("rank", rank).join(seconds, [*group, "dep_s"]).withColumn("gap_s", gap)
+    return gaps.where(F.col("gap_s").isNotNull()).select(*group, "trip_id", "dep_s", "gap_s")
+
+
+def stop_headways(calls: DataFrame, trips: DataFrame) -> DataFrame:
     """Gaps between consecutive departures of one route at one stop."""
     routed = calls.join(trips.select("trip_id", "route_id"), "trip_id").where(
         F.col("dep_s").isNotNull() & F.col("stop_id").isNotNull() & F.col("route_id").isNotNull()
     )
-    gaps = gaps_to_previous(routed.select("route_id", "stop_id", "trip_id", "dep_s"), ["route_id", "stop_id"], bucket_s)
-    return gaps.select("route_id", "stop_id", "trip_id", "dep_s", "gap_s")
+    return gaps_to_previous(routed, ["route_id", "stop_id"])
 
 
 def consecutive_segments(calls: DataFrame) -> DataFrame:
@@ -176,14 +172,10 @@ def named_stop_locations(stop_aliases: DataFrame, stops: DataFrame) -> DataFrame
 
     Only plain decimal numbers count as coordinates.
     """
-
-    def decimal(name: str) -> Column:
-        return F.when(F.col(name).rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"), F.col(name).try_cast("double"))
-
     located = stops.select(
         "stop_id",
-        decimal("stop_lat").alias("lat"),
-        decimal("stop_lon").alias("lon"),
+        decimal_number("stop_lat").alias("lat"),
+        decimal_number("stop_lon").alias("lon"),
     ).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     ids = stop_aliases.select("network", "stop", "stop_id").distinct()
     joined = ids.join(located, "stop_id", "left")

@@ -119,6 +119,42 @@ def ordered_stop_times(calls: DataFrame) -> DataFrame:
     return calls.withColumn("pos", F.row_number().over(w))
 
 
+def filled_stop_times(stop_times: DataFrame) -> DataFrame:
+    """Every call of the feed with a time: its own, or one estimated from the calls around it.
+
+    ``stop_times`` are raw rows; exact repeats count once and rows without a
+    trip id are left out. A call's own time is its departure, else its
+    arrival. A call without one takes the nearest calls of its trip that have
+    one, before and after it, and the share of the way between them that its
+    position marks, rounded down to a second; without either neighbour it
+    stays null. Times that run backwards are not mended. Columns: ``trip_id,
+    pos, stop_id, time_s, estimated``.
+
+    All lookups share one window, so the rows are hashed and sorted on the
+    trip once.
+    """
+    rows = stop_times.select(*STOP_TIME_COLUMNS).where(F.col("trip_id").isNotNull()).repartition("trip_id").distinct()
+    calls = rows.select(
+        "trip_id", "stop_id", "departure_time", "arrival_time",
+        sequence_number("stop_sequence").alias("seq"),
+        F.coalesce(service_seconds("departure_time"), service_seconds("arrival_time")).alias("own"),
+    )
+    order = ", ".join(f"{c} NULLS FIRST" for c in ("seq", "departure_time", "stop_id", "arrival_time"))
+    w = f"OVER (PARTITION BY trip_id ORDER BY {order})"
+    placed = calls.withColumn("pos", F.expr(f"row_number() {w}"))
+    known = placed.withColumn("known", F.when(F.col("own").isNotNull(), F.struct("pos", "own")))
+    around = known.withColumns({"a": F.expr(f"lag(known) IGNORE NULLS {w}"), "b": F.expr(f"lead(known) IGNORE NULLS {w}")})
+    step = (F.col("b.own") - F.col("a.own")) * (F.col("pos") - F.col("a.pos")) / (F.col("b.pos") - F.col("a.pos"))
+    guess = (F.col("a.own") + F.floor(step)).cast("bigint")
+    return around.select(
+        "trip_id",
+        "pos",
+        "stop_id",
+        F.coalesce("own", guess).alias("time_s"),
+        (F.col("own").isNull() & guess.isNotNull()).alias("estimated"),
+    )
+
+
 def nest_timetables(named_calls: DataFrame, keys: list[str]) -> DataFrame:
     """One row per trip with its ordered ``stops`` list of ``(stop, time)``.
 

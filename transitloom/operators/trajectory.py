@@ -10,7 +10,7 @@ with ``valid_from_s <= t < to_s``, so no ranking step is needed.
 Each segment therefore owns a half-open interval of instants, disjoint from
 the other segments of its trip. Instants are matched to intervals either by
 generating the grid points inside each interval (a regular grid needs no
-join at all) or by an equi-join on a time bucket followed by the exact
+join at all) or by an equi-join on nested time ranges followed by the exact
 predicate (any table of instants); neither compares all pairs.
 """
 
@@ -134,31 +134,44 @@ def on_grid(segments: DataFrame, grid_start: int, grid_end: int, step: int) -> D
     )
 
 
-def at_instants(segments: DataFrame, instants: DataFrame, bucket_s: int = 3600) -> DataFrame:
-    """Match segments to any table of instants (column ``t_s``, integer seconds).
+# Lengths in seconds of the nested time ranges that match instants with segments: each twice the one before.
+RANGES = tuple(1 << k for k in range(4, 13))
 
-    An interval join: segments are spread over the time buckets they cover,
-    each instant has one bucket, and the equi-join on the bucket is followed
-    by the exact predicate. A segment rarely covers more than two buckets,
-    and an instant matches at most one segment per trip.
+
+def at_instants(segments: DataFrame, instants: DataFrame) -> DataFrame:
+    """Match segments to any table of instants (column ``t_s``, seconds, whole or fractional).
+
+    An interval join on nested time ranges of 16 seconds to 68 minutes. A
+    segment takes the shortest ranges that are as long as itself, so it lies
+    in one or two of them (in a few more if it lasts for hours); an instant
+    stands in one range of each length. The equi-join on the range is followed
+    by the exact predicate: ``valid_from_s <= t < to_s`` and ``start_s < t <
+    end_s``. There are thousands of keys and none holds a large share of
+    either side, and a segment meets few instants that it doesn't match.
     """
-    iv = _interval(segments)
-    spread = iv.withColumn(
-        "bucket",
-        F.explode(F.sequence(F.floor(F.col("lo") / bucket_s).cast("bigint"), F.floor(F.col("hi") / bucket_s).cast("bigint"))),
-    )
-    points = instants.select(F.col("t_s").cast("bigint").alias("t_s")).distinct().withColumn(
-        "bucket", F.floor(F.col("t_s") / bucket_s).cast("bigint")
+    spans = segments.withColumn("lo", F.greatest("valid_from_s", "start_s")).withColumn("hi", F.least("to_s", "end_s"))
+    fitting = F.lit(RANGES[-1])
+    for length in reversed(RANGES[:-1]):
+        fitting = F.when(F.col("hi") - F.col("lo") <= length, F.lit(length)).otherwise(fitting)
+    ranges = F.sequence(F.floor(F.col("lo") / F.col("length")), F.floor((F.col("hi") - 1) / F.col("length")))
+    spread = spans.where("lo < hi").withColumn("length", fitting).withColumn("range", F.explode(ranges))
+    kind = "bigint" if instants.schema["t_s"].dataType.typeName() in ("byte", "short", "integer", "long") else "double"
+    points = (
+        instants.select(F.col("t_s").cast(kind))
+        .where(F.col("t_s").isNotNull())
+        .distinct()
+        .withColumn("length", F.explode(F.array(*map(F.lit, RANGES))))
+        .withColumn("range", F.floor(F.col("t_s") / F.col("length")))
     )
-    joined = spread.join(points, "bucket").where((F.col("t_s") >= F.col("lo")) & (F.col("t_s") <= F.col("hi")))
-    return joined.drop("bucket", "lo", "hi")
+    t = F.col("t_s")
+    inside = (F.col("valid_from_s") <= t) & (t < F.col("to_s")) & (F.col("start_s") < t) & (t < F.col("end_s"))
+    return spread.join(points, ["length", "range"]).where(inside).drop("length", "range", "lo", "hi")
 
 
 def instants_table(spark, instants) -> DataFrame:
-    """A one-column ``t_s`` table from a list of instants, which are whole seconds."""
-    if any(int(t) != t for t in instants):
-        raise ValueError("instants are whole seconds of the service day")
-    return spark.createDataFrame([(int(t),) for t in instants], "t_s bigint")
+    """A one-column ``t_s`` table from a list of instants in seconds; whole numbers unless one has a fraction."""
+    whole = all(int(t) == t for t in instants)
+    return spark.createDataFrame([(int(t) if whole else float(t),) for t in instants], f"t_s {'bigint' if whole else 'double'}")
 
 
 def trips_under_way(matched: DataFrame) -> DataFrame:

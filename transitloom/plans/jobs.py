@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitloom.functions import clock_label
-from transitloom.operators import diagram, quality, selection, stats, timetable, trajectory
+from transitloom.operators import diagram, places, quality, selection, stats, timetable, trajectory, transfers
 from transitloom.operators import network as network_ops
 from transitloom.plans import archive, day_map, extract
 from transitloom.plans import timetables as tt
-from transitloom.sources import documents
+from transitloom.sources import array_files, documents
 from transitloom.session import run_dir, work_dir
 from transitloom.streaming import jobs as stream_jobs
 from transitloom.sources.feed import FEED_COLUMNS, read_feed, read_table
@@ -215,7 +215,7 @@ def call_axis_coords_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return calls.join(coords, ["network", "stop"], "left").select("network", "trip_id", "call_idx", "stop", "coord")
 
 
-def vehicle_positions_job(spark: SparkSession, feed_dir: str, instants: Sequence[int] = INSTANTS) -> DataFrame:
+def vehicle_positions_job(spark: SparkSession, feed_dir: str, instants: Sequence[float] = INSTANTS) -> DataFrame:
     """Position and direction of every vehicle under way at the instants."""
     segments = trajectory.segment_windows(_calls(spark, feed_dir))
     matched = trajectory.at_instants(segments, trajectory.instants_table(spark, instants))
@@ -563,10 +563,7 @@ def timetable_documents_write_job(spark: SparkSession, feed_dir: str, target: st
     entries = _entries(spark, feed_dir).withColumn("grp", F.coalesce("type", "network"))
     target = target or run_dir(spark, "timetable-documents")
     documents.write_timetable_documents(entries, target, "grp")
-    written = documents.read_timetable_documents(spark, target, group_column="grp")
-    return written.groupBy("grp").agg(
-        F.count("*").alias("n_entries"), F.sum(F.size("stops")).cast("bigint").alias("n_calls")
-    )
+    return documents.count_entries(documents.read_timetable_documents(spark, target, group_column="grp"), "grp")
 
 
 def timetable_json_export_job(
@@ -674,6 +671,46 @@ def service_day_changes_job(spark: SparkSession, feed_dir: str, before: str = DA
 TRIP_IDS = ("200000001", "200000010", "200000200", "200000400", "200000800", "200001000")
 
 
+def filled_stop_times_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every call of the feed with its own time, or one estimated from the calls around it."""
+    return timetable.filled_stop_times(read_feed(spark, feed_dir).stop_times)
+
+
+def walking_transfers_job(spark: SparkSession, feed_dir: str, limit_m: float = 500.0) -> DataFrame:
+    """All pairs of stops close enough to change between on foot."""
+    return places.walking_transfers(_stops(spark, feed_dir), limit_m)
+
+
+def train_bus_travel_times_job(
+    spark: SparkSession,
+    feed_dir: str,
+    day: str = DAY,
+    routes: Sequence[str] = ROUTES,
+    station_ids: Sequence[str] = STATION_IDS,
+    hub: str = HUB_STOP,
+) -> DataFrame:
+    """Travel times from each train station to each stop of the bus routes, with a change at the shared station."""
+    feed = read_feed(spark, feed_dir)
+    trains, buses = tt.station_timetables(feed, day, station_ids, TRAIN), tt.route_timetables(feed, day, routes, BUS)
+    return transfers.linked_travel_times(trains, buses, hub)
+
+
+def timetable_array_files_job(
+    spark: SparkSession, feed_dir: str, day: str = DAY, station_ids: Sequence[str] = STATION_IDS, target: str | None = None
+) -> DataFrame:
+    """Publish a day's timetables as a viewer loads them: a JSON array file for each route and one for the station's trains.
+
+    Writes to ``day=<day>`` under ``target``, by default a new folder of the session's work folder, and
+    counts what the files hold: ``grp, n_entries, n_calls``.
+    """
+    folder = extract.day_folder(target or run_dir(spark, "timetable-arrays"), day)
+    feed = read_feed(spark, feed_dir)
+    buses = tt.all_trip_timetables(feed, day, BUS).select(F.col("route_id").alias("grp"), "trip_id", "stops")
+    trains = tt.station_timetables(feed, day, station_ids, TRAIN).select(F.lit(extract.TRAINS_GROUP).alias("grp"), "trip_id", "stops")
+    array_files.write_array_files(buses.unionByName(trains), folder, "grp")
+    return documents.count_entries(array_files.read_array_files(spark, folder), "grp")
+
+
 def trip_timetables_job(
     spark: SparkSession, feed_dir: str, trip_ids: Sequence[str] = TRIP_IDS, network: str = BUS
 ) -> DataFrame:

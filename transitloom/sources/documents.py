@@ -72,6 +72,11 @@ def write_timetable_documents(df: DataFrame, path: str, group_column: str) -> No
     entries.write.mode("overwrite").partitionBy(group_column).option("ignoreNullFields", False).json(path)
 
 
+def count_entries(entries: DataFrame, *groups: str) -> DataFrame:
+    """Entries and calls of each group: the groups, ``n_entries, n_calls``."""
+    return entries.groupBy(*groups).agg(F.count("*").alias("n_entries"), F.sum(F.size("stops")).cast("bigint").alias("n_calls"))
+
+
 def json_documents(df: DataFrame, group_column: str, entries_per_part: int = 10000) -> DataFrame:
     """Compact JSON array text of each group's entries, in parts of at most
     ``entries_per_part`` entries.
