@@ -41,3 +41,12 @@ def test_positional_rank_matches_plain_ordering(spark):
     ordered = sorted(rows, key=lambda r: (r[3], r[2], r[1]))
     assert [(d, t) for _, d, t in got] == [(r[3], r[2]) for r in ordered]
     assert [p for p, _, _ in got] == list(range(1, len(rows) + 1))
+
+
+def test_a_hot_stop_is_ordered_by_seconds(spark):
+    """All departures of a route at one stop: only the rows of a second are sorted together."""
+    rows = spark.range(200_000).selectExpr(
+        "'r' AS route_id", "'hub' AS stop_id", "concat('t', id) AS trip_id", "id % 80000 + 10000 AS dep_s"
+    )
+    gaps = gaps_to_previous(rows, ["route_id", "stop_id"])
+    assert gaps.groupBy("gap_s").count().orderBy("gap_s").collect() == [(0, 120_000), (1, 79_999)]

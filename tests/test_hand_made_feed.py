@@ -114,6 +114,18 @@ def test_positions_at_instants(spark, feed):
     assert sorted(grid.select(*cols).collect()) == sorted(at.select(*cols).collect())
 
 
+def test_instants_between_seconds(spark, feed):
+    """Made-up instants with fractions, against the plain condition of a trip being under way."""
+    calls = trajectory.entry_calls(_entries(feed))
+    segments = trajectory.segment_windows(calls)
+    instants = [28800 + k * 7.25 for k in range(1200)] + [28800.0, 28800.001, 29039.999, 29040.0, 86279.5, 86759.99]
+    got = trajectory.at_instants(segments, trajectory.instants_table(spark, instants)).collect()
+    spans = trajectory.trip_spans(calls).collect()
+    want = {(r.trip_id, t) for r in spans for t in instants if r.start_s < t < r.end_s}
+    assert {(r.trip_id, r.t_s) for r in got} == want and len(got) == len(want)
+    assert all(r.valid_from_s <= r.t_s < r.to_s for r in got)
+
+
 def test_day_map_from_the_feed(spark, feed, tmp_path):
     axes = spark.createDataFrame(AXES, "network string, stop string, position int")
     slots = spark.createDataFrame(SLOTS, "stop string, side string, slot int")

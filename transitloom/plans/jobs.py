@@ -578,17 +578,22 @@ def timetable_json_export_job(
     One row per document part: ``group, part, n_parts, n_entries, document``.
     """
     day_tables = tt.daily_extract(read_feed(spark, feed_dir), day, routes, station_ids, BUS, TRAIN, extract.TRAINS_GROUP)
-    return documents.json_documents(day_tables, "group")
+    # sizes, numbers and texts each read the extraction, which is made once
+    made = run_dir(spark, "json-export")
+    day_tables.write.parquet(made)
+    return documents.json_documents(spark.read.schema(day_tables.schema).parquet(made), "group")
 
 
-def timetable_archive_job(spark: SparkSession, feed_dir: str, network: str = BUS, target: str | None = None) -> DataFrame:
+def timetable_archive_job(
+    spark: SparkSession, feed_dir: str, network: str = BUS, target: str | None = None, dates: Sequence[str] = ()
+) -> DataFrame:
     """Every trip's named timetable for every service day, as a date-partitioned table.
 
     Writes the archive under ``target``, by default a new folder of the session's work folder and
-    returns it read back.
+    returns it read back. Only missing dates are written, or just the given ``dates``, which replace their partitions.
     """
     target = target or run_dir(spark, "timetable-archive")
-    archive.write_archive(spark, read_feed(spark, feed_dir), target, network)
+    archive.write_archive(spark, read_feed(spark, feed_dir), target, network, dates=list(dates) or None)
     return archive.read_archive(spark, target)
 
 

@@ -91,8 +91,8 @@ class Feed:
         if name not in self._tables:
             try:
                 self._tables[name] = read_table(self._spark, self._folder, name, FEED_COLUMNS[name])
-            except AnalysisException:
-                if name not in self.OPTIONAL:
+            except AnalysisException as error:
+                if name not in self.OPTIONAL or error.getCondition() != "PATH_NOT_FOUND":
                     raise
                 self._tables[name] = None
         return self._tables[name]

@@ -18,7 +18,9 @@ import re
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -73,6 +75,15 @@ def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, in
         yield key, (line for *_, line in lines)
 
 
+def _telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines that can change whether text is quoted, and the first of each block; most lines hold no quotes."""
+    for batch in batches:
+        if len(batch):
+            file, block = (pc.dictionary_encode(batch.column(k)).indices.to_numpy() for k in (1, 2))
+            first = np.append(True, (np.diff(file) != 0) | (np.diff(block) != 0))
+            yield batch.filter(pc.or_(pc.match_substring(batch.column(0), '"'), pa.array(first)))
+
+
 def _blocks(lines: DataFrame) -> tuple[dict[tuple[str, int], bool], dict[str, list[str]]]:
     """How each block begins, inside of quotes or not, and the header of each file.
 
@@ -80,7 +91,7 @@ def _blocks(lines: DataFrame) -> tuple[dict[tuple[str, int], bool], dict[str, li
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (file, block), own in _by_block(batches):
+        for (file, block), own in _by_block(_telling(batches)):
             first, outside, inside = None, False, True
             for line in own:
                 first = line if first is None else first
