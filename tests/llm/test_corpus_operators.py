@@ -194,6 +194,28 @@ def test_matcher_finds_changed_first_letters_and_parts_after_signs():
     assert match("closer") == (0.0, 0.0) and match("l0ser") == (0.0, 4.0)
 
 
+def test_matcher_finds_stems_inside_words():
+    """The words are made up for the test."""
+    match = toxicity.Matcher({"idiot": 4.0, "scum": 3.0}, frozenset({"idiotikon", "schwyzeridiotikon"})).match
+    assert match("Vollidiot") == match("这是idiot文本" * 3) == (0.0, 4.0)
+    assert match("locuscumulus") == match("schwyzeridiotikon") == (0.0, 0.0)
+
+
+def test_neighbours_among_vectors_of_several_lengths(spark):
+    pick = np.random.default_rng(6)
+    rows = [(k, pick.normal(size=(3, 5, 8)[k % 3]).tolist()) for k in range(90)] + [(200, [1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest(vectors, vectors.where("vec_id % 10 = 0"), 4).orderBy("rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    want = {}
+    for q, x in rows[::10]:
+        others = [(-np.dot(x, y), k) for k, y in rows if k != q and len(y) == len(x)]
+        if others:
+            want[q] = [k for _, k in sorted(others)[:4]]
+    assert found == want and len(want) == 9
+
+
 def test_neighbours_are_found(spark, nothing):
     random_rows = np.random.default_rng(3).normal(size=(600, 16))
     rows = [(k, v.tolist()) for k, v in enumerate(random_rows)] + [(k, random_rows[0].tolist()) for k in range(600, 640)]

@@ -42,13 +42,11 @@ COVERED = 0.95
 
 
 def usable(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """(id, v): vectors of the commonest length, without those that are null or zero or have null or non-finite components."""
+    """(id, v): vectors without those that are null or zero or have null or non-finite components."""
     v = F.col("v")
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
     sound = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0)
-    rows = rows.where(F.col("id").isNotNull() & v.isNotNull()).where(sound)
-    size = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("v") == (size["n"] if size else 0))
+    return rows.where(F.col("id").isNotNull() & v.isNotNull()).where(sound)
 
 
 @dataclass
@@ -160,13 +158,22 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
 
     Both inputs have the id and vector columns; ids are long integers. Returns
     (query_id, rank from 1, the id column, score). Unusable vectors take no
-    part on either side. An id that repeats counts once for each different vector.
+    part on either side. Vectors of each length are searched on their own, as
+    others have no inner product with them. An id that repeats counts once for
+    each different vector.
     """
-    rows = usable(vectors, id_col, vector_col)
-    grid = fit_grid(rows, k)
-    if grid is None:
-        return rows.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias(id_col), F.lit(0.0).alias("score")).where("false")
-    asked = usable(queries, id_col, vector_col)
+    rows, asked = usable(vectors, id_col, vector_col), usable(queries, id_col, vector_col)
+    found = rows.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias(id_col), F.lit(0.0).alias("score")).where("false")
+    for size in sorted(r[0] for r in asked.select(F.size("v")).distinct().collect()):
+        alike = rows.where(F.size("v") == size)
+        grid = fit_grid(alike, k)
+        if grid is not None:
+            found = found.unionByName(_nearest(alike, asked.where(F.size("v") == size), grid, k, id_col))
+    return found
+
+
+def _nearest(rows: DataFrame, asked: DataFrame, grid: Grid, k: int, id_col: str) -> DataFrame:
+    """The result of ``nearest`` for vectors and queries (id, v) of one length."""
     shared = rows.sparkSession.sparkContext.broadcast(grid)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

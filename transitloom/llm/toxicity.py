@@ -1,11 +1,14 @@
 """Toxicity: a lexicon trie met with Levenshtein automata, and scores of the words around each hit.
 
-The lexicon holds some known abusive words and stems mined from labelled texts:
-beginnings of words that toxic texts have far more often than others. Its trie and the automata that
+The lexicon holds stems mined from labelled texts: beginnings of words that
+toxic texts have far more often than others. Its trie and the automata that
 accept up to one edit of each stem are intersected into one automaton, which is
 made deterministic state by state as words need it. So inflected, masked and
-misspelled terms are found in one pass over a word's letters. Words are also read from after each sign inside them.
-Ordinary words that are one edit from a stem, as "closer" is from "loser", are told by clean texts that have them.
+misspelled terms are found in one pass over a word's letters. Words are also
+read from after each sign inside them. Stems as they are written count anywhere
+in a word, so they are found in compounds and in text without spaces. Ordinary
+words that hold a stem or are one edit from it, as "closer" is from "loser",
+are told by clean texts that have them.
 
 A hit counts by its context window. In quotation marks, or after a word of
 saying, it counts as quoted; near other hits it counts as abuse. A logistic
@@ -38,13 +41,6 @@ EDITED = 5
 #: Words on each side of a hit that make its context.
 CONTEXT = 6
 
-#: Abusive words that are in every lexicon, with the weight of a stem that labels haven't confirmed.
-KNOWN = (
-    "idiot stupid moron loser scum trash clown pathetic worthless disgusting imbecile bastard "
-    "dummkopf abschaum versager widerlich connard crétin abruti imbécile basura estúpido inútil asqueroso"
-).split()
-KNOWN_WEIGHT = 4.0
-
 QUOTES = frozenset("\"'«»“”„‘’‹›")
 SAYING = frozenset(
     "said says say wrote writes called calls quote quoted quotes word term sagte schrieb nannte zitat wort "
@@ -121,7 +117,10 @@ class Matcher:
         return found
 
     def match(self, word: str) -> tuple[float, float]:
-        """The weights of the heaviest stem that begins the word, or a part of it after a sign, as written, and of the heaviest within one edit."""
+        """The weight of the heaviest stem that begins the word, or a part of it after a sign, as written, and of the heaviest other one.
+
+        Others are within one edit of such a beginning, or written inside the word.
+        """
         word, exact, near = bare(word), 0.0, 0.0
         begins = [0]
         if not word.isalnum():
@@ -135,7 +134,20 @@ class Matcher:
                     break
                 hit = self.hits[state]
                 exact, near = max(exact, hit[0]), max(near, hit[1])
-        return exact, 0.0 if exact or word in self.ordinary else near
+        return exact, 0.0 if exact or word in self.ordinary else max(near, self.within(word))
+
+    def within(self, word: str) -> float:
+        """The weight of the heaviest stem of some length that is written anywhere in the word."""
+        found = 0.0
+        for begin in range(1, len(word) - EDITED + 1):
+            node = 0
+            for letter in word[begin : begin + self.reach]:
+                node = self.children[node].get(letter, -1)
+                if node < 0:
+                    break
+                if self.length[node] >= EDITED:
+                    found = max(found, self.weight[node])
+        return found
 
 
 def evidence(words: list[str], hits: list[tuple[float, float]]) -> list[float]:
@@ -264,7 +276,7 @@ def logistic_weights(found: np.ndarray, labels: np.ndarray, penalty: float = 0.1
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = TRAIN_ROWS, id_col: str = "doc_id", text_col: str = "text") -> Model:
     """Fit lexicon and model to at most ``rows`` labelled documents. Without labels all texts get the score 0.5."""
     sample = labelled_sample(docs, labels, label, rows, id_col, text_col).withColumn("part", F.pmod(F.xxhash64("_id", F.lit(1)), F.lit(3)))
-    stems = dict.fromkeys(KNOWN, KNOWN_WEIGHT) | mine_stems(sample.where("part > 0"))
+    stems = mine_stems(sample.where("part > 0"))
     ordinary = ordinary_words(sample.where("part > 0"), stems)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
