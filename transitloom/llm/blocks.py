@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from typing import NamedTuple
 
 #: Elements that begin a new block.
@@ -33,7 +34,7 @@ _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Block(NamedTuple):
-    """A block's text, with white space turned into single spaces, the names on its path, and the share of its text in links."""
+    """A block's text, with white space turned into single spaces, the different names on its path, and the share of its text in links."""
 
     text: str
     path: tuple[str, ...]
@@ -48,10 +49,15 @@ def names_of(tag: str, attributes: str) -> tuple[str, ...]:
     return (tag, *dict.fromkeys("." + w.lower() for w in found))
 
 
-def blocks_of(page: str) -> list[Block]:
-    """The text blocks of a page in order. Broken markup is read as far as it goes."""
+def blocks_of(page: str, known: frozenset[str] | None = None) -> list[Block]:
+    """The text blocks of a page in order. Broken markup is read as far as it goes.
+
+    Of the names on a path only ``known`` ones are kept, if given. Elements
+    then share their paths, so unclosed ones cost no more than others.
+    """
     out: list[Block] = []
-    opened: list[tuple[str, tuple[str, ...]]] = []
+    opened: list[tuple[str, tuple[str, ...]]] = []  # each with the names down to it
+    count: Counter[str] = Counter()  # of the opened tags
     texts: list[str] = []
     links = hidden = anchors = 0
     at = 0
@@ -60,14 +66,16 @@ def blocks_of(page: str) -> list[Block]:
         nonlocal links
         text = " ".join("".join(texts).split())
         if text:
-            out.append(Block(text, tuple(n for _, names in opened for n in names), min(1.0, links / len(text))))
+            out.append(Block(text, opened[-1][1] if opened else (), min(1.0, links / len(text))))
         texts.clear()
         links = 0
 
     def leave(level: int) -> None:
         nonlocal hidden, anchors
-        hidden -= sum(t in HIDDEN for t, _ in opened[level:])
-        anchors -= sum(t == "a" for t, _ in opened[level:])
+        for t, _ in opened[level:]:
+            hidden -= t in HIDDEN
+            anchors -= t == "a"
+            count[t] -= 1
         del opened[level:]
 
     while at < len(page):
@@ -92,13 +100,12 @@ def blocks_of(page: str) -> list[Block]:
         elif tag == "br":
             texts.append(" ")
         if match[1] or match[4]:
-            level = next((k for k in range(len(opened) - 1, -1, -1) if opened[k][0] == tag), None)
-            if level is not None:
-                leave(level)
+            if count[tag]:
+                leave(next(k for k in range(len(opened) - 1, -1, -1) if opened[k][0] == tag))
         elif tag not in VOID:
             if tag == "body" and hidden:
                 leave(next(k for k, (t, _) in enumerate(opened) if t in HIDDEN))  # the head was left open
-            if tag in SIBLINGS:
+            if tag in SIBLINGS and any(count[t] for t in SIBLINGS[tag].split()):
                 for k in range(len(opened) - 1, -1, -1):
                     if opened[k][0] in SIBLINGS[tag].split():
                         leave(k)
@@ -110,7 +117,10 @@ def blocks_of(page: str) -> list[Block]:
                 end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
                 at = end.end() if end else len(page)
             elif not attributes.endswith("/") or tag in BLOCKS:
-                opened.append((tag, names_of(tag, attributes)))
+                above = opened[-1][1] if opened else ()
+                new = [n for n in names_of(tag, attributes) if n not in above and (known is None or n in known)]
+                opened.append((tag, (*above, *new) if new else above))
+                count[tag] += 1
                 hidden += tag in HIDDEN
                 anchors += tag == "a"
     close()

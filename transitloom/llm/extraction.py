@@ -1,8 +1,8 @@
 """Main text of web pages: a recurrent network labels every block with the whole page in view.
 
-A page is a sequence of text blocks. Each block becomes a vector: the hashed
-names on its path of elements, its hashed words, its length and its share of
-link text. A bidirectional LSTM reads the sequence, so that each block is judged
+A page is a sequence of text blocks. Each block becomes a vector: which of the
+names that layouts use are on its path of elements, its hashed words, its length
+and its share of link text. Names that no layout uses say nothing. A bidirectional LSTM reads the sequence, so that each block is judged
 by what comes before and after it, and the blocks that it calls main text are
 joined.
 
@@ -27,34 +27,42 @@ from pyspark.sql import functions as F
 from transitloom.llm.blocks import Block, blocks_of
 from transitloom.llm.words import chunks
 
-#: Sizes of the vectors for names and words, and of the network's state in each direction.
-NAMES, WORDS, STATE = 48, 12, 16
+#: Sizes of the vectors for words, and of the network's state in each direction.
+WORDS, STATE = 12, 16
 #: Pages that lend their words to the layouts, and the layouts trained on.
 SAMPLE, LAYOUTS = 200, 1600
 
 #: How pages wrap their main text, and other parts by kind. A name with a dot stands in a class or id.
-MAIN = ["article", "main", "main article", "div .content", "div .post .content", "div .entry .content", "section .article .body", "div .story", "div .main .text", "main div .article", "div .page article"]
+MAIN = [
+    "article", "main", "main article", "div .content", "div .post .content", "div .entry .content", "section .article .body", "div .story",
+    "div .main .text", "main div .article", "div .page article", "div .post div .entry", "article .post div .entry .content", "div .blog .post",
+    "main .content", "div .text", "div .body", "table tr td", "table tr td .content", "div .description", "div .message .body", "div", "section", "",
+]
 OTHER = {
-    "menu": ["nav ul li", "nav", "div .menu ul li", "ul .nav li", "header nav a", "div .navigation li", "div .breadcrumb", "nav ol li"],
-    "header": ["header", "div .header", "header div .logo", "div .site .header p", "div .masthead"],
-    "advert": ["div .ad", "div .ads", "div .advert", "aside .advertisement", "div .banner", "div .sponsored p", "div .promo"],
-    "notice": ["div .cookie .notice", "div .cookies p", "div .notice", "div .consent", "div .alert", "dialog p", "div .newsletter p", "div .popup"],
-    "form": ["form", "form label", "form p", "form div button", "form select option", "form fieldset legend", "div .search form"],
-    "sidebar": ["aside", "aside p", "aside ul li", "div .sidebar p", "div .sidebar ul li", "div .related li", "div .widget", "div .share"],
-    "comments": ["div .comments p", "section .comments div .comment p", "ol .comment .list li", "div .comment", "div .comments h3", "ul .comments li p", "div .replies p", "section .discussion p"],
-    "footer": ["footer", "footer p", "div .footer", "footer ul li", "div .copyright", "footer div p"],
+    "menu": ["nav ul li", "nav", "div .menu ul li", "ul .nav li", "header nav a", "div .navigation li", "div .breadcrumb", "nav ol li", "table tr td .menu", "div .navbar ul li", "div .toc ul li", "ul .menu li", "ul li"],
+    "header": ["header", "div .header", "header div .logo", "div .site .header p", "div .masthead", "div .top .bar", "header .site .title", "div .banner h2"],
+    "advert": ["div .ad", "div .ads", "div .advert", "aside .advertisement", "div .banner", "div .sponsored p", "div .promo", "aside", "div .advertisement p", "ins .adsbygoogle", "div .sponsor"],
+    "notice": ["div .cookie .notice", "div .cookies p", "div .notice", "div .consent", "div .alert", "dialog p", "div .newsletter p", "div .popup", "div .cookie .banner p", "div .subscribe p", "div .modal p", "div .gdpr"],
+    "form": ["form", "form label", "form p", "form div button", "form select option", "form fieldset legend", "div .search form", "button", "label"],
+    "sidebar": ["aside", "aside p", "aside ul li", "div .sidebar p", "div .sidebar ul li", "div .related li", "div .widget", "div .share", "section .related h2", "div .recommended li", "div .social li", "table tr td .sidebar", "div .widget ul li", "aside h3"],
+    "comments": ["div .comments p", "section .comments div .comment p", "ol .comment .list li", "div .comment", "div .comments h3", "ul .comments li p", "div .replies p", "section .discussion p", "div .respond h3", "article .comment p", "div .reviews p"],
+    "footer": ["footer", "footer p", "div .footer", "footer ul li", "div .copyright", "footer div p", "table tr td .footer", "div .bottom p", "div .legal"],
 }
-_INSIDE = ["p", "p", "p", "p", "h2", "h3", "ul li", "blockquote p", "div p", "section p", "table tr td", "pre", "figure figcaption", ""]
+_INSIDE = ["p", "p", "p", "p", "h2", "h3", "ul li", "ol li", "blockquote p", "div p", "section p", "table tr td", "pre", "figure figcaption", "dl dd", ""]
+_OUTER = [(), (), ("div", ".page"), ("div", ".wrapper"), ("div", ".container"), ("div", ".site"), ("div",), ("div", ".main")]
 
-
-@lru_cache(maxsize=50_000)
-def _name_vector(name: str) -> np.ndarray:
-    return np.random.default_rng(zlib.crc32(name.encode())).choice([-0.5, 0.5], NAMES)
+#: All names that layouts use; each has its place in a block's vector.
+KNOWN = sorted({n for path in (*MAIN, *_INSIDE, *(p for kind in OTHER.values() for p in kind)) for n in path.split()} | {n for o in _OUTER for n in o} | {"h1", "header"})
+NAMES = len(KNOWN)
+_PLACE = {name: k for k, name in enumerate(KNOWN)}
+_KNOWN = frozenset(KNOWN)
 
 
 @lru_cache(maxsize=50_000)
 def _path_vector(path: tuple[str, ...]) -> np.ndarray:
-    return sum((_name_vector(name) for name in sorted(set(path))), np.zeros(NAMES))
+    out = np.zeros(NAMES)
+    out[[_PLACE[name] for name in path if name in _PLACE]] = 1
+    return out
 
 
 _WORD_VECTORS = np.random.default_rng(3).choice([-1.0, 1.0], (4096, WORDS))
@@ -91,13 +99,13 @@ def layout(random: np.random.Generator, words: list[str]) -> tuple[list[Block],
             long = random.random() < 0.3 and kind in ("comments", "sidebar", "advert", "footer", "notice")
             add(path, 0, random.integers(10, 60) if long else random.integers(1, 12), float(kind == "menu" or random.random() < 0.3))
 
-    outer = [(), (), ("div", ".page"), ("div", ".wrapper"), ("div", ".container")][random.integers(5)]
+    outer = _OUTER[random.integers(len(_OUTER))]
     for kind in ("header", "menu", "notice", "advert", "form"):
         if random.random() < 0.5:
             other(kind)
     if random.random() < 0.2:
         other("sidebar")
-    main = str(random.choice(MAIN, p=[0.3, *[0.7 / (len(MAIN) - 1)] * (len(MAIN) - 1)]))
+    main = str(random.choice(MAIN, p=[0.2, *[0.8 / (len(MAIN) - 1)] * (len(MAIN) - 1)]))
     if random.random() < 0.8:
         add(f"{main} {'header ' if random.random() < 0.1 else ''}h1", 1, random.integers(1, 14))
     for _ in range(random.integers(0 if labels and labels[-1] else 1, 14)):
@@ -217,7 +225,7 @@ def train(words: list[str], layouts: int = LAYOUTS, rounds: int = 4, seed: int =
 
 def main_texts(pages: list[str | None], network: Labeller) -> list[str]:
     """The main text of each page."""
-    blocks = [blocks_of(p or "") for p in pages]
+    blocks = [blocks_of(p or "", _KNOWN) for p in pages]
     out = [""] * len(pages)
     order = sorted((k for k, b in enumerate(blocks) if b), key=lambda k: len(blocks[k]))
     for at in range(0, len(order), 64):
