@@ -92,3 +92,30 @@ def trip_paths(points: DataFrame) -> DataFrame:
         F.size("pts").cast("int").alias("n_points"),
         F.transform("pts", lambda p: F.struct(p["x"].alias("x"), p["y"].alias("y"))).alias("path"),
     )
+
+
+def route_axes(calls: DataFrame) -> DataFrame:
+    """Each route's line of stops, worked out from its own trips: ``route_id, stop, position`` from 0.
+
+    ``calls`` hold ``route_id, trip_id, call_idx, stop``. A trip's pattern
+    lists its stops, each at its first place only. The route takes the pattern
+    that most of its trips have, on a tie the longest, then the smallest.
+    """
+    ordered = F.sort_array(F.collect_list(F.struct("call_idx", "stop")))
+    patterns = calls.groupBy("route_id", "trip_id").agg(F.array_distinct(F.transform(ordered, lambda c: c["stop"])).alias("pattern"))
+    counted = patterns.groupBy("route_id", "pattern").agg(F.count("*").alias("n"))
+    best = counted.groupBy("route_id").agg(F.min(F.struct((-F.col("n")).alias("n"), (-F.size("pattern")).alias("length"), "pattern")).alias("best"))
+    return best.select("route_id", F.posexplode("best.pattern").alias("position", "stop")).select("route_id", "stop", "position")
+
+
+def route_points(calls: DataFrame, axes: DataFrame, t0: int, t1: int) -> DataFrame:
+    """Every call from ``t0`` to ``t1`` as a point of its route's time-distance diagram.
+
+    ``x`` runs from 0 to 1 along the route's line of stops and is null for
+    stops off it; ``y`` runs from 0 to 1 through the time window.
+    """
+    last = F.max("position").over(Window.partitionBy("route_id"))
+    places = axes.select("route_id", "stop", F.when(last == 0, 0.5).otherwise(F.try_divide("position", last)).cast("double").alias("x"))
+    shown = calls.where(F.col("time_s").between(t0, t1))
+    y = ((F.col("time_s") - t0) / F.lit(t1 - t0)).cast("double")
+    return shown.join(places, ["route_id", "stop"], "left").select("route_id", "trip_id", "call_idx", "stop", "time_s", "x", y.alias("y"))

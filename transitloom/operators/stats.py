@@ -351,3 +351,25 @@ def service_day_changes(stop_times: DataFrame, trips: DataFrame, calendar_dates:
         F.sum("on_before").alias("n_before"), F.sum("on_after").alias("n_after")
     )
     return counts.where(F.col("n_before") != F.col("n_after"))
+
+
+def service_day_types(stop_times: DataFrame, trips: DataFrame, days: DataFrame) -> DataFrame:
+    """Which dates of a route have the same timetable: ``route_id, date, first_date, n_dates``.
+
+    ``days`` has the dates of each service. A timetable says how many trips of
+    the route depart at each stop and second; trip and service ids don't
+    matter. ``first_date`` is the earliest date of the same type and
+    ``n_dates`` the number of its dates.
+
+    Timetables are compared by two 64-bit checksums that are sums over their
+    departures. A date's sums are those of its services, so no departure is
+    repeated for each date that it runs on.
+    """
+    calls = stop_times.where(F.col("stop_id").isNotNull()).select("trip_id", "stop_id", service_seconds("departure_time").alias("dep_s"))
+    routed = trips.where(F.col("route_id").isNotNull() & F.col("service_id").isNotNull()).select("trip_id", "route_id", "service_id").distinct()
+    made = calls.where(F.col("dep_s").isNotNull()).join(routed, "trip_id").distinct()
+    checksums = [F.sum(F.xxhash64("stop_id", "dep_s", F.lit(k)).cast("decimal(20,0)")).alias(f"c{k}") for k in (1, 2)]
+    services = made.groupBy("route_id", "service_id").agg(*checksums, F.count("*").alias("n"))
+    dates = services.join(days, "service_id").groupBy("route_id", "date").agg(*[F.sum(c).alias(c) for c in ("c1", "c2", "n")])
+    alike = Window.partitionBy("route_id", "c1", "c2", "n")
+    return dates.select("route_id", "date", F.min("date").over(alike).alias("first_date"), F.count("*").over(alike).alias("n_dates"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from transitloom.functions import clock_label
 from transitloom.operators import diagram, places, quality, selection, stats, timetable, trajectory, transfers
 from transitloom.operators import network as network_ops
-from transitloom.plans import archive, day_map, extract
+from transitloom.plans import archive, day_map, excerpt, extract
 from transitloom.plans import timetables as tt
 from transitloom.sources import array_files, documents
 from transitloom.session import run_dir, work_dir
@@ -686,6 +686,59 @@ def walking_transfers_job(spark: SparkSession, feed_dir: str, limit_m: float = 5
     return places.walking_transfers(_stops(spark, feed_dir), limit_m)
 
 
+def stop_alias_proposals_job(spark: SparkSession, feed_dir: str, network: str = BUS) -> DataFrame:
+    """Names proposed for the stop ids that a network's aliases lack."""
+    return places.stop_alias_proposals(_stops(spark, feed_dir), read_feed(spark, feed_dir).stop_aliases, network)
+
+
+def stop_places_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The place of every stop id, across agencies, platforms and sides of the road."""
+    return places.stop_places(_stops(spark, feed_dir))
+
+
+def service_day_types_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Which service days of a route have the same timetable."""
+    feed = read_feed(spark, feed_dir)
+    return stats.service_day_types(feed.stop_times, feed.trips, selection.service_days(feed.calendar_dates))
+
+
+def route_diagrams_job(spark: SparkSession, feed_dir: str, day: str = DAY, target: str | None = None) -> DataFrame:
+    """The day's time-distance diagram of every route, along a line of stops worked out from the route's own trips.
+
+    Writes ``axes`` and ``points`` under ``target``, by default a new folder of the session's work folder, and
+    returns the points read back.
+    """
+    target = target or run_dir(spark, "route-diagrams")
+    feed, active, calls = _day(spark, feed_dir, day)
+    names = feed.stops.select("stop_id", quality.normalized_name("stop_name").alias("stop"))
+    routed = active.where(F.col("route_id").isNotNull()).select("trip_id", "route_id")
+    named = timetable.ordered_stop_times(calls.join(names, "stop_id").join(routed, "trip_id"))
+    # lines and points both need the named calls, which are made once
+    work_dir(spark)
+    placed = named.select("route_id", "trip_id", (F.col("pos") - 1).alias("call_idx"), "stop", F.col("dep_s").alias("time_s")).checkpoint()
+    diagram.route_axes(placed).write.mode("overwrite").parquet(f"{target}/axes")
+    axes = spark.read.parquet(f"{target}/axes")
+    diagram.route_points(placed, axes, GRID[0], GRID[1]).write.mode("overwrite").parquet(f"{target}/points")
+    return spark.read.parquet(f"{target}/points")
+
+
+def feed_excerpt_job(
+    spark: SparkSession,
+    feed_dir: str,
+    routes: Sequence[str] = ROUTES,
+    station_ids: Sequence[str] = STATION_IDS,
+    target: str | None = None,
+) -> DataFrame:
+    """Cut a small but complete feed out of the whole one: the chosen routes and the trains calling at the station.
+
+    Writes feed files under ``target``, by default a new folder of the session's work folder, replacing an
+    earlier excerpt, and counts their rows: ``tbl, id, n_rows``.
+    """
+    target = target or run_dir(spark, "feed-excerpt")
+    excerpt.write_excerpt(spark, read_feed(spark, feed_dir), target, routes, station_ids)
+    return excerpt.row_counts(spark, target)
+
+
 def train_bus_travel_times_job(
     spark: SparkSession,
     feed_dir: str,
