@@ -241,6 +241,16 @@ def mine_stems(sample: DataFrame) -> dict[str, float]:
         shorter = max((kept[stem[:n]] for n in range(SHORTEST, len(stem)) if stem[:n] in kept), default=0.0)
         if score[stem] > max(2.5, shorter + 1):
             kept[stem] = score[stem]
+    # the rest of a term, where nearly all that begin so go on alike: misspellings need it
+    onward: dict[str, str] = {}
+    for stem, (_, times) in found.items():
+        if times > found.get(onward.get(stem[:-1], ""), (0, 0))[1]:
+            onward[stem[:-1]] = stem
+    for stem in list(kept):
+        whole = stem
+        while whole in onward and found[onward[whole]][1] >= 0.9 * found[whole][1]:
+            whole = onward[whole]
+        kept[whole] = max(kept.pop(stem), kept.get(whole, 0.0))
     return dict(sorted(kept.items(), key=lambda x: (-x[1], x[0]))[:STEMS])
 
 
