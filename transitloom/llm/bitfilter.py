@@ -1,8 +1,9 @@
 """A Bloom filter of values as a small table of bitmaps, built and probed with built-in functions.
 
-The filter has a fixed number of bits, so its size has a bound whatever the
-number of values: it can be broadcast. A probe that misses is certain; one that
-hits may be wrong, the more often the more values there are for each bit.
+The filter is broadcast. ``bits_for`` gives it 16 bits or more for each value,
+so that few other values hit it, up to a bound. A probe that misses is certain;
+one that hits may be wrong, the more often the more values there are for each
+bit.
 """
 
 from __future__ import annotations
@@ -10,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Bits of a filter: bitmaps of 4 KB for each 32,768 bits, 16 MB at the most.
+#: Bits of a filter where the number of values isn't known: bitmaps of 4 KB for each 32,768 bits, 16 MB at the most.
 BITS = 1 << 27
+#: Bits of the largest filter, 512 MB. With over 500 million values, more than one in twenty others hit it.
+MOST_BITS = 1 << 32
 
 _BIT = "getbit(cast(conv(hex(substring({bits}, cast({at} div 8 + 1 as int), 1)), 16, 10) as int), cast({at} % 8 as int)) = 1"
 
@@ -20,6 +23,11 @@ def _positions(value: Column, bits: int) -> list[Column]:
     return [F.pmod(F.xxhash64(value, F.lit(k)), F.lit(bits)) for k in (1, 2)]
 
 
+def bits_for(values: int) -> int:
+    """The bits of a filter for so many values: under 2% of other values hit it, until it reaches ``MOST_BITS``."""
+    return min(MOST_BITS, max(1 << 15, 1 << (16 * values - 1).bit_length() if values else 0))
+
+
 def build(values: DataFrame, repeated: bool = False, bits: int = BITS) -> DataFrame:
     """The filter of a one-column DataFrame: (bucket, bits).
 
@@ -45,9 +53,9 @@ def probe(df: DataFrame, value: str, found: DataFrame, name: str, bits: int = BI
     return df.select(*[F.col(f"`{c}`") for c in kept], (tests[0] & tests[1]).alias(name))
 
 
-def rows_with(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
+def rows_with(df: DataFrame, column: str, values: DataFrame, bits: int = BITS) -> DataFrame:
     """The rows whose column is among values (one column), and a few others.
 
     Put before a join on that column, it lets only such rows be shuffled.
     """
-    return probe(df, column, build(values), "_wanted").where("_wanted").drop("_wanted")
+    return probe(df, column, build(values, bits=bits), "_wanted", bits).where("_wanted").drop("_wanted")

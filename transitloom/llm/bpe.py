@@ -31,8 +31,8 @@ SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 #: Bytes of a word beyond which merges are kept in a queue.
 LONG = 100
-#: Words that a worker remembers.
-KNOWN_WORDS = 300_000
+#: Words that a worker remembers, and their characters; text without spaces makes long words.
+KNOWN_WORDS, KNOWN_LETTERS = 300_000, 8_000_000
 _NONE = np.int32(2**31 - 1)
 
 
@@ -220,15 +220,17 @@ class KnownWords(dict):
 
     def __init__(self, path: str, values: Callable[[Encoder, np.ndarray, np.ndarray], list]):
         super().__init__()
-        self.encoder, self.values_of = encoder(path), values
+        self.encoder, self.values_of, self.letters = encoder(path), values, 0
 
     def split(self, texts: list[str | None]) -> list[list[str]]:
         """The words of each text, all of which are known then; null counts as empty."""
         split = [split_words(text) if text else [] for text in texts]
-        if len(self) > KNOWN_WORDS:
+        if len(self) > KNOWN_WORDS or self.letters > KNOWN_LETTERS:
             self.clear()
+            self.letters = 0
         missing = list(set(filterfalse(self.__contains__, chain.from_iterable(split))))
         if missing:
+            self.letters += sum(map(len, missing))
             words, ids, bounds = self.encoder.encode_words(missing)
             self.update(zip(words, self.values_of(self.encoder, ids, bounds)))
         return split

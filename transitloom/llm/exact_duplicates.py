@@ -33,7 +33,8 @@ def normalised(text: Column) -> Column:
 
 def may_repeat(docs: DataFrame, digest: str) -> DataFrame:
     """Add ``may_repeat``: false means that no other row has this digest."""
-    return bitfilter.probe(docs, digest, bitfilter.build(docs.select(digest), repeated=True), "may_repeat")
+    bits = bitfilter.bits_for(docs.count())
+    return bitfilter.probe(docs, digest, bitfilter.build(docs.select(digest), repeated=True, bits=bits), "may_repeat", bits)
 
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

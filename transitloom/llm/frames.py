@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from transitloom.session import work_dir
 
 
-def without(df: DataFrame, *names: str) -> DataFrame:
-    """df without its columns of these names, whatever their case, so that an operator can add its own."""
-    taken = {name.lower() for name in names}
-    return df.select([df[f"`{c}`"] for c in df.columns if c.lower() not in taken])
+def numbered(df: DataFrame, *columns: str) -> tuple[DataFrame, list[str]]:
+    """df with its columns named c0, c1 and so on, and the new names of the given ones.
+
+    An operator can then add columns of its own, whatever names df has.
+    """
+    names = [f"c{k}" for k in range(len(df.columns))]
+    return df.toDF(*names), [names[df.columns.index(c)] for c in columns]
 
 
 def written(df: DataFrame, purpose: str) -> DataFrame:

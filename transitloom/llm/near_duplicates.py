@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from transitloom.llm import bitfilter
 from transitloom.llm.components import components
-from transitloom.llm.frames import written
+from transitloom.llm.frames import numbered, written
 from transitloom.llm.words import chunks, ngrams
 
 BANDS, ROWS = 25, 5
@@ -161,7 +161,7 @@ def _confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
                 ok = [linked(a, b, percent) for a, b in zip(*sides)]
                 yield part.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
 
-    texts = bitfilter.rows_with(docs.where("text is not null"), "id", pairs.select(F.explode(F.array("a", "b")).alias("id")))
+    texts = bitfilter.rows_with(docs.where("text is not null"), "id", pairs.select(F.explode(F.array("a", "b")).alias("id")), bitfilter.bits_for(2 * pairs.count()))
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     kind = pairs.schema["a"].dataType.simpleString()
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, f"a {kind}, b {kind}").distinct()
@@ -191,7 +191,7 @@ def _across(pairs: DataFrame, found: DataFrame, classes: DataFrame, docs: DataFr
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
     build = members.select("id", "pivot", "component", F.lit(False).alias("probe"), spread(F.col("builds")).alias("x"), every(F.col("probes")).alias("y"))
     probe = members.where("apart").select("id", "pivot", "component", F.lit(True).alias("probe"), every(F.col("builds")).alias("x"), spread(F.col("probes")).alias("y"))
-    texts = bitfilter.rows_with(docs.where("text is not null"), "id", members.select("id")).join(classes.select("id", "minima"), "id")
+    texts = bitfilter.rows_with(docs.where("text is not null"), "id", members.select("id"), bitfilter.bits_for(members.count())).join(classes.select("id", "minima"), "id")
 
     def run(cell: pa.Table) -> pa.Table:
         ids, component = cell["id"].to_pylist(), cell["component"].to_pylist()
@@ -265,7 +265,12 @@ def near_duplicate_groups(
 def remove_near_duplicates(
     docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Keep one document of each group, the one with the smallest id, with all its columns."""
+    """Keep one document of each group, the one with the smallest id, with all its columns.
+
+    Texts without words and rows with a null id stay. Rows that repeat an id
+    stay or go together.
+    """
     groups = near_duplicate_groups(docs, words, percent, id_col, text_col)
-    gone = written(groups.where("not kept").select(F.col(id_col).alias("_gone")).distinct(), "near-copies")
-    return docs.join(gone, F.col(id_col) == F.col("_gone"), "left_anti")
+    gone = written(groups.where("not kept").select(F.col(id_col).alias("gone")).distinct(), "near-copies")
+    rows, (own,) = numbered(docs, id_col)
+    return rows.join(gone, F.col(own) == F.col("gone"), "left_anti").toDF(*docs.columns)

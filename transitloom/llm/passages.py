@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitloom.llm import bitfilter
-from transitloom.llm.frames import written
+from transitloom.llm.frames import numbered, written
 from transitloom.llm.words import Words, chunks, ngrams
 
 WINDOW, ANCHOR = 13, 5
@@ -240,7 +240,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     lists = written(
         anchors.join(recurring, "anchor").groupBy("id").agg(F.collect_list(F.struct("anchor", "splits")).alias("a")), "anchors"
     ).select("id", F.col("a.anchor").alias("anchors"), F.col("a.splits").alias("splits"))
-    texts = bitfilter.rows_with(docs, "id", lists.select("id")).join(lists, "id").select("id", "text", "anchors", "splits")
+    texts = bitfilter.rows_with(docs, "id", lists.select("id"), bitfilter.bits_for(lists.count())).join(lists, "id").select("id", "text", "anchors", "splits")
     cut = _cut(texts).withColumn("part", F.pmod(F.xxhash64("id"), F.col("splits")))
     once = _locate(cut)
     # of a split anchor, the windows not yet found go on
@@ -292,7 +292,8 @@ def _split(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, Data
     """docs without repeated windows, and the others with their windows in a last column ``_cuts``."""
     windows = repeated_windows(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
     cuts = written(windows.groupBy("id").agg(F.collect_list(F.struct("starts", "found")).alias("_cuts")), "cuts").withColumnRenamed("id", "_id")
-    probed = bitfilter.probe(docs, id_col, bitfilter.build(cuts.select("_id")), "_cut")
+    bits = bitfilter.bits_for(cuts.count())
+    probed = bitfilter.probe(docs, id_col, bitfilter.build(cuts.select("_id"), bits=bits), "_cut", bits)
     touched = probed.where("_cut").drop("_cut").join(cuts, F.col(id_col) == F.col("_id"), "left").drop("_id")
     return probed.where("not _cut").drop("_cut"), touched
 
@@ -316,8 +317,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     A text that loses words has its kept words joined by one space; others
     don't change. A document that loses all its words goes.
     """
-    rest, touched = _split(docs, id_col, text_col)
-    at = docs.columns.index(text_col)
+    rows, own = numbered(docs, id_col, text_col)
+    rest, touched = _split(rows, *own)
+    at = rows.columns.index(own[1])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -331,4 +333,4 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             keep = pa.array(~old | new.is_valid().to_numpy(zero_copy_only=False))
             yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1]).filter(keep)
 
-    return rest.unionByName(touched.mapInArrow(run, docs.schema))
+    return rest.unionByName(touched.mapInArrow(run, rows.schema)).toDF(*docs.columns)
