@@ -9,13 +9,14 @@ stops of the corridor that the bundled timetable viewer draws.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitloom.functions import clock_label
-from transitloom.operators import diagram, places, quality, selection, stats, timetable, trajectory, transfers
+from transitloom.operators import crossings, diagram, places, quality, selection, sightings, stats, timetable, trajectory, transfers
 from transitloom.operators import network as network_ops
 from transitloom.plans import archive, day_map, excerpt, extract
 from transitloom.plans import timetables as tt
@@ -793,3 +794,23 @@ def service_day_map_job(
     axes, slots = read_table(spark, feed_dir, "stop_axes"), read_table(spark, feed_dir, "diagram_slots")
     day_map.write_day_map(spark, read_feed(spark, feed_dir), axes, slots, target, day, routes, station_ids, GRID, DIRECTION_RULES, BUS, TRAIN)
     return spark.read.parquet(f"{target}/positions")
+
+
+def line_crossings_job(spark: SparkSession, feed_dir: str, day: str = DAY, networks: Sequence[str] = (BUS, TRAIN)) -> DataFrame:
+    """How often the day's vehicles meet or overtake each other between two stops, in each network."""
+    feed = read_feed(spark, feed_dir)
+    named = [tt.all_trip_timetables(feed, day, n).select(F.lit(n).alias("network"), "trip_id", "stops") for n in networks]
+    return crossings.line_crossings(reduce(DataFrame.unionByName, named))
+
+
+def sighting_matches_job(spark: SparkSession, feed_dir: str, network: str = BUS) -> DataFrame:
+    """The scheduled vehicle nearest to each sighting of a log, at the moment of the sighting.
+
+    Sightings are ``events`` with a time and a finite value; the value's last two whole digits and its fraction tell
+    how far along the network's axis a vehicle was seen, in hundredths.
+    """
+    value = F.abs("value")
+    log = read_table(spark, feed_dir, "events").where(F.col("ts").isNotNull() & (value < float("inf")))
+    seen = log.select("event_id", sightings.clock_seconds("ts").alias("t_s"), (value % 100 / 100).alias("seen_pos"))
+    lines = sightings.vehicle_lines(_entries(spark, feed_dir).where(F.col("network") == network), read_table(spark, feed_dir, "stop_axes"))
+    return sightings.nearest_vehicles(seen, lines)
