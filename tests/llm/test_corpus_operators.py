@@ -88,6 +88,19 @@ def test_links_across_components_of_one_pivot_are_found(spark, docs):
     assert links and all(1 not in link for link in links)
 
 
+def test_pages_of_one_template_are_no_near_copies(spark):
+    """Two thousand made-up pages share over half of their words; only the planted near copies are linked."""
+    send_package(spark)
+    pick = random.Random(8)
+    template = pick.choices(WORDS, k=120)
+    pages = [template + pick.choices(WORDS, k=60) for _ in range(2000)]
+    for k in range(0, 2000, 100):  # the last word differs
+        pages[k + 50] = [*pages[k][:-1], "other"]
+    rows = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(pages)], "doc_id long, text string").repartition(4)
+    found = near_duplicates.near_duplicate_groups(rows).where("not kept").collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(k + 50, k) for k in range(0, 2000, 100)}
+
+
 @pytest.mark.parametrize("split", [2, 5000])
 def test_repeated_passages_match_plain_search(docs, nothing, monkeypatch, split):
     monkeypatch.setattr(passages, "SPLIT", split)

@@ -15,7 +15,8 @@ lower-cased. Two are linked if their sets' Jaccard similarity is at least
    and a uniform prior, is below ``MISS``. The rest are confirmed on full sets.
 4. Where classes with one pivot are still in different components, those apart
    from the pivot's are compared with all the others, in blocks of bounded
-   size, so no link that joins components is lost.
+   size, so no link that joins components is lost. Blocks hold signatures;
+   texts follow only for documents whose signatures allow such a link.
 """
 
 from __future__ import annotations
@@ -191,7 +192,19 @@ def _across(pairs: DataFrame, found: DataFrame, classes: DataFrame, docs: DataFr
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
     build = members.select("id", "pivot", "component", F.lit(False).alias("probe"), spread(F.col("builds")).alias("x"), every(F.col("probes")).alias("y"))
     probe = members.where("apart").select("id", "pivot", "component", F.lit(True).alias("probe"), every(F.col("builds")).alias("x"), spread(F.col("probes")).alias("y"))
-    texts = bitfilter.rows_with(docs.where("text is not null"), "id", members.select("id"), bitfilter.bits_for(members.count())).join(classes.select("id", "minima"), "id")
+    minima_of = classes.select("id", "minima")
+
+    def possible(cell: pa.Table) -> pa.Table:
+        """The rows of a block that may be linked with one of another component, by their signatures."""
+        minima, probing = _matrix(cell["minima"].combine_chunks()), cell["probe"].to_numpy()
+        component = pc.dictionary_encode(cell["component"].combine_chunks()).indices.to_numpy()
+        others, wanted = np.flatnonzero(~probing), np.zeros(len(cell), bool)
+        for k in np.flatnonzero(probing) if len(others) else ():
+            foreign = others[component[others] != component[k]]
+            near = foreign[surviving(minima[foreign] == minima[k], percent)]
+            wanted[near] = True
+            wanted[k] |= len(near) > 0
+        return cell.filter(pa.array(wanted))
 
     def run(cell: pa.Table) -> pa.Table:
         ids, component = cell["id"].to_pylist(), cell["component"].to_pylist()
@@ -209,8 +222,7 @@ def _across(pairs: DataFrame, found: DataFrame, classes: DataFrame, docs: DataFr
         a, b = [], []
         for k in np.flatnonzero(probing) if len(others) else ():
             same = minima[others] == minima[k]
-            near = same.reshape(len(others), BANDS, ROWS).all(2).any(1)
-            near[near] = surviving(same[near], percent)
+            near = surviving(same, percent)
             for j in others[near][np.argsort(-same[near].sum(1), kind="stable")]:
                 x, y = top(component[k]), top(component[j])
                 if x != y and linked(sets[k], sets[j], percent):
@@ -219,8 +231,12 @@ def _across(pairs: DataFrame, found: DataFrame, classes: DataFrame, docs: DataFr
                     b.append(ids[j])
         return pa.table({"a": pa.array(a, cell["id"].type), "b": pa.array(b, cell["id"].type)})
 
-    cells = build.unionByName(probe).join(texts, "id").select("pivot", "x", "y", "id", "component", "probe", "minima", "text")
-    return cells.groupBy("pivot", "x", "y").applyInArrow(run, f"a {kind}, b {kind}")
+    block = ["pivot", "x", "y"]
+    cells = build.unionByName(probe).join(minima_of, "id").select(*block, "id", "component", "probe", "minima")
+    # texts are long, and most blocks hold documents that share a template only
+    cells = written(cells.groupBy(*block).applyInArrow(possible, cells.schema), "possible-links")
+    texts = bitfilter.rows_with(docs.where("text is not null"), "id", cells.select("id"), bitfilter.bits_for(cells.count()))
+    return cells.join(texts, "id").groupBy(*block).applyInArrow(run, f"a {kind}, b {kind}")
 
 
 def near_duplicate_groups(
