@@ -71,15 +71,15 @@ def direct_connections(timetables: DataFrame) -> DataFrame:
     )
 
 
-def _by_trip(df: DataFrame) -> DataFrame:
-    """Hash-partition on the trip with a fixed count and keep it in storage.
+def _by_trip(df: DataFrame, *more: str) -> DataFrame:
+    """Hash-partition on the trip, and on ``more`` columns, with a fixed count and keep it in storage.
 
     The fixed count keeps adaptive execution from coalescing partitions, and
     persisted data reports its layout, so every round's per-trip work runs
     without an exchange. Lost blocks are recomputed from the lineage.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, "trip_id").persist(StorageLevel.MEMORY_AND_DISK)
+    return df.repartition(n, "trip_id", *more).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
@@ -119,21 +119,19 @@ def earliest_arrival(spark: SparkSession, connections: DataFrame, origin: str, s
     the round before improved, and rides on until a break; rounds repeat
     until no arrival improves, which they must, as each one lowers an
     arrival. The origin keeps ``start_s``.
+
+    Rides without a break are numbered once. A round then needs the first
+    place where each ride is boarded, and only looks at those rides.
     """
-    conns = _by_trip(connections)
+    so_far = Window.partitionBy("trip_id").orderBy("idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rides = connections.withColumn("ride", F.sum(F.when(F.col("usable"), 0).otherwise(1)).over(so_far)).where("usable").drop("usable")
+    conns = _by_trip(rides, "ride")
     best = _checkpointed(spark.createDataFrame([(origin, int(start_s))], "stop_id string, arrival_s bigint"))
     improved = best
-    ordered = Window.partitionBy("trip_id").orderBy("idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     while not improved.isEmpty():
         at_stop = improved.select(F.col("stop_id").alias("from_stop"), F.col("arrival_s").alias("ready"))
-        marked = conns.join(at_stop, "from_stop", "left").withColumn(
-            "boardable", F.col("usable") & (F.col("ready") <= F.col("dep"))
-        )
-        last_break = F.max(F.when(~F.col("usable"), F.col("idx"))).over(ordered)
-        last_board = F.max(F.when(F.col("boardable"), F.col("idx"))).over(ordered)
-        taken = marked.withColumn("last_board", last_board).withColumn("last_break", last_break).where(
-            F.col("usable") & (F.col("last_board") > F.coalesce(F.col("last_break"), F.lit(0)))
-        )
+        boarded = conns.join(at_stop, "from_stop").where("ready <= dep").groupBy("trip_id", "ride").agg(F.min("idx").alias("since"))
+        taken = conns.join(boarded, ["trip_id", "ride"]).where("idx >= since")
         reached = taken.groupBy(F.col("to_stop").alias("stop_id")).agg(F.min("arr").alias("arrival_s"))
         merged = (
             best.unionByName(reached.where(F.col("stop_id") != F.lit(origin)))
