@@ -49,7 +49,10 @@ def lower(text: str | None) -> str:
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 
 
-def test_exact_duplicates_match_plain_grouping(docs, nothing):
+@pytest.mark.parametrize("common", [1, 1000])
+def test_exact_duplicates_match_plain_grouping(docs, nothing, monkeypatch, common):
+    """With 1, no text is very common; with 1000, each text of this small table is."""
+    monkeypatch.setattr(exact_duplicates, "COMMON", common)
     groups: dict[str, list] = {}
     for doc_id, text, *_ in made_up_texts():
         groups.setdefault(lower(text), []).append(doc_id)

@@ -5,7 +5,8 @@ positions that more than one row hits. They are the filter: a text can have an
 equal only if both its positions are in it. The second pass probes the filter
 where the rows lie; most rows miss it and pass straight through. The rows that
 hit are grouped by the SHA-256 of their text, so a false hit of the filter
-costs a little work and never changes the result.
+costs a little work and never changes the result. Very common texts are looked
+up where their rows lie: there can only be few of them, however many rows.
 
 Texts are equal when they are the same after lower-casing A-Z; null counts as
 the empty text, and empty texts are equal. Of equal texts the row with the
@@ -23,6 +24,9 @@ from pyspark.sql import functions as F
 from transitloom.llm import bitfilter
 from transitloom.llm.frames import written
 
+#: Texts with more than one in so many rows are very common; there are fewer of them than this.
+COMMON = 1000
+
 
 def normalised(text: Column) -> Column:
     """The text with A-Z lower-cased and nothing else changed; null becomes empty."""
@@ -31,9 +35,9 @@ def normalised(text: Column) -> Column:
     return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
-def may_repeat(docs: DataFrame, digest: str) -> DataFrame:
-    """Add ``may_repeat``: false means that no other row has this digest."""
-    bits = bitfilter.bits_for(docs.count())
+def may_repeat(docs: DataFrame, digest: str, total: int | None = None) -> DataFrame:
+    """Add ``may_repeat``: false means that no other row has this digest. ``total`` is the number of rows, if known."""
+    bits = bitfilter.bits_for(docs.count() if total is None else total)
     return bitfilter.probe(docs, digest, bitfilter.build(docs.select(digest), repeated=True, bits=bits), "may_repeat", bits)
 
 
@@ -47,12 +51,16 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     rows = docs.select(F.col(id_col).alias("_id"), F.sha2(normalised(F.col(text_col)), 256).alias("text_sha256"))
     rows = written(rows, "text-digests")  # so that the texts are read and hashed once
-    rows = may_repeat(rows, "text_sha256")
+    total = rows.count()
+    rows = may_repeat(rows, "text_sha256", total)
     alone = rows.where(~F.col("may_repeat")).select("_id", F.col("_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256")
     doubtful = rows.where("may_repeat").drop("may_repeat")
-    groups = doubtful.groupBy("text_sha256").agg(F.max("_id").alias("keep_id"), F.count("*").alias("group_size"))
-    grouped = doubtful.join(groups, "text_sha256").select("_id", "keep_id", "group_size", "text_sha256")
-    return alone.unionByName(grouped).select(
+    groups = written(doubtful.groupBy("text_sha256").agg(F.max("_id").alias("keep_id"), F.count("*").alias("group_size")), "text-groups")
+    common = F.broadcast(groups.where(F.col("group_size") * COMMON > total))
+    columns = ["_id", "keep_id", "group_size", "text_sha256"]
+    many = doubtful.join(common, "text_sha256").select(columns)
+    few = doubtful.join(common, "text_sha256", "left_anti").join(groups.where(F.col("group_size") * COMMON <= total), "text_sha256").select(columns)
+    return alone.unionByName(many).unionByName(few).select(
         F.col("_id").alias(id_col), "keep_id", "group_size", F.col("_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 
