@@ -9,6 +9,8 @@ lookup can never multiply rows.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -21,6 +23,20 @@ STOP_TIME_COLUMNS = (
 )
 
 
+#: Stop time rows that a task holds at once, about, where the calls of a trip must meet.
+ROWS_PER_TASK = 500_000
+
+
+def by_trip(stop_times: DataFrame) -> DataFrame:
+    """Hash stop times on their trip, over so many tasks that a task's share stays the same as a feed grows.
+
+    Joins, de-duplication and windows on the trip then need no other exchange.
+    The rows are counted first, which for Parquet only reads the files' footers.
+    """
+    n = max(stop_times.sparkSession.sparkContext.defaultParallelism, ceil(stop_times.count() / ROWS_PER_TASK))
+    return stop_times.repartition(n, "trip_id")
+
+
 def typed_stop_times(stop_times: DataFrame, keep_text: bool = False) -> DataFrame:
     """Typed calls: ``trip_id, seq, stop_id, dep_s, arr_s, dep_valid``.
 
@@ -81,24 +97,26 @@ def resolve_stops(calls: DataFrame, names: DataFrame) -> DataFrame:
     """Inner lookup of each call's stop id in ``names``; unnamed calls drop.
 
     ``names`` has one row per id, so every call gives at most one row.
-    Repeated calls stay repeated.
+    Repeated calls stay repeated. Names are broadcast: a network has few stops
+    next to its calls, which stay where they lie.
     """
-    return calls.join(names, "stop_id")
+    return calls.join(F.broadcast(names), "stop_id")
 
 
 def day_calls(stop_times: DataFrame, trips: DataFrame, distinct_rows: bool = True) -> DataFrame:
     """Stop time rows of the given trips, typed, with the text of the times.
 
     ``trips`` needs only ``trip_id``. With ``distinct_rows`` exact repeated
-    rows (all feed columns equal) count once. The semi join runs first, so
-    only the day's rows move; they are then hash-partitioned on the trip, a
-    layout that already satisfies the de-duplication (the trip is one of
-    its keys) and every later per-trip window or aggregate, so the day's
-    calls cross the network once.
+    rows (all feed columns equal) count once. They are then hash-partitioned
+    on the trip first, a layout that already satisfies the join, the
+    de-duplication (the trip is one of its keys) and every later per-trip
+    window or aggregate, so the calls cross the network once.
     """
-    rows = stop_times.select(*STOP_TIME_COLUMNS).join(trips.select("trip_id"), "trip_id", "left_semi")
-    if distinct_rows:
-        rows = rows.repartition("trip_id").distinct()
+    rows, chosen = stop_times.select(*STOP_TIME_COLUMNS), trips.select("trip_id")
+    if distinct_rows:  # a semi join would be moved before the partitioning, and the rows be shuffled for both
+        rows = by_trip(rows).join(chosen, "trip_id").distinct()
+    else:
+        rows = rows.join(chosen, "trip_id", "left_semi")
     return rows.select(
         "trip_id",
         sequence_number("stop_sequence").alias("seq"),
@@ -161,13 +179,11 @@ def nest_timetables(named_calls: DataFrame, keys: list[str]) -> DataFrame:
     ``named_calls`` needs the ordering columns (``seq, departure_time,
     stop_id``) and ``stop``. The list is sorted on an explicit key inside
     each element, since ``collect_list`` itself has no order; the key is
-    then dropped. ``n_calls`` is the length of the list.
+    then dropped. ``n_calls`` is the length of the list. Calls that are hashed
+    on their trip stay where they are.
     """
     element = F.struct(call_order_key().alias("k"), F.col("stop"), F.col("departure_time").alias("time"))
-    # A partial collect_list before the shuffle merges nothing; hashing the
-    # calls on the trip first lets the list be built once, after the exchange.
-    by_trip = named_calls.repartition("trip_id") if "trip_id" in keys else named_calls
-    nested = by_trip.groupBy(*keys).agg(F.sort_array(F.collect_list(element)).alias("calls"))
+    nested = named_calls.groupBy(*keys).agg(F.sort_array(F.collect_list(element)).alias("calls"))
     return nested.select(
         *keys,
         F.size("calls").alias("n_calls"),

@@ -20,7 +20,7 @@ from transitloom.operators.selection import (
     route_trips,
     trips_calling_at,
 )
-from transitloom.operators.timetable import nest_timetables, resolve_stops, stop_names
+from transitloom.operators.timetable import by_trip, nest_timetables, resolve_stops, stop_names
 from transitloom.sources.feed import Feed
 
 CALL_COLUMNS = ("trip_id", "stop_sequence", "stop_id", "departure_time")
@@ -28,7 +28,7 @@ CALL_COLUMNS = ("trip_id", "stop_sequence", "stop_id", "departure_time")
 
 def _named_calls(feed: Feed, chosen: DataFrame, network: str) -> DataFrame:
     """Calls of the chosen trips, named through ``network``'s aliases."""
-    return _named(feed, feed.stop_times.select(*CALL_COLUMNS).join(chosen, "trip_id"), network)
+    return _named(feed, by_trip(feed.stop_times.select(*CALL_COLUMNS)).join(chosen, "trip_id"), network)
 
 
 def _named(feed: Feed, calls: DataFrame, network: str) -> DataFrame:
