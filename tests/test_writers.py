@@ -117,3 +117,15 @@ def test_quarantine_split_keeps_every_row_once(spark):
     source = feed.stop_times.select(*STOP_TIME_COLUMNS)
     assert together.count() == source.count()
     assert together.exceptAll(source).count() == 0 and source.exceptAll(together).count() == 0
+
+
+def test_archive_is_the_same_however_many_dates_a_write_takes(spark, monkeypatch):
+    feed = read_feed(spark, os.path.join(data_root(), "sf0.001"))
+    folder = tempfile.mkdtemp(prefix="archive-")
+    dates = ["20261201", "20261216", "20261219"]
+    archive.write_archive(spark, feed, f"{folder}/together", dates=dates)
+    monkeypatch.setattr(archive, "ROWS_AT_ONCE", 1)
+    archive.write_archive(spark, feed, f"{folder}/apart", dates=dates)
+    together, apart = (archive.read_archive(spark, f"{folder}/{name}") for name in ("together", "apart"))
+    assert together.count() == apart.count() > 0
+    assert together.exceptAll(apart).count() == 0
