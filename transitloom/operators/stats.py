@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from transitloom.functions import decimal_number, sequence_number, service_seconds
-from transitloom.operators.timetable import STOP_TIME_COLUMNS, call_order, call_order_key
+from transitloom.operators.timetable import STOP_TIME_COLUMNS, by_trip, call_order, call_order_key
 
 
 def stop_daily_activity(calls: DataFrame) -> DataFrame:
@@ -345,7 +345,8 @@ def service_day_changes(stop_times: DataFrame, trips: DataFrame, calendar_dates:
     running = trips.where(F.col("trip_id").isNotNull()).join(services, "service_id").groupBy("trip_id", "route_id").agg(
         F.max("on_before").alias("on_before"), F.max("on_after").alias("on_after")
     )
-    calls = stop_times.where(F.col("stop_id").isNotNull()).select("trip_id", "stop_id", service_seconds("departure_time").alias("dep_s"))
+    rows = by_trip(stop_times.select("trip_id", "stop_id", "departure_time")).where(F.col("stop_id").isNotNull())
+    calls = rows.select("trip_id", "stop_id", service_seconds("departure_time").alias("dep_s"))
     made = calls.where(F.col("dep_s").isNotNull()).join(running, "trip_id").distinct()
     counts = made.groupBy("route_id", "stop_id", "dep_s").agg(
         F.sum("on_before").alias("n_before"), F.sum("on_after").alias("n_after")
@@ -365,7 +366,8 @@ def service_day_types(stop_times: DataFrame, trips: DataFrame, days: DataFrame)
     departures. A date's sums are those of its services, so no departure is
     repeated for each date that it runs on.
     """
-    calls = stop_times.where(F.col("stop_id").isNotNull()).select("trip_id", "stop_id", service_seconds("departure_time").alias("dep_s"))
+    rows = by_trip(stop_times.select("trip_id", "stop_id", "departure_time")).where(F.col("stop_id").isNotNull())
+    calls = rows.select("trip_id", "stop_id", service_seconds("departure_time").alias("dep_s"))
     routed = trips.where(F.col("route_id").isNotNull() & F.col("service_id").isNotNull()).select("trip_id", "route_id", "service_id").distinct()
     made = calls.where(F.col("dep_s").isNotNull()).join(routed, "trip_id").distinct()
     checksums = [F.sum(F.xxhash64("stop_id", "dep_s", F.lit(k)).cast("decimal(20,0)")).alias(f"c{k}") for k in (1, 2)]
