@@ -1,8 +1,8 @@
 """Feed quality: rows that break the feed's rules, and where the data disagrees.
 
-Checks run as column expressions and joins against distinct key sets; an
-aggregate groups identical rows first, so repeated rows are joined once and
-weighted by their count.
+Checks run as column expressions and joins against the keys that a table
+lacks. Small tables are grouped into distinct rows first, each weighted by its
+count.
 """
 
 from __future__ import annotations
@@ -14,27 +14,33 @@ from pyspark.sql.window import Window
 from transitloom.functions import is_valid_day, sequence_number, service_seconds
 from transitloom.operators.selection import DEFAULT_PERIOD
 from transitloom.operators.timetable import STOP_TIME_COLUMNS, call_order
+from transitloom.session import written
 
 # Quarantine rules for stop time rows, in the order they are checked.
 STOP_TIME_RULES = ("null_trip", "unknown_trip", "null_stop", "unknown_stop", "bad_sequence", "bad_time")
 
 
-def _flag_known(df: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
-    """Left join a distinct key set and flag the rows whose key it holds."""
-    known = keys.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
-    return df.join(known, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+def _flag_unknown(df: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
+    """Flag the rows of df whose key is null or not among the keys, without moving them.
+
+    The unknown keys are found first. They are few in a usable feed, so the
+    lookup broadcasts them, however many known ones there are.
+    """
+    used = df.select(key).where(F.col(key).isNotNull()).distinct()
+    unknown = written(used.join(keys.select(key), key, "left_anti"), "unknown-ids").withColumn(flag, F.lit(True))
+    return df.join(unknown, key, "left").withColumn(flag, F.col(key).isNull() | F.coalesce(F.col(flag), F.lit(False)))
 
 
 def stop_time_checks(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:
     """Stop time rows, all columns kept, with one boolean per rule in ``STOP_TIME_RULES``."""
-    rows = _flag_known(stop_times, trips, "trip_id", "trip_known")
-    rows = _flag_known(rows, stops, "stop_id", "stop_known")
+    rows = _flag_unknown(stop_times, trips, "trip_id", "unknown_trip")
+    rows = _flag_unknown(rows, stops, "stop_id", "unknown_stop")
     return rows.select(
         *stop_times.columns,
         F.col("trip_id").isNull().alias("null_trip"),
-        (~F.col("trip_known")).alias("unknown_trip"),
+        "unknown_trip",
         F.col("stop_id").isNull().alias("null_stop"),
-        (~F.col("stop_known")).alias("unknown_stop"),
+        "unknown_stop",
         sequence_number("stop_sequence").isNull().alias("bad_sequence"),
         (F.col("departure_time").isNotNull() & service_seconds("departure_time").isNull()).alias("bad_time"),
     )
@@ -69,6 +75,17 @@ def _grouped_rows(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count("*").alias("n"))
 
 
+def _repeats(table: str, df: DataFrame) -> DataFrame:
+    """The rows of df beyond the first of each set of identical rows, as a row of the report.
+
+    Rows are compared by two 64-bit checksums of their values and of which
+    ones are null, so that a long table is not shuffled in full width.
+    """
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in df.columns])
+    alike = df.select(*[F.xxhash64(F.lit(k), nulls, *df.columns).alias(f"h{k}") for k in (1, 2)]).groupBy("h1", "h2").agg(F.count("*").alias("n"))
+    return _rule_counts(table, alike.agg(F.sum(F.col("n") - 1).alias("repeated_row")), ["repeated_row"])
+
+
 def feed_validation_report(
     stop_times: DataFrame,
     trips: DataFrame,
@@ -80,24 +97,17 @@ def feed_validation_report(
     """Rows breaking each rule of each table: ``tbl, rule, n_rows``.
 
     Every rule of every table appears, with 0 when nothing breaks it; a row
-    counts under every rule it breaks. Identical rows are grouped before the
-    lookups, so each distinct row is checked once and weighted by its count.
+    counts under every rule it breaks. Stop times and trips are checked where
+    they lie.
     """
     n = F.col("n")
+    calls = stop_times.select(*STOP_TIME_COLUMNS)
+    st_counts = stop_time_checks(calls, trips, stops).agg(*[F.count_if(r).alias(r) for r in STOP_TIME_RULES])
 
-    def weighted(flag: str) -> Column:
-        return F.sum(F.when(F.col(flag), n).otherwise(0)).alias(flag)
-
-    st = stop_time_checks(_grouped_rows(stop_times.select(*STOP_TIME_COLUMNS)), trips, stops)
-    st_counts = st.agg(*[weighted(r) for r in STOP_TIME_RULES], F.sum(n - 1).alias("repeated_row"))
-
-    services = calendar_dates.select("service_id").where(F.col("service_id").isNotNull()).distinct()
-    tr = _flag_known(_grouped_rows(trips), services, "service_id", "service_known")
-    tr_counts = tr.agg(
-        F.sum(n - 1).alias("repeated_row"),
-        F.sum(F.when(F.col("route_id").isNull(), n).otherwise(0)).alias("null_route"),
-        F.sum(F.when(F.col("service_id").isNull(), n).otherwise(0)).alias("null_service"),
-        F.sum(F.when(F.col("service_id").isNotNull() & ~F.col("service_known"), n).otherwise(0)).alias("unknown_service"),
+    tr_counts = _flag_unknown(trips, calendar_dates, "service_id", "unknown").agg(
+        F.count_if(F.col("route_id").isNull()).alias("null_route"),
+        F.count_if(F.col("service_id").isNull()).alias("null_service"),
+        F.count_if(F.col("service_id").isNotNull() & F.col("unknown")).alias("unknown_service"),
     )
 
     first, last = period
@@ -118,8 +128,10 @@ def feed_validation_report(
     )
 
     parts = [
-        _rule_counts("stop_times", st_counts, list(STOP_TIME_RULES) + ["repeated_row"]),
-        _rule_counts("trips", tr_counts, ["repeated_row", "null_route", "null_service", "unknown_service"]),
+        _rule_counts("stop_times", st_counts, list(STOP_TIME_RULES)),
+        _repeats("stop_times", calls),
+        _rule_counts("trips", tr_counts, ["null_route", "null_service", "unknown_service"]),
+        _repeats("trips", trips),
         _rule_counts("calendar_dates", cal_counts, ["bad_date", "outside_period", "repeated_row"]),
         _rule_counts("stop_aliases", al_counts, ["repeated_row", "multi_name_id"]),
     ]
