@@ -1,9 +1,9 @@
 """The network a day's trips form: links, connections and reachability.
 
 Reachability jobs iterate joins to a fixpoint. The day's connections are
-hash-partitioned by trip and checkpointed once, so each round joins them to
-the current (small) state without reshuffling them; the state is
-checkpointed every round to keep the plan short. Rounds stop when nothing
+hash-partitioned by trip and kept once. Each round's state is written and read
+back, which keeps the plan short and tells Spark how small it is: the round
+then looks it up in place, without shuffling the connections. Rounds stop when nothing
 improves, so no round limit caps the answer.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from transitloom.functions import service_seconds
 from transitloom.operators.timetable import call_order
-from transitloom.session import work_dir
+from transitloom.session import written
 
 def named_stop_links(timetables: DataFrame) -> DataFrame:
     """Links between consecutive named calls with different names.
@@ -82,12 +82,6 @@ def _by_trip(df: DataFrame, *more: str) -> DataFrame:
     return df.repartition(n, "trip_id", *more).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the session's shared work folder, cutting lineage."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def day_connections(calls: DataFrame) -> DataFrame:
     """Consecutive usable calls of each trip as connections.
 
@@ -126,7 +120,7 @@ def earliest_arrival(spark: SparkSession, connections: DataFrame, origin: str, s
     so_far = Window.partitionBy("trip_id").orderBy("idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rides = connections.withColumn("ride", F.sum(F.when(F.col("usable"), 0).otherwise(1)).over(so_far)).where("usable").drop("usable")
     conns = _by_trip(rides, "ride")
-    best = _checkpointed(spark.createDataFrame([(origin, int(start_s))], "stop_id string, arrival_s bigint"))
+    best = written(spark.createDataFrame([(origin, int(start_s))], "stop_id string, arrival_s bigint"), "arrivals")
     improved = best
     while not improved.isEmpty():
         at_stop = improved.select(F.col("stop_id").alias("from_stop"), F.col("arrival_s").alias("ready"))
@@ -138,8 +132,8 @@ def earliest_arrival(spark: SparkSession, connections: DataFrame, origin: str, s
             .groupBy("stop_id")
             .agg(F.min("arrival_s").alias("arrival_s"))
         )
-        merged = _checkpointed(merged)
-        improved = _checkpointed(merged.join(best, ["stop_id", "arrival_s"], "left_anti"))
+        merged = written(merged, "arrivals")
+        improved = written(merged.join(best, ["stop_id", "arrival_s"], "left_anti"), "improved")
         best = merged
     conns.unpersist()
     return best
@@ -155,16 +149,16 @@ def trip_hops(spark: SparkSession, calls: DataFrame, origin: str) -> DataFrame:
     """
     w = Window.partitionBy("trip_id").orderBy(*call_order())
     positioned = calls.where(F.col("stop_id").isNotNull()).select("trip_id", "stop_id", F.row_number().over(w).alias("pos"))
-    positioned = _by_trip(positioned)
-    reached = _checkpointed(spark.createDataFrame([(origin, 0)], "stop_id string, hops int"))
+    positioned = positioned.persist(StorageLevel.MEMORY_AND_DISK)
+    reached = written(spark.createDataFrame([(origin, 0)], "stop_id string, hops int"), "reached")
     frontier, k = reached, 0
     while not frontier.isEmpty():
         boards = positioned.join(frontier.select("stop_id"), "stop_id").groupBy("trip_id").agg(
             F.min("pos").alias("board_pos")
         )
         later = positioned.join(boards, "trip_id").where(F.col("pos") > F.col("board_pos")).select("stop_id").distinct()
-        frontier = _checkpointed(later.join(reached, "stop_id", "left_anti").withColumn("hops", F.lit(k + 1)))
-        reached = _checkpointed(reached.unionByName(frontier))
+        frontier = written(later.join(reached, "stop_id", "left_anti").withColumn("hops", F.lit(k + 1)), "frontier")
+        reached = written(reached.unionByName(frontier), "reached")
         k += 1
     positioned.unpersist()
     return reached
