@@ -3,7 +3,7 @@
 import random
 
 from transitloom.operators import sightings
-from transitloom.operators.crossings import line_crossings
+from transitloom.operators.crossings import line_crossings, overtakes
 
 TIMETABLES = "network string, trip_id string, stops array<struct<stop:string,time:string>>"
 
@@ -34,6 +34,14 @@ def test_crossings_match_trying_all_pairs(spark):
     assert len(want) == 3 and all(min(row) > 50 for row in want.values())
 
 
+def test_runs_are_dealt_to_tasks_before_they_are_repeated_for_each_digit(spark):
+    runs = spark.createDataFrame([("bus", "A", "B", True, 0, 90, 1), ("bus", "A", "B", True, 5, 80, 2)], "network string, stop_a string, stop_b string, ahead boolean, s long, e long, n long")
+    found = overtakes(runs)
+    dealt = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("digit" in line for line in dealt) == 1 and sum("range" in line for line in dealt) == 1  # digit: only the few higher ones
+    assert [r.n_overtakes for r in found.collect()] == [2]
+
+
 def test_nearest_vehicles_match_trying_all(spark, monkeypatch):
     """Small blocks, so that each minute is split both ways; some vehicles cross the whole line within seconds."""
     monkeypatch.setattr(sightings, "SIGHTINGS", 20)

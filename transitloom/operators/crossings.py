@@ -8,6 +8,8 @@ from running totals over the seconds of the day, never from pairs of runs.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -18,6 +20,10 @@ from transitloom.session import work_dir
 PLACE = ["network", "stop_a", "stop_b"]
 #: Binary digits of a time of day: hours have two digits, so 2**19 seconds are enough.
 DIGITS = 19
+#: Those of a range of the day: 2**13 seconds are over two hours.
+RANGE_DIGITS = 13
+#: Different runs that a task repeats for each digit, about.
+RUNS_PER_TASK = 200_000
 
 
 def runs_between_stops(timetables: DataFrame) -> DataFrame:
@@ -59,6 +65,22 @@ def meets(runs: DataFrame) -> DataFrame:
     return ended.groupBy(*PLACE).agg((F.sum("start_ahead") * F.sum("start_back") - apart).alias("n_meets"))
 
 
+def _passed(runs: DataFrame, first: int, last: int, *dealt: str) -> DataFrame:
+    """``network, stop_a, stop_b, passed``: runs overtaken by ones whose starts first differ in one of these binary digits.
+
+    ``dealt`` are columns by which the runs lie apart already; runs that share the digits before must agree in them.
+    """
+    digits = runs.withColumn("digit", F.explode(F.sequence(F.lit(first), F.lit(last)))).withColumn("leading", F.expr("shiftright(s, digit)"))
+    later = F.col("leading") % 2 == 1
+    # the earlier run must still be under way when the later ones of its group may start
+    told = digits.where(later | (F.col("e") > F.expr("shiftleft(leading + 1, digit)"))).select(
+        *PLACE, "ahead", *dealt, "digit", F.expr("shiftright(leading, 1)").alias("half"), "e", later.alias("later"), "n"
+    )
+    before = Window.partitionBy(*PLACE, "ahead", *dealt, "digit", "half").orderBy("e").rangeBetween(Window.unboundedPreceding, -1)
+    n_later = F.sum(F.when(F.col("later"), F.col("n")).otherwise(0)).over(before)
+    return told.withColumn("n_later", n_later).where("not later").select(*PLACE, (F.coalesce("n_later", F.lit(0)) * F.col("n")).alias("passed"))
+
+
 def overtakes(runs: DataFrame) -> DataFrame:
     """``network, stop_a, stop_b, n_overtakes``: pairs of runs one way where the later one to start is the first to end.
 
@@ -66,17 +88,14 @@ def overtakes(runs: DataFrame) -> DataFrame:
     the earlier has 0 and the later 1. So each pair stands in just one group of
     runs with the same leading digits, and there only the ends need comparing:
     a running total along the ends counts them.
+
+    Runs are dealt to tasks once, by their stops and a range of the day, and
+    repeated for each of the lower digits only there. The few higher digits,
+    for pairs that start in different ranges, are dealt on their own.
     """
-    digits = runs.withColumn("digit", F.explode(F.sequence(F.lit(0), F.lit(DIGITS - 1)))).withColumn("leading", F.expr("shiftright(s, digit)"))
-    later = F.col("leading") % 2 == 1
-    # the earlier run must still be under way when the later ones of its group may start
-    told = digits.where(later | (F.col("e") > F.expr("shiftleft(leading + 1, digit)")))
-    group = [*PLACE, "ahead", "digit", "half"]
-    ends = told.withColumn("half", F.expr("shiftright(leading, 1)")).groupBy(*group, "e").agg(
-        F.sum(F.when(later, F.col("n")).otherwise(0)).alias("n_later"), F.sum(F.when(later, 0).otherwise(F.col("n"))).alias("n_earlier")
-    )
-    before = Window.partitionBy(*group).orderBy("e").rowsBetween(Window.unboundedPreceding, -1)
-    passed = ends.withColumn("passed", F.coalesce(F.sum("n_later").over(before), F.lit(0)) * F.col("n_earlier"))
+    n = max(runs.sparkSession.sparkContext.defaultParallelism, ceil(runs.count() / RUNS_PER_TASK))
+    dealt = runs.withColumn("range", F.expr(f"shiftright(s, {RANGE_DIGITS})")).repartition(n, *PLACE, "ahead", "range")
+    passed = _passed(dealt, 0, RANGE_DIGITS - 1, "range").unionByName(_passed(runs, RANGE_DIGITS, DIGITS - 1))
     return passed.groupBy(*PLACE).agg(F.sum("passed").alias("n_overtakes"))
 
 
