@@ -50,6 +50,16 @@ def test_quotes_count_only_where_a_field_begins():
     assert intake.ends_quoted('end","again', True) and not intake.ends_quoted('"a""b"', False)
 
 
+def test_lines_without_quotes_are_split_as_their_fields_say(spark, tmp_path):
+    lines = [f"t{k},,{k}" + ",more" * (k % 7 == 0) for k in range(500)] + ["", "t,s\r"]
+    (tmp_path / "feed.txt").write_text("\n".join(["trip_id,note,stop_id", *lines]) + "\n", newline="")
+    records = intake.read_records(spark, str(tmp_path / "feed.txt"), COLUMNS)
+    rows = sorted(((r.trip_id, r.stop_id, r.note, r.absent, r.record, r.n_fields) for r in records.collect()), key=str)
+    whole = [(f"t{k}", str(k), None, None, None, 3) for k in range(500) if k % 7]
+    other = [(None, None, None, None, f"t{k},,{k},more", 4) for k in range(0, 500, 7)] + [(None, None, None, None, "", 1), (None, None, None, None, "t,s", 2)]
+    assert rows == sorted(whole + other, key=str)
+
+
 def test_other_line_ends_and_byte_order_marks(spark, tmp_path):
     (tmp_path / "feed.txt").write_bytes("﻿trip_id,stop_id\r\nt1,s1\r\nt2\r\n".encode())
     rows = intake.read_records(spark, str(tmp_path / "feed.txt"), ("trip_id", "stop_id")).collect()

@@ -7,8 +7,9 @@ Files are read by blocks, in parallel. As a quoted field may hold line breaks,
 whether a line begins a record depends on all lines before it. So the first
 pass finds out for each block where it would end, inside or outside of quotes,
 for either way it could begin; chaining these tells how each block does begin.
-In the second pass each block joins its lines to records. Only records that
-cross from one block to the next are put together afterwards.
+In the second pass each block joins its lines to records; lines without quotes
+are split many at a time. Only records that cross from one block to the next are
+put together afterwards.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import csv
 import re
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -75,13 +77,17 @@ def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, in
         yield key, (line for *_, line in lines)
 
 
+def _begins(batch: pa.RecordBatch) -> np.ndarray:
+    """Which lines of a batch are in another block than the line before; the first one always is."""
+    file, block = (pc.dictionary_encode(batch.column(k)).indices.to_numpy() for k in (1, 2))
+    return np.append(True, (np.diff(file) != 0) | (np.diff(block) != 0))
+
+
 def _telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The lines that can change whether text is quoted, and the first of each block; most lines hold no quotes."""
     for batch in batches:
         if len(batch):
-            file, block = (pc.dictionary_encode(batch.column(k)).indices.to_numpy() for k in (1, 2))
-            first = np.append(True, (np.diff(file) != 0) | (np.diff(block) != 0))
-            yield batch.filter(pc.or_(pc.match_substring(batch.column(0), '"'), pa.array(first)))
+            yield batch.filter(pc.or_(pc.match_substring(batch.column(0), '"'), pa.array(_begins(batch))))
 
 
 def _blocks(lines: DataFrame) -> tuple[dict[tuple[str, int], bool], dict[str, list[str]]]:
@@ -133,41 +139,77 @@ def read_records(spark: SparkSession, path: str, columns: Sequence[str]) -> Data
         each = zip(*rows) if rows else [()] * len(kinds)
         return pa.RecordBatch.from_arrays([pa.array(values, kind.type) for values, kind in zip(each, kinds)], schema=kinds)
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Records, and with their block the parts of those that cross its ends: 0 fields begin, -1 end, -2 do neither."""
-        out: list[tuple] = []
-        part = lambda text, kind, file, block: (*[None] * len(columns), "\n".join(text), kind, file, block)
-        for (file, block), own in _by_block(batches):
-            quoted = open_before = begins[file, block]
-            if block == 0:
-                next(own)  # the header
-            text: list[str] = []
-            for line in own:
-                text.append(line)
-                quoted = ends_quoted(line, quoted)
-                if not quoted:
-                    out.append(part(text, -1, file, block) if open_before else row(file, "\n".join(text)))
-                    text, open_before = [], False
-                if len(out) >= 10_000:
+    def plain(file: str, lines: pa.Array) -> Iterator[pa.RecordBatch]:
+        """The records of lines without quotes, all at once."""
+        if pc.any(pc.ends_with(lines, "\r")).as_py():
+            lines = pc.replace_substring_regex(lines, r"\r\z", "")
+        fields, n = pc.split_pattern(lines, ","), len(headers[file])
+        fits = pc.equal(pc.list_value_length(fields), n)
+        values = fields.filter(fits).flatten()
+        values = pc.if_else(pc.equal(values, ""), None, values)
+        others, sizes = lines.filter(pc.invert(fits)), pc.list_value_length(fields).filter(pc.invert(fits))
+        nulls, size = lambda kind, count: pa.nulls(count, kind), len(values) // n
+        good = [nulls(pa.string(), size) if k is None else values.take(pa.array(np.arange(k, len(values), n))) for k in places[file]]
+        for each, record, counts in (
+            (good, nulls(pa.string(), size), pa.array(np.full(size, n, np.int32))),
+            ([nulls(pa.string(), len(others))] * len(columns), others, sizes),
+        ):
+            yield pa.RecordBatch.from_arrays([*each, record, counts, pa.array([file] * len(record), pa.string()), nulls(pa.int64(), len(record))], schema=kinds)
+
+    def split(batches: Iterator[pa.RecordBatch], crossing: bool) -> Iterator[pa.RecordBatch]:
+        """The records within a block, or with their block the parts of those that cross its ends.
+
+        Of parts, 0 fields begin a record, -1 end one, -2 do neither.
+        """
+        place, text, quoted, open_before = None, [], False, False
+        part = lambda kind: batch([(*[None] * len(columns), "\n".join(text), kind, *place)])
+        for b in batches:
+            starts = [*np.flatnonzero(_begins(b)).tolist(), len(b)] if len(b) else []
+            for first, last in zip(starts, starts[1:]):
+                lines, own = b.column(0).slice(first, last - first), (b.column(1)[first].as_py(), b.column(2)[first].as_py())
+                if own != place:
+                    if text and crossing:
+                        yield part(-2 if open_before else 0)
+                    place, text = own, []
+                    quoted = open_before = begins[own]
+                    if own[1] == 0:
+                        lines = lines.slice(1)  # without the header
+                marked = np.flatnonzero(pc.match_substring(lines, '"').to_numpy(zero_copy_only=False))
+                alone, out, at = np.zeros(len(lines), bool), [], 0
+                for k, line in zip([*marked.tolist(), len(lines)], [*lines.take(pa.array(marked)).to_pylist(), None]):
+                    if quoted:
+                        text += lines.slice(at, k - at).to_pylist()
+                    else:
+                        alone[at:k] = True
+                    at = k + 1
+                    if line is not None:
+                        text.append(line)
+                        quoted = ends_quoted(line, quoted)
+                        if not quoted:
+                            if open_before and crossing:
+                                yield part(-1)
+                            elif not open_before and not crossing:
+                                out.append(row(place[0], "\n".join(text)))
+                            text, open_before = [], False
+                if not crossing:
                     yield batch(out)
-                    out = []
-            if text:
-                out.append(part(text, -2 if open_before else 0, file, block))
-        yield batch(out)
+                    yield from plain(place[0], lines.filter(pa.array(alone)))
+        if text and crossing:
+            yield part(-2 if open_before else 0)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             yield batch([row(*pair) for pair in zip(b.column(0).to_pylist(), b.column(1).to_pylist())])
 
     schema = ", ".join([*(f"`{c}` string" for c in columns), "record string, n_fields int, file string, block long"])
-    pieces = lines.mapInArrow(split, schema)
+    within, parts = (lines.mapInArrow(partial(split, crossing=crossing), schema) for crossing in (False, True))
     # at most two parts for each block; a record goes from the part that begins it to the one that ends it
     order = Window.partitionBy("file").orderBy("block", F.col("n_fields"))
     begun = F.last(F.when(F.col("n_fields") == 0, F.col("block")), ignorenulls=True).over(order)
-    parts = pieces.where("block is not null").select("file", "block", "record", "n_fields", begun.alias("begun"))
+    parts = parts.select("file", "block", "record", "n_fields", begun.alias("begun"))
     texts = parts.groupBy("file", "begun").agg(F.array_sort(F.collect_list(F.struct("block", "record"))).alias("p"))
     crossing = texts.select("file", F.array_join("p.record", "\n").alias("record")).mapInArrow(join, schema)
-    return pieces.where("block is null").unionByName(crossing).drop("file", "block")
+    return within.unionByName(crossing).drop("file", "block")
 
 
 def take_in(spark: SparkSession, path: str, target: str, columns: Sequence[str]) -> None:
