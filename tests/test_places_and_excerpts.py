@@ -56,3 +56,16 @@ def test_an_excerpt_gives_the_same_timetables_and_itself(spark, tmp_path):
         assert not rows(part) - rows(whole) and part.columns == whole.columns
     read_feed(spark, folder).stop_aliases.write.parquet(f"{small}/stop_aliases.parquet")
     assert rows(jobs.daily_timetable_extract_job(spark, small)) == rows(jobs.daily_timetable_extract_job(spark, folder))
+
+
+def test_other_trips_calls_are_left_out_before_the_shuffle(spark):
+    calls = spark.createDataFrame([("t1", "a"), ("t1", "a"), ("t2", "b"), (None, "c")], "trip_id string, stop_id string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the trips were too many
+        found = excerpt.calls_of(calls, spark.createDataFrame([("t1",), ("t3",)], "trip_id string"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, found.collect())) == [("t1", "a"), ("t1", "a")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.index("Exchange hashpartitioning(trip_id") < plan.index("getbit")  # inputs stand below

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitloom.functions import bitfilter
 from transitloom.operators.selection import trips_calling_at
 from transitloom.session import work_dir
 from transitloom.sources.feed import Feed, read_table
@@ -27,6 +28,16 @@ def _with_parents(stops: DataFrame, ids: DataFrame) -> DataFrame:
     return found
 
 
+def calls_of(stop_times: DataFrame, trip_ids: DataFrame) -> DataFrame:
+    """The stop times of the given trips, each id once.
+
+    In a large feed the trips are too many to be broadcast. A filter of their
+    ids then keeps most other stop times from being shuffled and sorted.
+    """
+    likely = bitfilter.rows_with(stop_times, "trip_id", trip_ids, bitfilter.bits_for(trip_ids.count()))
+    return likely.join(trip_ids, "trip_id", "left_semi")
+
+
 def write_excerpt(spark: SparkSession, feed: Feed, target: str, routes: Iterable[str], station_ids: Iterable[str]) -> None:
     """Write the trips of the routes and those that call at the station, with all they refer to, as feed files.
 
@@ -44,7 +55,7 @@ def write_excerpt(spark: SparkSession, feed: Feed, target: str, routes: Iterable
 
     named = lambda rows, column: rows.select(column).where(F.col(column).isNotNull()).distinct()
     trips = write("trips", feed.trips.join(chosen, "trip_id", "left_semi"))
-    stop_times = write("stop_times", feed.stop_times.join(named(trips, "trip_id"), "trip_id", "left_semi"))
+    stop_times = write("stop_times", calls_of(feed.stop_times, named(trips, "trip_id")))
     write("routes", feed.routes.join(named(trips, "route_id"), "route_id", "left_semi"))
     write("calendar_dates", feed.calendar_dates.join(named(trips, "service_id"), "service_id", "left_semi"))
     write("stops", feed.stops.join(_with_parents(feed.stops, named(stop_times, "stop_id")), "stop_id", "left_semi"))
