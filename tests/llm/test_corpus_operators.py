@@ -262,6 +262,22 @@ def test_neighbours_are_found_beside_many_copies(spark, monkeypatch):
     assert hits >= 0.9 * 10 * 60
 
 
+def test_queries_without_near_neighbours_visit_few_cells(spark, monkeypatch):
+    """Smaller cells would not leave out more vectors here; where neighbours are near, they do."""
+    monkeypatch.setattr(neighbours, "BLOCK", 64)
+    pick = np.random.default_rng(10)
+    far, centres = pick.normal(size=(4000, 32)), pick.normal(size=(200, 32))
+    near = np.repeat(centres, 20, axis=0) + 0.001 * far
+    sizes = []
+    for x in (far, near):
+        x = x / np.sqrt((x**2).sum(1))[:, None]
+        grid = neighbours.fit_grid(spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "id long, v array<double>"), 10)
+        reach = grid.reaches(np.arange(50), x[:50])
+        assert np.mean([len(grid.probes(at[0], r)) for at, r in zip(grid.places(x[:50], True), reach)]) < 30
+        sizes.append(grid.factors.shape[1])
+    assert sizes[0] < sizes[1]
+
+
 def test_every_query_gets_all_its_neighbours(spark):
     """Also in tables of few vectors, and where one long vector moves all others into one cell."""
     x = np.random.default_rng(9).normal(size=(300, 8))

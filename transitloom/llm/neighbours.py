@@ -14,13 +14,17 @@ others. Every vector is indexed. Cells
 that hold very many vectors, such as copies of one, are split into blocks that
 a query visits one by one, in other tasks. A query whose cells hold too few
 vectors is compared with all.
+
+More projections make smaller cells. That pays where neighbours are near each
+other; where they are not, a query visits about as many vectors in many more
+cells. The sample tells how many projections cost least.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil, comb, erf, log, sqrt
 
 import numpy as np
@@ -33,8 +37,12 @@ from transitloom.llm.words import mix
 
 #: Hash tables, and the chance at which a query has visited enough of one.
 TABLES, SUCCESS = 2, 0.78
-#: Vectors that a block holds, about; more vectors get more projections.
+#: Vectors that a block holds, about. A visit costs about as much as the products with so many.
 BLOCK = 8192
+#: Blocks that a table is split into, about, before they get larger, and how many times larger they get at most.
+BLOCKS, LARGER = 64, 8
+#: Vectors of the sample that try out how many projections cost least.
+TRIED = 30
 #: Vectors of the sample that distances are taken from, about.
 SAMPLE = 10_000
 #: The chance that a query's neighbours are no farther than the sample tells.
@@ -72,6 +80,21 @@ class Grid:
             vectors = vectors * (self.longest / np.sqrt((vectors**2).sum(1)))[:, None]
         return np.einsum("nd,tkd->ntk", np.column_stack((vectors, rest)), self.factors) / self.width + self.offsets
 
+    def first(self, size: int) -> Grid:
+        """The grid with only the first projections of each table."""
+        return replace(self, factors=self.factors[:, :size], offsets=self.offsets[:, :size])
+
+    def cost(self) -> float:
+        """Blocks' worth of work for a query, judged by some of the sample: its visits, and the vectors it is compared with."""
+        asked = self.some[:TRIED]
+        cells = np.floor(self.places(self.some, False)).astype(np.int64)
+        held, work = [cell_ids(t, cells[:, t]) for t in range(TABLES)], 0.0
+        for places, reach in zip(self.places(asked, True), self.reaches(self.names[:TRIED], asked).tolist()):
+            for t in range(TABLES):
+                visited = cell_ids(t, np.array(self.probes(places[t], reach)))
+                work += len(visited) + np.isin(held[t], visited).mean() * self.total / BLOCK
+        return work / len(asked)
+
     def reaches(self, names: np.ndarray, vectors: np.ndarray) -> np.ndarray:
         """How far the last wanted neighbour of each query is, at most."""
         out = np.full(len(vectors), 2 * self.longest)
@@ -130,7 +153,20 @@ def fit_grid(rows: DataFrame, neighbours: int, seed: int = 5) -> Grid | None:
     random, size = np.random.default_rng(seed), max(1, ceil(log(max(total / BLOCK, 1.01)) / log(2.5)))
     factors = random.normal(size=(TABLES, size, some.shape[1] + 1))
     width = 1.5 * float(np.sqrt((spread**2).sum(1).mean()))
-    return Grid(factors, random.uniform(size=(TABLES, size)), width, float(longest), total, names, some, rank)
+    grid = Grid(factors, random.uniform(size=(TABLES, size)), width, float(longest), total, names, some, rank)
+    return cheapest(grid)
+
+
+def cheapest(grid: Grid) -> Grid:
+    """The grid with as many of its projections as cost least; more are tried while they help."""
+    most = grid.factors.shape[1]
+    chosen, cost = grid.first(1), grid.first(1).cost() if most > 1 else 0.0
+    for size in range(2, most + 1):
+        more = grid.first(size)
+        if (new := more.cost()) >= cost:
+            break
+        chosen, cost = more, new
+    return chosen
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -138,19 +174,50 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def best(scores: np.ndarray, query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> list[dict]:
-    """The k vectors with the largest inner products, ties to smaller ids, as (least, id) with least the negated product.
+def _lists(counts: np.ndarray, least: np.ndarray, ids: np.ndarray) -> pa.Array:
+    """Lists of (least, id), so many in each."""
+    pairs = pa.StructArray.from_arrays([pa.array(least, pa.float64()), pa.array(ids, pa.int64())], ["least", "id"])
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pairs)
+
 
-    scores are quick products, whose last digits depend on their place in a matrix; the result's do not.
+def edges(scores: np.ndarray, k: int) -> np.ndarray:
+    """For each row a number that at least k of its scores reach, and few more; minus infinity if there are no more than k."""
+    n = scores.shape[1]
+    if n <= k:
+        return np.full(len(scores), -np.inf)
+    parts = 16 if n >= 64 * k else 1  # the largest of each part are k different scores
+    tops = scores[:, : n // parts * parts].reshape(len(scores), parts, -1).max(1)
+    return np.partition(tops, -k, axis=1)[:, -k]
+
+
+def best(names: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pa.Array:
+    """For each query the k vectors of other ids with the largest inner products, ties to smaller ids.
+
+    They are lists of (least, id), with least the negated product. Quick products, whose last digits depend on their
+    place in a matrix, only choose the vectors; those in the result are computed one by one.
     """
-    if len(scores) > k:
-        edge = np.partition(scores, -k)[-k]
-        chosen = np.flatnonzero(scores >= edge - 1e-9 * max(1.0, abs(edge)))
-    else:
-        chosen = np.arange(len(scores))
-    exact = (vectors[chosen] * query).sum(1)
-    order = np.lexsort((ids[chosen], -exact))[:k]
-    return [{"least": -s, "id": i} for s, i in zip(exact[order].tolist(), ids[chosen][order].tolist())]
+    own = np.flatnonzero(np.isin(ids, names))
+    step, counts, least, found = max(1, (1 << 21) // len(ids)), [], [], []
+    for at in range(0, len(names), step):
+        name, query = names[at : at + step], queries[at : at + step]
+        scores = query @ vectors.T
+        row, column = np.nonzero(name[:, None] == ids[own])
+        scores[row, own[column]] = -np.inf
+        edge = edges(scores, k)
+        row, column = np.divmod(np.flatnonzero(scores >= (edge - 1e-9 * np.maximum(1.0, np.abs(edge)))[:, None]), len(ids))
+        other = ids[column] != name[row]
+        row, column = row[other], column[other]
+        exact = np.empty(len(row))
+        for a in range(0, len(row), 1 << 16):
+            part = slice(a, a + (1 << 16))
+            exact[part] = (vectors[column[part]] * query[row[part]]).sum(1)
+        order = np.lexsort((ids[column], -exact, row))
+        row = row[order]
+        order = order[np.arange(len(row)) - np.searchsorted(row, row) < k]
+        counts.append(np.minimum(np.bincount(row, minlength=len(name)), k))
+        least.append(-exact[order])
+        found.append(ids[column[order]])
+    return _lists(*(np.concatenate(c) for c in (counts, least, found)))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -194,25 +261,33 @@ def _nearest(rows: DataFrame, asked: DataFrame, grid: Grid, k: int, id_col: str)
                 at = pa.array(np.full(len(cells), row))
                 yield pa.RecordBatch.from_arrays([pa.array(cells), *(c.take(at) for c in batch.columns)], names=["cell", "id", "v"])
 
+    kind = "query_id long, found array<struct<least: double, id: long>>"
+
     def compare(held: pa.Table, asking: pa.Table) -> pa.Table:
-        found = []
-        if len(held) and len(asking):
-            ids, x = held["id"].to_numpy(), _matrix(held["v"])
-            names, q = asking["id"].to_numpy(), _matrix(asking["v"])
-            for at in range(0, len(q), 256):
-                for name, query, scores in zip(names[at : at + 256], q[at : at + 256], q[at : at + 256] @ x.T):
-                    other = np.flatnonzero(ids != name) if (ids == name).any() else slice(None)
-                    found.append(best(scores[other], query, x[other], ids[other], k))
-        kind = pa.list_(pa.struct([("least", pa.float64()), ("id", pa.int64())]))
-        return pa.table({"query_id": asking["id"] if found else pa.array([], pa.int64()), "found": pa.array(found, kind)})
+        if not len(held) or not len(asking):
+            return pa.table({"query_id": pa.array([], pa.int64()), "found": _lists(*np.empty((3, 0), np.int64))})
+        names = asking["id"].to_numpy()
+        return pa.table({"query_id": names, "found": best(names, _matrix(asking["v"]), held["id"].to_numpy(), _matrix(held["v"]), k)})
+
+    def merge(found: pa.Table) -> pa.Table:
+        """The k best of all that a query found, each once."""
+        pairs = found["found"].combine_chunks().flatten()
+        least, ids = pairs.field("least").to_numpy(), pairs.field("id").to_numpy()
+        order = np.lexsort((ids, least))
+        least, ids = least[order], ids[order]
+        new = np.ones(len(ids), bool)
+        new[1:] = (least[1:] != least[:-1]) | (ids[1:] != ids[:-1])
+        least, ids = least[new][:k], ids[new][:k]
+        return pa.table({"query_id": found["query_id"][:1], "found": _lists(np.array([len(ids)]), least, ids)})
 
     def search(held: DataFrame, asking: DataFrame) -> DataFrame:
-        found = held.groupBy("cell", "block").cogroup(asking.groupBy("cell", "block")).applyInArrow(compare, "query_id long, found array<struct<least: double, id: long>>")
-        return found.groupBy("query_id").agg(F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))), 1, k).alias("found"))
+        found = held.groupBy("cell", "block").cogroup(asking.groupBy("cell", "block")).applyInArrow(compare, kind)
+        return found.groupBy("query_id").applyInArrow(merge, kind)
 
+    block = min(LARGER * BLOCK, max(BLOCK, grid.total // BLOCKS))
     schema = "cell long, id long, v array<double>"
     held = rows.mapInArrow(index, schema)
-    blocks = held.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    blocks = held.groupBy("cell").agg(F.ceil(F.count("*") / block).alias("blocks"))
     held = held.join(blocks, "cell").select("cell", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"), "id", "v")
     asking = asked.mapInArrow(visits, schema).join(blocks, "cell")
     asking = asking.select("cell", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "id", "v")
@@ -220,7 +295,7 @@ def _nearest(rows: DataFrame, asked: DataFrame, grid: Grid, k: int, id_col: str)
     full = merged.where(F.size("found") == k)
     short = asked.join(full, F.col("id") == F.col("query_id"), "left_anti")
     if not short.isEmpty():
-        blocks = ceil(grid.total / BLOCK)
+        blocks = ceil(grid.total / block)
         held = rows.select(F.lit(0).alias("cell"), F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), "id", "v")
         asking = short.select(F.lit(0).alias("cell"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"), "id", "v")
         merged = full.unionByName(search(held, asking))
