@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from transitloom.llm import bpe, exact_duplicates, extraction, near_duplicates, neighbours, packing, passages, quality, sharding, toxicity
@@ -217,6 +218,24 @@ def test_matcher_finds_stems_inside_words():
     assert match("locuscumulus") == match("schwyzeridiotikon") == (0.0, 0.0)
 
 
+def test_only_classes_apart_from_the_most_common_component_are_compared_again(spark, monkeypatch):
+    """The pivot is in no component, so most of its group would be compared with all of it."""
+    send_package(spark)
+    tables = {}
+    monkeypatch.setattr(near_duplicates, "written", lambda df, name: tables.setdefault(name, df.localCheckpoint()))
+    kinds = "id long, "
+    pairs = spark.createDataFrame([(k, 0) for k in range(1, 41)], "a long, b long")
+    found = spark.createDataFrame([(k, 1) for k in range(1, 40)], "node long, component long")
+    text = " ".join(WORDS[:60])
+    minima = near_duplicates.signatures(list(near_duplicates.shingle_sets(pa.array([text]), 5)))[0].tobytes()
+    classes = spark.createDataFrame([(k, minima) for k in range(41)], kinds + "minima binary")
+    docs = spark.createDataFrame([(k, text) for k in range(41)], kinds + "text string")
+    monkeypatch.setattr(near_duplicates, "PROBE", 1)
+    links = near_duplicates._across(pairs, found, classes, docs, 5, 80).collect()
+    assert [r.a for r in links] == [40] and 1 <= links[0].b < 40
+    assert tables["possible-links"].where("probe").count() == 1
+
+
 def test_neighbours_among_vectors_of_several_lengths(spark):
     pick = np.random.default_rng(6)
     rows = [(k, pick.normal(size=(3, 5, 8)[k % 3]).tolist()) for k in range(90)] + [(200, [1.0])]

@@ -14,7 +14,7 @@ lower-cased. Two are linked if their sets' Jaccard similarity is at least
    probability that its similarity reaches the bound, given the matches so far
    and a uniform prior, is below ``MISS``. The rest are confirmed on full sets.
 4. Where classes with one pivot are still in different components, those apart
-   from the pivot's are compared with all the others, in blocks of bounded
+   from the most common one are compared with all the others, in blocks of bounded
    size, so no link that joins components is lost. Blocks hold signatures;
    texts follow only for documents whose signatures allow such a link.
 """
@@ -177,17 +177,17 @@ def _across(pairs: DataFrame, found: DataFrame, classes: DataFrame, docs: DataFr
     own = F.coalesce("component", "id").alias("component")
     members = pairs.select(F.col("a").alias("id"), F.col("b").alias("pivot"))
     members = members.join(found.withColumnRenamed("node", "id"), "id", "left").select("id", "pivot", own)
-    pivots = members.select(F.col("pivot").alias("id")).distinct().join(found.withColumnRenamed("node", "id"), "id", "left")
-    members = members.join(pivots.select(F.col("id").alias("pivot"), own.alias("home")), "pivot")
-    members = written(members.withColumn("apart", F.col("component") != F.col("home")), "pivot-groups")
-    # the pivot itself has been compared with all of its group
-    open_groups = (
-        members.groupBy("pivot")
-        .agg(F.count("*").alias("n"), F.count_if("apart").alias("n_apart"))
-        .where("n_apart > 0 and n > 1")
-        .select("pivot", F.ceil(F.col("n") / BUILD).alias("builds"), F.ceil(F.col("n_apart") / PROBE).alias("probes"))
+    members = written(members, "pivot-groups")
+    # two classes of different components are not both in the most common one, so one of them is apart
+    counts = members.groupBy("pivot", "component").agg(F.count("*").alias("n"))
+    homes = counts.groupBy("pivot").agg(F.max_by("component", F.struct("n", "component")).alias("home"), F.sum("n").alias("n"), F.max("n").alias("n_home"))
+    open_groups = written(
+        homes.where("n > n_home").select(
+            "pivot", "home", F.ceil(F.col("n") / BUILD).alias("builds"), F.ceil((F.col("n") - F.col("n_home")) / PROBE).alias("probes")
+        ),
+        "open-groups",
     )
-    members = members.join(open_groups, "pivot")
+    members = members.join(open_groups, "pivot").withColumn("apart", F.col("component") != F.col("home"))
     spread = lambda n: F.pmod(F.xxhash64("id"), n)
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
     build = members.select("id", "pivot", "component", F.lit(False).alias("probe"), spread(F.col("builds")).alias("x"), every(F.col("probes")).alias("y"))
@@ -235,7 +235,8 @@ def _across(pairs: DataFrame, found: DataFrame, classes: DataFrame, docs: DataFr
     cells = build.unionByName(probe).join(minima_of, "id").select(*block, "id", "component", "probe", "minima")
     # texts are long, and most blocks hold documents that share a template only
     cells = written(cells.groupBy(*block).applyInArrow(possible, cells.schema), "possible-links")
-    texts = bitfilter.rows_with(docs.where("text is not null"), "id", cells.select("id"), bitfilter.bits_for(cells.count()))
+    wanted = written(cells.select("id").distinct(), "possible-ids")  # a document can stand in many blocks
+    texts = bitfilter.rows_with(docs.where("text is not null"), "id", wanted, bitfilter.bits_for(wanted.count()))
     return cells.join(texts, "id").groupBy(*block).applyInArrow(run, f"a {kind}, b {kind}")
 
 
@@ -268,7 +269,8 @@ def near_duplicate_groups(
     found = written(components(links), "components")
     more = written(_across(pairs, found, classes, docs, words, percent), "more-links")
     if not more.isEmpty():
-        found = written(components(links.unionByName(more)), "components")
+        ties = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        found = written(components(ties.unionByName(more)), "components")
     labels = classes.join(found.withColumnRenamed("node", "id"), "id", "left").select("key", F.coalesce("component", "id").alias("component"))
     return sketches.select("id", "n_shingles", "key").join(labels, "key", "left").select(
         F.col("id").alias(id_col),
